@@ -721,3 +721,34 @@ SELECT NULL, withdrawal_id, event_timestamp, user_id, amount, currency, tx_statu
 READ_INCREMENTAL_BATCH_SQL = """
 SELECT * FROM deposit_sample_data WHERE event_timestamp > TIMESTAMP '2024-06-01 00:00:00'
 """
+
+
+def shared_address_clusters(spark: SparkSession, source) -> DataFrame:
+    """Users linked directly or through others by withdrawing to the same
+    address, for clusters of two or more users.
+
+    Every withdrawal row counts, whatever its status or time.
+    """
+    from ..operators.graph import bipartite_components
+    s = _src(spark, source)
+    comps = bipartite_components(s.withdrawals.select("user_id", "address"), "user_id", "address")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (comps.join(sizes, "component").where(F.col("cluster_size") >= 2)
+            .select("user_id", F.col("component").alias("cluster_id"), "cluster_size"))
+
+
+SHARED_ADDRESS_CLUSTERS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT user_id, address FROM withdrawals_sample
+  WHERE user_id IS NOT NULL AND address IS NOT NULL),
+links AS (
+  SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM e a JOIN e b ON a.address = b.address),
+reach(u, v) AS (
+  SELECT u, v FROM links
+  UNION
+  SELECT r.u, l.v FROM reach r JOIN links l ON r.v = l.u),
+comp AS (SELECT u AS user_id, min(v) AS cluster_id FROM reach GROUP BY u),
+sized AS (SELECT cluster_id, count(*) AS cluster_size FROM comp GROUP BY cluster_id)
+SELECT c.user_id, c.cluster_id, s.cluster_size FROM comp c JOIN sized s USING (cluster_id)
+WHERE s.cluster_size >= 2
+"""
