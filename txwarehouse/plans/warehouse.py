@@ -139,10 +139,14 @@ class Warehouse:
                 if r["table_name"] == name and r["last_updated"] is not None]
         return max(recs, key=lambda r: r["version"])["last_updated"] if recs else None
 
-    def _log(self, table: str, mark_name: str | None, mark, load_id: int, max_id, rows: int) -> None:
+    def has_source_batch(self, source_batch: str) -> bool:
+        return any(r.get("source_batch") == source_batch for r in self._records()["records"])
+
+    def _log(self, table: str, mark_name: str | None, mark, load_id: int, max_id, rows: int,
+             source_batch: str | None = None) -> None:
         records = self._records()["records"]
         version = max((r["version"] for r in records), default=0) + 1
-        rec = (mark_name or table, mark, table, load_id, max_id, rows, version)
+        rec = (mark_name or table, mark, table, load_id, max_id, rows, version, source_batch)
         (self.spark.createDataFrame([rec], S.LOAD_LOG_SCHEMA).coalesce(1).write.mode("append")
          .parquet(self.path(S.ETL_METADATA)))
         records.append(dict(zip(S.LOAD_LOG_SCHEMA.fieldNames(), rec)))
@@ -169,7 +173,8 @@ class Warehouse:
     # ----------------------------------------------------------------- write
     def commit_batch(self, spec: S.TableSpec, batch: DataFrame, order: list,
                      checks: Callable[[DataFrame], DataFrame | None], mark_col: str | None,
-                     fixed_mark=None, interrupt_after_write: bool = False) -> LoadResult:
+                     fixed_mark=None, interrupt_after_write: bool = False,
+                     source_batch: str | None = None) -> LoadResult:
         """Check, number, write and log one batch of ``spec``.
 
         The batch is materialised once (range-partitioned and sorted when the
@@ -193,8 +198,9 @@ class Warehouse:
         if new_mark is None and mark_col is not None and rows:
             new_mark = max(m for _, n, m in per_part if m is not None)
         if rows == 0:
-            if new_mark is not None:
-                self._log(spec.name, spec.mark_name, new_mark, state["load_id"], state["max_id"], 0)
+            if new_mark is not None or source_batch is not None:
+                self._log(spec.name, spec.mark_name, new_mark, state["load_id"], state["max_id"], 0,
+                          source_batch)
             return LoadResult(spec.name, 0, new_mark)
         load_id = state["load_id"] + 1
         max_id = state["max_id"]
@@ -206,7 +212,7 @@ class Warehouse:
          .partitionBy(*spec.partition_columns).parquet(self.path(spec.name)))
         if interrupt_after_write:
             raise LoadInterrupted(spec.name)
-        self._log(spec.name, spec.mark_name, new_mark, load_id, max_id, rows)
+        self._log(spec.name, spec.mark_name, new_mark, load_id, max_id, rows, source_batch)
         return LoadResult(spec.name, rows, new_mark)
 
 

@@ -140,7 +140,9 @@ LOAD_LOG_SCHEMA = _s(("table_name", StringType(), False),
                      (LOAD_ID, LongType(), False),
                      ("max_id", LongType(), True),
                      ("rows", LongType(), False),
-                     ("version", LongType(), False))
+                     ("version", LongType(), False),
+                     # Set by streaming sinks: the micro-batch this load came from.
+                     ("source_batch", StringType(), True))
 
 TABLES: dict[str, TableSpec] = {t.name: t for t in (
     DIM_JURISDICTION, DIM_USER, DIM_DATE, DIM_USERLEVEL, DIM_PRODUCT,
