@@ -104,7 +104,7 @@ class Warehouse:
 
         def make(item) -> None:
             name, schema, parts = item
-            (self.spark.createDataFrame([], schema).write.mode("ignore")
+            (self.spark.createDataFrame([], schema).coalesce(1).write.mode("ignore")
              .partitionBy(*parts).parquet(self.path(name)))
 
         if missing:

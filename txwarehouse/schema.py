@@ -4,8 +4,8 @@ Every table is stored as Parquet under ``<root>/<table>``. Besides its
 public columns each table has an internal ``load_id`` partition column: the
 load that wrote the rows. Readers only see loads recorded as committed in the
 load log, which is how a load's rows and its mark become visible together.
-Facts and the level history are also partitioned by their date column so
-date filters prune whole folders.
+Facts are also partitioned by their date column so date filters prune
+whole folders; the level history is small and stays in one folder per load.
 """
 
 from __future__ import annotations
@@ -82,7 +82,6 @@ DIM_USERLEVEL = TableSpec(
        ("jurisdiction_id", LongType(), True), ("level", IntegerType(), True),
        ("effective_date", DateType(), True), ("effective_timestamp", TimestampNTZType(), True)),
     key="user_level_id", generated_key=True, limits={"user_id": 50},
-    date_partition="effective_date",
     foreign_keys=(ForeignKey("user_id", "dim_user", "user_id"),
                   ForeignKey("effective_date", "dim_date", "date"),
                   ForeignKey("jurisdiction_id", "dim_jurisdiction", "jurisdiction_id")),
