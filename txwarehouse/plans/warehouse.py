@@ -171,7 +171,7 @@ class Warehouse:
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     # ----------------------------------------------------------------- write
-    def commit_batch(self, spec: S.TableSpec, batch: DataFrame, order: list,
+    def commit_batch(self, spec: S.TableSpec, batch: DataFrame, order: tuple[str, ...],
                      checks: Callable[[DataFrame], DataFrame | None], mark_col: str | None,
                      fixed_mark=None, interrupt_after_write: bool = False,
                      source_batch: str | None = None) -> LoadResult:
@@ -186,7 +186,7 @@ class Warehouse:
         """
         state = self.committed(spec.name)
         if spec.generated_key:
-            staged = stage_in_order(batch, order)
+            staged = stage_in_order(batch, [F.col(c).asc_nulls_first() for c in order])
         else:
             staged = batch.checkpoint(eager=True)
         per_part = partition_counts(staged, mark_col)
@@ -295,7 +295,7 @@ def load_jurisdictions(wh: Warehouse, sources: Sources, now=DEFAULT_NOW, **kw) -
     def checks(staged: DataFrame) -> DataFrame | None:
         return _violations([_null_violations(staged, "country"), _length_violations(spec, staged)])
 
-    return wh.commit_batch(spec, new, [F.col("country").asc()], checks, None, fixed_mark=now, **kw)
+    return wh.commit_batch(spec, new, ("country",), checks, None, fixed_mark=now, **kw)
 
 
 def load_users(wh: Warehouse, sources: Sources, now=DEFAULT_NOW, **kw) -> LoadResult:
@@ -342,7 +342,7 @@ def _fact_checks(wh: Warehouse, spec: S.TableSpec):
     return checks
 
 
-LEVEL_ORDER = [F.col(c).asc() for c in ("effective_timestamp", "user_id", "jurisdiction_id", "level")]
+LEVEL_ORDER = ("effective_timestamp", "user_id", "jurisdiction_id", "level")
 
 
 def load_user_levels(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
@@ -367,8 +367,8 @@ def transaction_batch(sources: Sources, mark) -> DataFrame:
                      F.col("event_timestamp").alias("transaction_timestamp"), "tx_status")
 
 
-TRANSACTION_ORDER = [F.col(c).asc() for c in ("transaction_timestamp", "transaction_type", "user_id",
-                                               "currency", "amount", "tx_status")]
+TRANSACTION_ORDER = ("transaction_timestamp", "transaction_type", "user_id", "currency", "amount",
+                     "tx_status")
 
 
 def load_transactions(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
@@ -393,7 +393,7 @@ def event_batch(sources: Sources, mark) -> DataFrame:
                      F.to_date("event_timestamp").alias("event_date"), "event_timestamp")
 
 
-EVENT_ORDER = [F.col(c).asc() for c in ("event_timestamp", "user_id", "event_type")]
+EVENT_ORDER = ("event_timestamp", "user_id", "event_type")
 
 
 def load_events(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
