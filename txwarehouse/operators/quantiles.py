@@ -37,8 +37,8 @@ def kth_smallest(df: DataFrame, key: str, value: str, ranks: Mapping[str, Column
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, fractions, 10000).alias("_splits"))
     wanted = stats.select(key, "n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("which"), expr.cast("bigint").alias("k"))
-        for name, expr in ranks.items()])).alias("_w")).select(key, "n", "_w.which", "_w.k")
+        F.struct(F.lit(name).alias("_which"), expr.cast("bigint").alias("_kth"))
+        for name, expr in ranks.items()])).alias("_w")).select(key, "n", "_w._which", "_w._kth")
     # Bucket b holds the values with exactly b split points strictly below.
     located = vals.join(stats.select(key, "_splits"), key).withColumn(
         "_b", F.size(F.filter("_splits", lambda s: s < F.col(value)))).drop("_splits")
@@ -46,15 +46,15 @@ def kth_smallest(df: DataFrame, key: str, value: str, ranks: Mapping[str, Column
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     cum = counts.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
     target = (cum.join(wanted, key)
-              .where((F.col("_before") < F.col("k")) & (F.col("k") <= F.col("_before") + F.col("_c")))
-              .select(key, "_b", "n", "which", (F.col("k") - F.col("_before")).alias("_r")))
+              .where((F.col("_before") < F.col("_kth")) & (F.col("_kth") <= F.col("_before") + F.col("_c")))
+              .select(key, "_b", "n", "_which", (F.col("_kth") - F.col("_before")).alias("_r")))
     in_target = located.join(target.select(key, "_b").distinct(), [key, "_b"], "left_semi")
     mult = in_target.groupBy(key, "_b", value).agg(F.count(F.lit(1)).alias("_m"))
     upto = Window.partitionBy(key, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     mult = mult.withColumn("_cum", F.sum("_m").over(upto))
     picked = (mult.join(target, [key, "_b"])
               .where((F.col("_cum") - F.col("_m") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))))
-    return (picked.groupBy(key, "n").pivot("which", list(ranks)).agg(F.first(value)))
+    return (picked.groupBy(key, "n").pivot("_which", list(ranks)).agg(F.first(value)))
 
 
 def exact_median(df: DataFrame, key: str, value: str, buckets: int = 64) -> DataFrame:
