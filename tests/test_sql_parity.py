@@ -1,4 +1,4 @@
-"""Every job with a reference statement matches DuckDB on the same tables.
+"""Every job that has a SQL statement of its result matches DuckDB on the same tables.
 
 Runs on the sf0.01 tables and on the small ``odd`` copy (nulls, repeated
 rows and repeated keys).
