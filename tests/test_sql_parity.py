@@ -10,12 +10,12 @@ import os
 
 import pytest
 
-from txwarehouse.plans import analytics, answers
+from txwarehouse.plans import analytics, answers, quality
 from txwarehouse.streaming import jobs as streaming
 
 from support import compare
 
-BATCH = [(mod, name[:-4].lower()) for mod in (answers, analytics)
+BATCH = [(mod, name[:-4].lower()) for mod in (answers, analytics, quality)
          for name in dir(mod) if name.endswith("_SQL") and not name.startswith("_")]
 
 

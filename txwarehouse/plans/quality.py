@@ -266,3 +266,90 @@ def late_rows_skipped(spark: SparkSession, source) -> DataFrame:
             (F.expr("timestampdiff(MICROSECOND, event_timestamp, passed_by)") / 3.6e9).alias("hours_behind")))
     return _union(parts)
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the five source tables; the tests
+# compare the jobs above with these statements.
+# --------------------------------------------------------------------------
+
+def _profile_sql(table: str, timed: bool) -> str:
+    if not timed:
+        return (f"SELECT '{table}' AS table_name, count(*) AS raw_rows, "
+                f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) AS distinct_rows, "
+                "CAST(NULL AS BIGINT) AS null_timestamps, CAST(NULL AS BIGINT) AS placeholder_timestamps, "
+                "CAST(NULL AS TIMESTAMP) AS min_timestamp, CAST(NULL AS TIMESTAMP) AS max_timestamp "
+                f"FROM {table}")
+    epoch = "TIMESTAMP '1970-01-01 00:00:00'"
+    return (f"SELECT '{table}', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d), "
+            "count(*) FILTER (WHERE event_timestamp IS NULL), "
+            f"count(*) FILTER (WHERE event_timestamp = {epoch}), "
+            f"min(event_timestamp) FILTER (WHERE event_timestamp > {epoch}), "
+            f"max(event_timestamp) FILTER (WHERE event_timestamp > {epoch}) FROM {table}")
+
+
+SOURCE_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_sql(t, t != USERS) for t in SOURCE_TABLES)
+
+CONFLICTING_SOURCE_VERSIONS_SQL = """
+SELECT 'deposit_sample_data' AS table_name, deposit_id AS id, count(*) AS versions,
+       string_agg(DISTINCT tx_status, '|' ORDER BY tx_status) AS statuses
+FROM (SELECT DISTINCT * FROM deposit_sample_data) d GROUP BY deposit_id HAVING count(*) > 1
+UNION ALL
+SELECT 'withdrawals_sample', withdrawal_id, count(*), string_agg(DISTINCT tx_status, '|' ORDER BY tx_status)
+FROM (SELECT DISTINCT * FROM withdrawals_sample) w GROUP BY withdrawal_id HAVING count(*) > 1
+UNION ALL
+SELECT 'event_sample', event_id, count(*), CAST(NULL AS VARCHAR)
+FROM (SELECT DISTINCT * FROM event_sample) e GROUP BY event_id HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+WITH listed AS (SELECT DISTINCT user_id FROM user_id_sample WHERE user_id IS NOT NULL),
+rows_written AS (
+  SELECT 'dim_userlevel' AS t, 'effective_date' AS dc, user_id, event_timestamp FROM user_level_sample
+  WHERE event_timestamp > TIMESTAMP '1970-01-01 00:00:00' AND jurisdiction IS NOT NULL
+  UNION ALL
+  SELECT 'fact_transactions', 'transaction_date', user_id, event_timestamp FROM deposit_sample_data
+  WHERE event_timestamp > TIMESTAMP '1970-01-01 00:00:00'
+  UNION ALL
+  SELECT 'fact_transactions', 'transaction_date', user_id, event_timestamp FROM withdrawals_sample
+  WHERE event_timestamp > TIMESTAMP '1970-01-01 00:00:00'
+  UNION ALL
+  SELECT 'fact_events', 'event_date', user_id, event_timestamp FROM event_sample
+  WHERE event_timestamp > TIMESTAMP '1970-01-01 00:00:00')
+SELECT t AS table_name, 'user_id' AS column_name, user_id AS value, count(*) AS row_count
+FROM rows_written WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM listed)
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT t, dc, strftime(CAST(event_timestamp AS DATE), '%Y-%m-%d'), count(*)
+FROM rows_written
+WHERE CAST(event_timestamp AS DATE) < DATE '2010-01-01' OR CAST(event_timestamp AS DATE) > DATE '2024-07-01'
+GROUP BY 1, 2, 3
+"""
+
+CHECK_REQUIRED_VALUES_SQL = """
+SELECT * FROM (
+  SELECT 'user_id_sample' AS table_name, 'user_id' AS column_name,
+         count(*) FILTER (WHERE user_id IS NULL) AS null_rows FROM user_id_sample
+  UNION ALL
+  SELECT 'user_level_sample', 'jurisdiction', count(*) FILTER (WHERE jurisdiction IS NULL)
+  FROM user_level_sample) t
+WHERE null_rows > 0
+"""
+
+
+def _length_sql(table: str, col: str, limit: int, where: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, {col} AS value, count(*) AS row_count "
+            f"FROM {table} WHERE {where} AND length(rtrim({col}, ' ')) > {limit} GROUP BY {col}")
+
+
+_WRITTEN = {
+    USERS: "TRUE",
+    LEVELS: "jurisdiction IS NOT NULL",
+    DEPOSITS: "event_timestamp > TIMESTAMP '1970-01-01 00:00:00'",
+    WITHDRAWALS: "event_timestamp > TIMESTAMP '1970-01-01 00:00:00'",
+    EVENTS: "event_timestamp > TIMESTAMP '1970-01-01 00:00:00'",
+}
+
+CHECK_STRING_LENGTHS_SQL = "\nUNION ALL\n".join(
+    _length_sql(t, c, n, _WRITTEN[t]) for t, limits in SOURCE_LIMITS.items() for c, n in limits.items())
