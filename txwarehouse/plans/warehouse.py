@@ -27,6 +27,7 @@ single-process loader.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -83,6 +84,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._state: dict | None = None
+        self._lock = threading.Lock()
 
     # ----------------------------------------------------------------- paths
     def path(self, table: str) -> str:
@@ -116,18 +118,31 @@ class Warehouse:
         return self.spark.read.schema(S.LOAD_LOG_SCHEMA).parquet(self.path(S.ETL_METADATA))
 
     def _records(self) -> dict:
-        if self._state is None:
-            self._state = {"records": [r.asDict() for r in self.load_log().collect()]}
-        return self._state
+        """Latest state per table and per mark name, read once from the log.
+
+        Only aggregates reach the driver: one row per table and per name.
+        """
+        with self._lock:
+            if self._state is None:
+                log = self.load_log()
+                tables = (log.groupBy("table")
+                          .agg(F.max_by(F.struct("load_id", "max_id"), "version").alias("s"),
+                               F.sum("rows").alias("total_rows"))
+                          .select("table", "s.load_id", "s.max_id", "total_rows").collect())
+                names = (log.where(F.col("last_updated").isNotNull()).groupBy("table_name")
+                         .agg(F.max_by("last_updated", "version").alias("m")).collect())
+                top = log.agg(F.max("version")).collect()[0][0] or 0
+                self._state = {
+                    "tables": {r["table"]: {"load_id": r["load_id"], "max_id": r["max_id"] or 0,
+                                            "total_rows": r["total_rows"] or 0} for r in tables},
+                    "marks": {r["table_name"]: r["m"] for r in names},
+                    "version": top,
+                }
+            return self._state
 
     def committed(self, table: str) -> dict:
         """Latest log record of a physical table, plus its total rows."""
-        recs = [r for r in self._records()["records"] if r["table"] == table]
-        if not recs:
-            return {"load_id": 0, "max_id": 0, "total_rows": 0}
-        last = max(recs, key=lambda r: r["version"])
-        return {"load_id": last["load_id"], "max_id": last["max_id"] or 0,
-                "total_rows": sum(r["rows"] for r in recs)}
+        return dict(self._records()["tables"].get(table, {"load_id": 0, "max_id": 0, "total_rows": 0}))
 
     def marks(self) -> DataFrame:
         """``etl_metadata`` as users see it: one mark per table name."""
@@ -135,21 +150,25 @@ class Warehouse:
                 .groupBy("table_name").agg(F.max_by("last_updated", "version").alias("last_updated")))
 
     def mark(self, name: str) -> dt.datetime | None:
-        recs = [r for r in self._records()["records"]
-                if r["table_name"] == name and r["last_updated"] is not None]
-        return max(recs, key=lambda r: r["version"])["last_updated"] if recs else None
+        return self._records()["marks"].get(name)
 
     def has_source_batch(self, source_batch: str) -> bool:
-        return any(r.get("source_batch") == source_batch for r in self._records()["records"])
+        return self.load_log().where(F.col("source_batch") == source_batch).limit(1).count() > 0
 
     def _log(self, table: str, mark_name: str | None, mark, load_id: int, max_id, rows: int,
              source_batch: str | None = None) -> None:
-        records = self._records()["records"]
-        version = max((r["version"] for r in records), default=0) + 1
+        state = self._records()
+        version = state["version"] + 1
         rec = (mark_name or table, mark, table, load_id, max_id, rows, version, source_batch)
         (self.spark.createDataFrame([rec], S.LOAD_LOG_SCHEMA).coalesce(1).write.mode("append")
          .parquet(self.path(S.ETL_METADATA)))
-        records.append(dict(zip(S.LOAD_LOG_SCHEMA.fieldNames(), rec)))
+        with self._lock:
+            state["version"] = version
+            prev = state["tables"].get(table, {"total_rows": 0})
+            state["tables"][table] = {"load_id": load_id, "max_id": max_id or 0,
+                                      "total_rows": prev["total_rows"] + rows}
+            if mark is not None:
+                state["marks"][mark_name or table] = mark
 
     # ----------------------------------------------------------------- read
     def stored(self, table: str) -> DataFrame:
@@ -171,20 +190,19 @@ class Warehouse:
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     # ----------------------------------------------------------------- write
-    def commit_batch(self, spec: S.TableSpec, batch: DataFrame, order: tuple[str, ...],
-                     checks: Callable[[DataFrame], DataFrame | None], mark_col: str | None,
-                     fixed_mark=None, interrupt_after_write: bool = False,
-                     source_batch: str | None = None) -> LoadResult:
-        """Check, number, write and log one batch of ``spec``.
+    def prepare_batch(self, spec: S.TableSpec, batch: DataFrame, order: tuple[str, ...],
+                      checks: Callable[[DataFrame], DataFrame | None], mark_col: str | None,
+                      fixed_mark=None) -> "PreparedBatch":
+        """Materialise and check one batch of ``spec``; nothing is written.
 
         The batch is materialised once (range-partitioned and sorted when the
-        table has a generated key); the checks, the id assignment and the
-        write all read that copy. ``checks(staged)`` returns violations as
-        ``rule, value, row_count`` rows and any row aborts before writing.
-        The recorded mark is ``fixed_mark`` when given (recorded even for an
-        empty batch), else the newest ``mark_col`` value of a non-empty batch.
+        table has a generated key), so the checks, the id assignment and the
+        write all read the same copy. ``checks(staged)`` returns violations
+        as ``rule, value, row_count`` rows; any row raises
+        :class:`~txwarehouse.operators.integrity.ConstraintViolation`. The
+        mark is ``fixed_mark`` when given (recorded even for an empty
+        batch), else the newest ``mark_col`` value of a non-empty batch.
         """
-        state = self.committed(spec.name)
         if spec.generated_key:
             staged = stage_in_order(batch, [F.col(c).asc_nulls_first() for c in order])
         else:
@@ -197,23 +215,48 @@ class Warehouse:
         new_mark = fixed_mark
         if new_mark is None and mark_col is not None and rows:
             new_mark = max(m for _, n, m in per_part if m is not None)
-        if rows == 0:
-            if new_mark is not None or source_batch is not None:
-                self._log(spec.name, spec.mark_name, new_mark, state["load_id"], state["max_id"], 0,
+        return PreparedBatch(spec, staged, per_part, rows, new_mark)
+
+    def commit_prepared(self, p: "PreparedBatch", interrupt_after_write: bool = False,
+                        source_batch: str | None = None) -> LoadResult:
+        """Number, write and log a prepared batch: rows first, then the one
+        log record that makes them and the mark visible."""
+        spec, state = p.spec, self.committed(p.spec.name)
+        if p.rows == 0:
+            if p.mark is not None or source_batch is not None:
+                self._log(spec.name, spec.mark_name, p.mark, state["load_id"], state["max_id"], 0,
                           source_batch)
-            return LoadResult(spec.name, 0, new_mark)
+            return LoadResult(spec.name, 0, p.mark)
         load_id = state["load_id"] + 1
         max_id = state["max_id"]
+        staged = p.staged
         if spec.generated_key:
-            staged = assign_keys(staged, spec.key, state["max_id"], per_part)
-            max_id = state["max_id"] + rows
+            staged = assign_keys(staged, spec.key, state["max_id"], p.per_part)
+            max_id = state["max_id"] + p.rows
         out = staged.select(*spec.columns, F.lit(load_id).cast("bigint").alias(S.LOAD_ID))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*spec.partition_columns).parquet(self.path(spec.name)))
         if interrupt_after_write:
             raise LoadInterrupted(spec.name)
-        self._log(spec.name, spec.mark_name, new_mark, load_id, max_id, rows, source_batch)
-        return LoadResult(spec.name, rows, new_mark)
+        self._log(spec.name, spec.mark_name, p.mark, load_id, max_id, p.rows, source_batch)
+        return LoadResult(spec.name, p.rows, p.mark)
+
+    def commit_batch(self, spec: S.TableSpec, batch: DataFrame, order: tuple[str, ...],
+                     checks: Callable[[DataFrame], DataFrame | None], mark_col: str | None,
+                     fixed_mark=None, interrupt_after_write: bool = False,
+                     source_batch: str | None = None) -> LoadResult:
+        """Prepare and commit one batch (see :meth:`prepare_batch`)."""
+        return self.commit_prepared(self.prepare_batch(spec, batch, order, checks, mark_col, fixed_mark),
+                                    interrupt_after_write, source_batch)
+
+
+@dataclass
+class PreparedBatch:
+    spec: S.TableSpec
+    staged: DataFrame
+    per_part: list
+    rows: int
+    mark: object
 
 
 # --------------------------------------------------------------------------
@@ -258,29 +301,29 @@ def _null_violations(staged: DataFrame, col: str) -> DataFrame:
                     "row_count"))
 
 
-def load_calendar(wh: Warehouse, now=DEFAULT_NOW) -> LoadResult:
-    """Add every missing day from 2010-01-01 to the day of ``now``.
+def prepare_calendar(wh: Warehouse, now=DEFAULT_NOW) -> PreparedBatch:
+    """Every missing day from 2010-01-01 to the day of ``now``.
 
     A first load creates the whole range; later loads fill any gap, so a
     skipped day never leaves facts without their date. No mark is kept.
     """
     spark = wh.spark
     end = to_date(now)
-    days = (end - CALENDAR_START).days + 1
-    spec = S.DIM_DATE
-    if days <= 0:
-        return LoadResult(spec.name, 0, None)
+    days = max((end - CALENDAR_START).days + 1, 0)
     span = spark.range(days).select(
         F.date_add(F.lit(CALENDAR_START), F.col("id").cast("int")).alias("date"))
     new = span.join(wh.table("dim_date").select("date"), "date", "left_anti").select(
         "date", F.year("date").alias("year"), F.month("date").alias("month"),
         F.quarter("date").alias("quarter"))
-    res = wh.commit_batch(spec, new, [], lambda staged: None, None)
-    return LoadResult(spec.name, res.rows_added, None)
+    return wh.prepare_batch(S.DIM_DATE, new, (), lambda staged: None, None)
 
 
-def load_jurisdictions(wh: Warehouse, sources: Sources, now=DEFAULT_NOW, **kw) -> LoadResult:
-    """Add unseen country codes from the level source with a new id.
+def load_calendar(wh: Warehouse, now=DEFAULT_NOW, **kw) -> LoadResult:
+    return wh.commit_prepared(prepare_calendar(wh, now), **kw)
+
+
+def prepare_jurisdictions(wh: Warehouse, sources: Sources, now=DEFAULT_NOW) -> PreparedBatch:
+    """Unseen country codes from the level source, each to get a new id.
 
     Every source row counts, whatever its time; a null or over-long code
     fails the load before anything is written.
@@ -295,11 +338,15 @@ def load_jurisdictions(wh: Warehouse, sources: Sources, now=DEFAULT_NOW, **kw) -
     def checks(staged: DataFrame) -> DataFrame | None:
         return _violations([_null_violations(staged, "country"), _length_violations(spec, staged)])
 
-    return wh.commit_batch(spec, new, ("country",), checks, None, fixed_mark=now, **kw)
+    return wh.prepare_batch(spec, new, ("country",), checks, None, fixed_mark=now)
 
 
-def load_users(wh: Warehouse, sources: Sources, now=DEFAULT_NOW, **kw) -> LoadResult:
-    """Add unseen user ids from the user list, stamped with the load date.
+def load_jurisdictions(wh: Warehouse, sources: Sources, now=DEFAULT_NOW, **kw) -> LoadResult:
+    return wh.commit_prepared(prepare_jurisdictions(wh, sources, now), **kw)
+
+
+def prepare_users(wh: Warehouse, sources: Sources, now=DEFAULT_NOW) -> PreparedBatch:
+    """Unseen user ids from the user list, stamped with the load date.
 
     Existing users never change. A null or over-long id fails the load.
     """
@@ -312,7 +359,11 @@ def load_users(wh: Warehouse, sources: Sources, now=DEFAULT_NOW, **kw) -> LoadRe
     def checks(staged: DataFrame) -> DataFrame | None:
         return _violations([_null_violations(staged, "user_id"), _length_violations(spec, staged)])
 
-    return wh.commit_batch(spec, new, [], checks, None, fixed_mark=now, **kw)
+    return wh.prepare_batch(spec, new, (), checks, None, fixed_mark=now)
+
+
+def load_users(wh: Warehouse, sources: Sources, now=DEFAULT_NOW, **kw) -> LoadResult:
+    return wh.commit_prepared(prepare_users(wh, sources, now), **kw)
 
 
 # Dimensions up to this many rows are broadcast to the fact side of a join.
@@ -342,16 +393,24 @@ def _fact_checks(wh: Warehouse, spec: S.TableSpec):
     return checks
 
 
+def _keep_old_mark(res: LoadResult, old) -> LoadResult:
+    """An empty batch leaves the stored mark as it was."""
+    return LoadResult(res.table_name, res.rows_added, res.mark if res.rows_added else old)
+
+
 LEVEL_ORDER = ("effective_timestamp", "user_id", "jurisdiction_id", "level")
 
 
-def load_user_levels(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
-    """Append level records newer than the Dim_UserLevel mark."""
+def prepare_user_levels(wh: Warehouse, sources: Sources) -> PreparedBatch:
+    """Level records newer than the Dim_UserLevel mark."""
     spec = S.DIM_USERLEVEL
-    old = wh.mark(spec.mark_name)
-    res = wh.commit_batch(spec, level_batch(wh, sources, old), LEVEL_ORDER, _fact_checks(wh, spec),
-                          "effective_timestamp", **kw)
-    return LoadResult(spec.name, res.rows_added, res.mark if res.rows_added else old)
+    return wh.prepare_batch(spec, level_batch(wh, sources, wh.mark(spec.mark_name)), LEVEL_ORDER,
+                            _fact_checks(wh, spec), "effective_timestamp")
+
+
+def load_user_levels(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
+    old = wh.mark(S.DIM_USERLEVEL.mark_name)
+    return _keep_old_mark(wh.commit_prepared(prepare_user_levels(wh, sources), **kw), old)
 
 
 def transaction_batch(sources: Sources, mark) -> DataFrame:
@@ -371,18 +430,21 @@ TRANSACTION_ORDER = ("transaction_timestamp", "transaction_type", "user_id", "cu
                      "tx_status")
 
 
-def load_transactions(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
-    """Append deposits and withdrawals newer than their shared mark.
+def prepare_transactions(wh: Warehouse, sources: Sources) -> PreparedBatch:
+    """Deposits and withdrawals newer than their shared mark.
 
     Both feeds resume from the one Fact_Transactions mark, so rows of the
     slower feed that arrive behind the faster one's newest row are skipped;
     ``late_rows_skipped`` reports such rows.
     """
     spec = S.FACT_TRANSACTIONS
-    old = wh.mark(spec.mark_name)
-    res = wh.commit_batch(spec, transaction_batch(sources, old), TRANSACTION_ORDER,
-                          _fact_checks(wh, spec), "transaction_timestamp", **kw)
-    return LoadResult(spec.name, res.rows_added, res.mark if res.rows_added else old)
+    return wh.prepare_batch(spec, transaction_batch(sources, wh.mark(spec.mark_name)), TRANSACTION_ORDER,
+                            _fact_checks(wh, spec), "transaction_timestamp")
+
+
+def load_transactions(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
+    old = wh.mark(S.FACT_TRANSACTIONS.mark_name)
+    return _keep_old_mark(wh.commit_prepared(prepare_transactions(wh, sources), **kw), old)
 
 
 def event_batch(sources: Sources, mark) -> DataFrame:
@@ -396,13 +458,16 @@ def event_batch(sources: Sources, mark) -> DataFrame:
 EVENT_ORDER = ("event_timestamp", "user_id", "event_type")
 
 
-def load_events(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
-    """Append events newer than the Fact_Events mark, keeping copies."""
+def prepare_events(wh: Warehouse, sources: Sources) -> PreparedBatch:
+    """Events newer than the Fact_Events mark, copies kept."""
     spec = S.FACT_EVENTS
-    old = wh.mark(spec.mark_name)
-    res = wh.commit_batch(spec, event_batch(sources, old), EVENT_ORDER, _fact_checks(wh, spec),
-                          "event_timestamp", **kw)
-    return LoadResult(spec.name, res.rows_added, res.mark if res.rows_added else old)
+    return wh.prepare_batch(spec, event_batch(sources, wh.mark(spec.mark_name)), EVENT_ORDER,
+                            _fact_checks(wh, spec), "event_timestamp")
+
+
+def load_events(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
+    old = wh.mark(S.FACT_EVENTS.mark_name)
+    return _keep_old_mark(wh.commit_prepared(prepare_events(wh, sources), **kw), old)
 
 
 LOAD_ORDER = ["dim_date", "dim_jurisdiction", "dim_user", "dim_userlevel", "fact_transactions",
@@ -413,23 +478,41 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=DEFAULT_NOW,
                    interrupt_after_write: str | None = None) -> list[LoadResult]:
     """Initial or incremental refresh, parents before children.
 
-    Stops at the first failure: tables loaded before it stay loaded, the
-    failing table and every later one are left as they were.
+    Tables that do not depend on each other are staged and checked at the
+    same time (calendar, countries and users; then levels, transactions and
+    events), and committed one by one in dependency order. The outcome is
+    that of a sequential run: at the first failure the tables before it
+    stay loaded and the failing table and every later one stay as they were.
     ``interrupt_after_write`` names a table after whose write the run stops
     before logging it, to rehearse recovery.
     """
     wh.create()
-    results = [load_calendar(wh, now)]
-    steps = {
-        "dim_jurisdiction": lambda kw: load_jurisdictions(wh, sources, now, **kw),
-        "dim_user": lambda kw: load_users(wh, sources, now, **kw),
-        "dim_userlevel": lambda kw: load_user_levels(wh, sources, **kw),
-        "fact_transactions": lambda kw: load_transactions(wh, sources, **kw),
-        "fact_events": lambda kw: load_events(wh, sources, **kw),
-    }
-    for name, step in steps.items():
-        kw = {"interrupt_after_write": interrupt_after_write == name}
-        results.append(step(kw))
+    olds = {name: wh.mark(S.TABLES[name].mark_name) for name in
+            ("dim_userlevel", "fact_transactions", "fact_events")}
+    phases = [
+        {"dim_date": lambda: prepare_calendar(wh, now),
+         "dim_jurisdiction": lambda: prepare_jurisdictions(wh, sources, now),
+         "dim_user": lambda: prepare_users(wh, sources, now)},
+        {"dim_userlevel": lambda: prepare_user_levels(wh, sources),
+         "fact_transactions": lambda: prepare_transactions(wh, sources),
+         "fact_events": lambda: prepare_events(wh, sources)},
+    ]
+    results = []
+    for phase in phases:
+        with ThreadPoolExecutor(max_workers=len(phase)) as pool:
+            futures = {name: pool.submit(fn) for name, fn in phase.items()}
+            try:
+                for name, fut in futures.items():
+                    res = wh.commit_prepared(fut.result(),
+                                             interrupt_after_write=interrupt_after_write == name)
+                    if name in olds:
+                        res = _keep_old_mark(res, olds[name])
+                    if name == "dim_date":
+                        res = LoadResult(name, res.rows_added, None)
+                    results.append(res)
+            finally:
+                for fut in futures.values():
+                    fut.cancel()
     return results
 
 
