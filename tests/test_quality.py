@@ -70,3 +70,9 @@ def test_late_rows_match_running_max_in_storage_order(spark, sf_mid):
                 if newest is None or ts > newest:
                     newest = ts
     assert got == want
+
+
+def test_primary_key_check_finds_nulls_and_repeats(spark):
+    from txwarehouse.operators.integrity import check_primary_key
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
+    assert {tuple(r) for r in check_primary_key(df, "k").collect()} == {("a", 2), (None, 1)}

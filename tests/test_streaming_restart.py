@@ -73,3 +73,18 @@ def test_transactions_stream_drops_copies_across_batches(spark, sf_small, tmp_pa
     cols = ["user_id", "amount", "currency", "transaction_type", "transaction_date", "transaction_timestamp",
             "tx_status"]
     assert_same_rows(_rows(streamed, cols), _rows(batch_wh.table("fact_transactions"), cols), "transactions")
+
+
+def test_live_counts_resume_and_match_batch(spark, sf_small, tmp_path):
+    from txwarehouse.plans import analytics
+    src = str(tmp_path / "src")
+    later_dep = _split_copy(spark, sf_small, src, "deposit_sample_data", "deposit_id")
+    later_wd = _split_copy(spark, sf_small, src, "withdrawals_sample", "withdrawal_id")
+    root = str(tmp_path / "dau")
+    J.stream_daily_active_users(spark, src, root=root).count()
+    later_dep.write.mode("append").parquet(source_path(src, "deposit_sample_data"))
+    later_wd.write.mode("append").parquet(source_path(src, "withdrawals_sample"))
+    resumed = J.stream_daily_active_users(spark, src, root=root)
+    assert_same_rows(_rows(resumed, ["transaction_date", "active_users"]),
+                     _rows(analytics.daily_active_users(spark, sf_small), ["transaction_date", "active_users"]),
+                     "daily active users")
