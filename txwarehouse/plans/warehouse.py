@@ -76,13 +76,19 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 class Warehouse:
     """A warehouse rooted at ``root`` (any Hadoop-compatible path).
 
-    The load log is tiny (one record per table load), so its latest state is
-    read once into the driver and kept current as this writer appends.
+    ``stage_partitions`` sets how many range partitions a batch is staged in
+    before ids are assigned (default: ``spark.sql.shuffle.partitions``).
+    Raise it for a first backfill so each partition stays a few hundred MB;
+    daily increments are well served by the default.
+
+    Only aggregates of the load log (one row per table and per mark name)
+    are read into the driver, once, and kept current as this writer appends.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stage_partitions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.stage_partitions = stage_partitions
         self._state: dict | None = None
         self._lock = threading.Lock()
 
@@ -204,7 +210,7 @@ class Warehouse:
         batch), else the newest ``mark_col`` value of a non-empty batch.
         """
         if spec.generated_key:
-            staged = stage_in_order(batch, [F.col(c).asc_nulls_first() for c in order])
+            staged = stage_in_order(batch, [F.col(c).asc_nulls_first() for c in order], self.stage_partitions)
         else:
             staged = batch.checkpoint(eager=True)
         per_part = partition_counts(staged, mark_col)
