@@ -46,6 +46,7 @@ def rank_levels(records: DataFrame) -> DataFrame:
 def chronological(records: DataFrame) -> DataFrame:
     """Records numbered oldest first (``pos``), ties by level with null first,
     plus the record count of their key (``n``)."""
+    records = records.checkpoint(eager=True)
     order = [F.col("event_timestamp").asc(), F.col("level").asc_nulls_first()]
     numbered = ordered.row_number(records, KEY, order, ordered.month_bucket("event_timestamp"),
                                   name="pos")

@@ -13,6 +13,10 @@ helpers split each key into time buckets instead:
 A task therefore never holds more than one bucket of one key. Keys are
 packed into one non-null struct column, so null key values form their own
 group and the join and the window share the same partitioning.
+
+The input is read twice (once for the carry-ins, once for the rows), so it
+is checkpointed first: whatever produced it (scans, copy removal) runs once,
+and a lost executor recomputes from the checkpoint, not from the sources.
 """
 
 from __future__ import annotations
@@ -45,7 +49,14 @@ BUCKETS = {"hour": hour_bucket, "day": day_bucket, "month": month_bucket}
 
 
 def _grouped(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    return df.withColumn(GROUP, F.struct(*[F.col(k) for k in keys])).withColumn(BUCKET, bucket)
+    """Key struct and bucket added, materialised once for both passes.
+
+    The two passes prune different columns, so Spark cannot share one
+    exchange between them; without this the input (scans, copy removal)
+    would be computed and shuffled twice.
+    """
+    return (df.withColumn(GROUP, F.struct(*[F.col(k) for k in keys])).withColumn(BUCKET, bucket)
+            .checkpoint(eager=True))
 
 
 def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,

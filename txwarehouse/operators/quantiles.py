@@ -31,7 +31,8 @@ def kth_smallest(df: DataFrame, key: str, value: str, ranks: Mapping[str, Column
     Each rank is an expression over the per-group count ``n`` (for example
     ``floor((n + 1) / 2)``). Returns ``key, n`` and one column per rank name.
     """
-    vals = df.select(key, value).where(F.col(value).isNotNull())
+    # Read three times below, so computed once.
+    vals = df.select(key, value).where(F.col(value).isNotNull()).checkpoint(eager=True)
     fractions = [i / buckets for i in range(1, buckets)]
     stats = vals.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),

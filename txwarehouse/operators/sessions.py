@@ -27,7 +27,8 @@ def sessionize(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30),
                bucket: str = "hour") -> DataFrame:
     """Sessions of ``events``: ``user_id, session_start, session_end, events``."""
     gap_us = int(gap.total_seconds() * 1_000_000)
-    points = (events.groupBy(user, ts).agg(F.count_distinct(event_id).alias("_n")))
+    points = (events.groupBy(user, ts).agg(F.count_distinct(event_id).alias("_n"))
+              .checkpoint(eager=True))
     probe = points.withColumn("_probe", F.col(ts) - F.expr("INTERVAL 1 MICROSECOND"))
     right = points.select(user, F.col(ts).alias("_probe"), F.col(ts).alias("_prev_v"))
     with_prev = ordered.asof_max(probe, right, [user], "_probe", "_prev_v", "_prev", unit=bucket)
