@@ -88,3 +88,16 @@ def test_live_counts_resume_and_match_batch(spark, sf_small, tmp_path):
     assert_same_rows(_rows(resumed, ["transaction_date", "active_users"]),
                      _rows(analytics.daily_active_users(spark, sf_small), ["transaction_date", "active_users"]),
                      "daily active users")
+
+
+def test_sessions_rebuild_only_what_new_events_reach(spark, sf_small, tmp_path):
+    from txwarehouse.streaming.jobs import STREAM_LOGIN_SESSIONS_SQL
+    from support import duck
+    src = str(tmp_path / "src")
+    later = _split_copy(spark, sf_small, src, "event_sample", "event_id")
+    root = str(tmp_path / "sessions")
+    J.stream_login_sessions(spark, src, root=root).count()
+    later.write.mode("append").parquet(source_path(src, "event_sample"))
+    resumed = J.stream_login_sessions(spark, src, root=root)
+    expected = duck(sf_small).execute(STREAM_LOGIN_SESSIONS_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in resumed.collect()], expected, "sessions")

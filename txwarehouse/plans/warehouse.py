@@ -393,7 +393,7 @@ def level_batch(wh: Warehouse, sources: Sources, mark) -> DataFrame:
         F.col("event_timestamp").alias("effective_timestamp"))
 
 
-def _fact_checks(wh: Warehouse, spec: S.TableSpec):
+def fact_checks(wh: Warehouse, spec: S.TableSpec):
     def checks(staged: DataFrame) -> DataFrame | None:
         return _violations([_length_violations(spec, staged)] + _fk_violations(wh, spec, staged))
     return checks
@@ -411,7 +411,7 @@ def prepare_user_levels(wh: Warehouse, sources: Sources) -> PreparedBatch:
     """Level records newer than the Dim_UserLevel mark."""
     spec = S.DIM_USERLEVEL
     return wh.prepare_batch(spec, level_batch(wh, sources, wh.mark(spec.mark_name)), LEVEL_ORDER,
-                            _fact_checks(wh, spec), "effective_timestamp")
+                            fact_checks(wh, spec), "effective_timestamp")
 
 
 def load_user_levels(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
@@ -445,7 +445,7 @@ def prepare_transactions(wh: Warehouse, sources: Sources) -> PreparedBatch:
     """
     spec = S.FACT_TRANSACTIONS
     return wh.prepare_batch(spec, transaction_batch(sources, wh.mark(spec.mark_name)), TRANSACTION_ORDER,
-                            _fact_checks(wh, spec), "transaction_timestamp")
+                            fact_checks(wh, spec), "transaction_timestamp")
 
 
 def load_transactions(wh: Warehouse, sources: Sources, **kw) -> LoadResult:
@@ -468,7 +468,7 @@ def prepare_events(wh: Warehouse, sources: Sources) -> PreparedBatch:
     """Events newer than the Fact_Events mark, copies kept."""
     spec = S.FACT_EVENTS
     return wh.prepare_batch(spec, event_batch(sources, wh.mark(spec.mark_name)), EVENT_ORDER,
-                            _fact_checks(wh, spec), "event_timestamp")
+                            fact_checks(wh, spec), "event_timestamp")
 
 
 def load_events(wh: Warehouse, sources: Sources, **kw) -> LoadResult:

@@ -29,7 +29,7 @@ from ..functions.columns import usable_time
 from ..operators import feeds
 from ..operators.sessions import sessionize
 from ..plans.warehouse import (
-    TRANSACTION_ORDER, EVENT_ORDER, Warehouse, _fact_checks, load_calendar, load_users,
+    TRANSACTION_ORDER, EVENT_ORDER, Warehouse, fact_checks, load_calendar, load_users,
     new_work_folder,
 )
 from ..sources.files import DEPOSITS, EVENTS, LEVELS, WITHDRAWALS, Sources, source_path
@@ -109,7 +109,7 @@ def _fact_sink(wh: Warehouse, spec: S.TableSpec, order, mark_col: str, name: str
             # Already committed before a restart: consume the replay, write nothing.
             batch.write.format("noop").mode("overwrite").save()
             return
-        wh.commit_batch(spec, batch, order, _fact_checks(wh, spec), mark_col, source_batch=tag)
+        wh.commit_batch(spec, batch, order, fact_checks(wh, spec), mark_col, source_batch=tag)
     return sink
 
 
@@ -279,12 +279,16 @@ def stream_login_sessions(spark: SparkSession, folder: str, gap_minutes: int = 3
     """Activity sessions per user, kept current as events stream in.
 
     New events (one per event id, deduplicated in the state store) are
-    appended to an event store; the sessions of the users they touch are
-    recomputed from that store and replace those users' earlier sessions,
-    so late events that bridge or extend sessions are merged correctly.
+    appended to an event store. For each user they touch, only the stretch
+    of time they can affect is rebuilt: from the new events, widened to
+    every stored session lying within ``gap`` of them. Sessions outside it
+    cannot merge with the new events and stay as they are, so a busy
+    account costs what its new events reach, not its whole history. Late
+    events that bridge or extend sessions are merged correctly.
     """
     root = root or new_work_folder(spark, "stream-sessions")
     gap = dt.timedelta(minutes=gap_minutes)
+    gap_lit = F.expr(f"INTERVAL {int(gap.total_seconds())} SECONDS")
     ev = (read_stream(spark, folder, EVENTS, files_per_trigger)
           .where(usable_time() & F.col("user_id").isNotNull())
           .select("event_id", "user_id", "event_timestamp")
@@ -293,27 +297,34 @@ def stream_login_sessions(spark: SparkSession, folder: str, gap_minutes: int = 3
     store = f"{root}/events"
     out = f"{root}/sessions"
     ev_schema = "event_id bigint, user_id string, event_timestamp timestamp_ntz, bucket int, batch bigint"
-    out_schema = "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, bucket int"
+    out_schema = ("user_id string, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, "
+                  "bucket int")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = batch.withColumn("batch", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(store))
-        users = new.select("user_id", "bucket").distinct()
-        events = spark.read.schema(ev_schema).parquet(store).join(users, ["user_id", "bucket"], "left_semi")
-        sessions = sessionize(events, gap).withColumn(
-            "bucket", F.pmod(F.xxhash64("user_id"), F.lit(LEVEL_BUCKETS)).cast("int"))
-        buckets = [r[0] for r in users.select("bucket").distinct().collect()]
+        touched = (new.groupBy("user_id", "bucket")
+                   .agg(F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi")))
+        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
-        try:
-            old = (spark.read.schema(out_schema).parquet(out).where(F.col("bucket").isin(buckets))
-                   .join(users, ["user_id", "bucket"], "left_anti"))
-            merged = old.unionByName(sessions).checkpoint(eager=True)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            merged = sessions
+        old = _read_or_empty(spark, out, out_schema).where(F.col("bucket").isin(buckets))
+        # Stored sessions within gap of a user's new events dissolve into the rebuild.
+        near = (old.join(touched, ["user_id", "bucket"])
+                .where((F.col("session_end") >= F.col("lo") - gap_lit)
+                       & (F.col("session_start") <= F.col("hi") + gap_lit)))
+        spans = (touched.select("user_id", "bucket", "lo", "hi")
+                 .unionByName(near.select("user_id", "bucket", F.col("session_start").alias("lo"),
+                                          F.col("session_end").alias("hi")))
+                 .groupBy("user_id", "bucket").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+        events = (spark.read.schema(ev_schema).parquet(store).where(F.col("bucket").isin(buckets))
+                  .join(spans, ["user_id", "bucket"])
+                  .where(F.col("event_timestamp").between(F.col("lo"), F.col("hi"))))
+        rebuilt = sessionize(events, gap).withColumn(
+            "bucket", F.pmod(F.xxhash64("user_id"), F.lit(LEVEL_BUCKETS)).cast("int"))
+        kept = old.join(near.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
+        merged = kept.unionByName(rebuilt).checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(out))
 
