@@ -223,16 +223,14 @@ class Warehouse:
             new_mark = max(m for _, n, m in per_part if m is not None)
         return PreparedBatch(spec, staged, per_part, rows, new_mark)
 
-    def commit_prepared(self, p: "PreparedBatch", interrupt_after_write: bool = False,
-                        source_batch: str | None = None) -> LoadResult:
-        """Number, write and log a prepared batch: rows first, then the one
-        log record that makes them and the mark visible."""
+    def write_prepared(self, p: "PreparedBatch") -> "WrittenBatch":
+        """Number and write a prepared batch under the table's next load id.
+
+        The rows stay invisible until :meth:`log_written` records them.
+        """
         spec, state = p.spec, self.committed(p.spec.name)
         if p.rows == 0:
-            if p.mark is not None or source_batch is not None:
-                self._log(spec.name, spec.mark_name, p.mark, state["load_id"], state["max_id"], 0,
-                          source_batch)
-            return LoadResult(spec.name, 0, p.mark)
+            return WrittenBatch(p, state["load_id"], state["max_id"])
         load_id = state["load_id"] + 1
         max_id = state["max_id"]
         staged = p.staged
@@ -242,10 +240,22 @@ class Warehouse:
         out = staged.select(*spec.columns, F.lit(load_id).cast("bigint").alias(S.LOAD_ID))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*spec.partition_columns).parquet(self.path(spec.name)))
-        if interrupt_after_write:
-            raise LoadInterrupted(spec.name)
-        self._log(spec.name, spec.mark_name, p.mark, load_id, max_id, p.rows, source_batch)
-        return LoadResult(spec.name, p.rows, p.mark)
+        return WrittenBatch(p, load_id, max_id)
+
+    def log_written(self, w: "WrittenBatch", source_batch: str | None = None) -> LoadResult:
+        """One log record makes a written batch and its mark visible."""
+        p = w.prepared
+        if p.rows or p.mark is not None or source_batch is not None:
+            self._log(p.spec.name, p.spec.mark_name, p.mark, w.load_id, w.max_id, p.rows, source_batch)
+        return LoadResult(p.spec.name, p.rows, p.mark)
+
+    def commit_prepared(self, p: "PreparedBatch", interrupt_after_write: bool = False,
+                        source_batch: str | None = None) -> LoadResult:
+        """Write a prepared batch, then log it."""
+        written = self.write_prepared(p)
+        if interrupt_after_write and p.rows:
+            raise LoadInterrupted(p.spec.name)
+        return self.log_written(written, source_batch)
 
     def commit_batch(self, spec: S.TableSpec, batch: DataFrame, order: tuple[str, ...],
                      checks: Callable[[DataFrame], DataFrame | None], mark_col: str | None,
@@ -265,6 +275,13 @@ class PreparedBatch:
     mark: object
 
 
+@dataclass
+class WrittenBatch:
+    prepared: PreparedBatch
+    load_id: int
+    max_id: int
+
+
 # --------------------------------------------------------------------------
 # Loaders
 # --------------------------------------------------------------------------
@@ -484,11 +501,12 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=DEFAULT_NOW,
                    interrupt_after_write: str | None = None) -> list[LoadResult]:
     """Initial or incremental refresh, parents before children.
 
-    Tables that do not depend on each other are staged and checked at the
-    same time (calendar, countries and users; then levels, transactions and
-    events), and committed one by one in dependency order. The outcome is
-    that of a sequential run: at the first failure the tables before it
-    stay loaded and the failing table and every later one stay as they were.
+    Tables that do not depend on each other (calendar, countries and users;
+    then levels, transactions and events) are staged, checked and written at
+    the same time. Written rows stay invisible until logged, and the log
+    records are appended one by one in dependency order, so readers see what
+    a sequential run would show: at the first failure the tables before it
+    are loaded and the failing table and every later one are as they were.
     ``interrupt_after_write`` names a table after whose write the run stops
     before logging it, to rehearse recovery.
     """
@@ -506,19 +524,27 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=DEFAULT_NOW,
     results = []
     for phase in phases:
         with ThreadPoolExecutor(max_workers=len(phase)) as pool:
-            futures = {name: pool.submit(fn) for name, fn in phase.items()}
-            try:
-                for name, fut in futures.items():
-                    res = wh.commit_prepared(fut.result(),
-                                             interrupt_after_write=interrupt_after_write == name)
-                    if name in olds:
-                        res = _keep_old_mark(res, olds[name])
-                    if name == "dim_date":
-                        res = LoadResult(name, res.rows_added, None)
-                    results.append(res)
-            finally:
-                for fut in futures.values():
-                    fut.cancel()
+            prepared = {name: pool.submit(fn) for name, fn in phase.items()}
+            written = {}
+            for name, fut in prepared.items():
+                try:
+                    ready = fut.result()
+                except Exception:
+                    # Write nothing after a failed check; earlier tables still commit below.
+                    break
+                written[name] = pool.submit(wh.write_prepared, ready)
+            for name in phase:
+                if name not in written:
+                    prepared[name].result()  # re-raise the failure of this table
+                w = written[name].result()
+                if interrupt_after_write == name:
+                    raise LoadInterrupted(name)
+                res = wh.log_written(w)
+                if name in olds:
+                    res = _keep_old_mark(res, olds[name])
+                if name == "dim_date":
+                    res = LoadResult(name, res.rows_added, None)
+                results.append(res)
     return results
 
 
