@@ -191,8 +191,10 @@ class Warehouse:
         return self.stored(name).where(visible).select(*spec.columns)
 
     def row_counts(self) -> DataFrame:
+        """Committed rows per table (the load log counts its marks)."""
         names = list(S.TABLES) + [S.ETL_METADATA]
-        counts = [(n, self.table(n).count()) for n in names]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            counts = list(pool.map(lambda n: (n, self.table(n).count()), names))
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     # ----------------------------------------------------------------- write
