@@ -20,10 +20,14 @@ CALENDAR_START = dt.date(2010, 1, 1)
 
 
 def ts_literal(value: dt.datetime | str) -> Column:
-    """A zone-less timestamp literal, so comparisons push down to Parquet."""
+    """A zone-less timestamp literal, so comparisons push down to Parquet.
+
+    Built from text: a Python datetime literal would pass through the
+    driver's and the session's time zones and could shift.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def date_literal(value: dt.date | str) -> Column:

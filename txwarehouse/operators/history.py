@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import ts_literal
 from . import ordered
 
 KEY = ["user_id", "jurisdiction"]
@@ -99,8 +100,8 @@ def snapshot_month_end(records: DataFrame, first: dt.date, last: dt.date) -> Dat
         return spark.createDataFrame([], "month date, user_id string, jurisdiction string, level int")
     end = months[-1]
     end_next = dt.date(end.year + (end.month == 12), end.month % 12 + 1, 1)
-    per_month = (records.where(F.col("event_timestamp") < F.lit(dt.datetime(
-        end_next.year, end_next.month, 1)).cast("timestamp_ntz"))
+    per_month = (records.where(F.col("event_timestamp") < ts_literal(dt.datetime(
+        end_next.year, end_next.month, 1)))
         .groupBy(*KEY, F.trunc(F.to_date("event_timestamp"), "month").alias("rec_month"))
         .agg(F.max(F.struct("event_timestamp", "level")).alias("_w")))
     month_df = spark.createDataFrame([(m,) for m in months], "month date")

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from .. import schema as S
-from ..functions.columns import CALENDAR_START, newer_than, to_date, to_datetime
+from ..functions.columns import CALENDAR_START, newer_than, to_date, to_datetime, ts_literal
 from ..operators import feeds, integrity
 from ..operators.keys import assign_keys, partition_counts, stage_in_order
 from ..sources.files import Sources
@@ -569,7 +569,7 @@ def log_report(wh: Warehouse) -> DataFrame:
 def sources_until(sources: Sources, cut) -> Sources:
     """The sources as they stood at ``cut``: timed rows at or before it (rows
     without a usable time are kept, as they would already be present)."""
-    cut_lit = F.lit(to_datetime(cut)).cast("timestamp_ntz")
+    cut_lit = ts_literal(to_datetime(cut))
 
     def view(name: str, df: DataFrame) -> DataFrame:
         if "event_timestamp" not in df.columns:
