@@ -69,3 +69,8 @@ def test_fact_reads_prune_date_partitions(spark, tmp_path):
     plan = _plan(df)
     assert "PartitionFilters: [" in plan and "transaction_date" in plan.split("PartitionFilters: [")[1]
     assert df.count() == 6
+
+
+def test_top_k_is_limited_on_both_sides_of_the_shuffle(spark, sf_small):
+    plan = _plan(analytics.top_depositors_per_currency(spark, sf_small))
+    assert plan.count("WindowGroupLimit") == 2
