@@ -132,3 +132,13 @@ def test_export_round_trips_values(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, wh.table("fact_transactions").collect()))
     amounts = {r[0] for r in back.select("amount").collect()}
     assert decimal.Decimal("1.123456789012345678") in amounts and None in amounts
+
+
+def test_schema_mismatch_stops_before_anything_is_written(spark, tmp_path):
+    from txwarehouse.sources.files import SchemaMismatch
+    src = handmade.sources(spark, 1)
+    src["event_sample"] = src["event_sample"].drop("event_name")
+    root = str(tmp_path / "wh")
+    with pytest.raises(SchemaMismatch):
+        W.load_warehouse(W.Warehouse(spark, root), Sources(spark, frames=src), RUN1)
+    assert not (tmp_path / "wh").exists()

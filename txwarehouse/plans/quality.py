@@ -11,15 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ByteType, DataType, DateType, DecimalType, IntegerType, LongType, ShortType, StringType,
-    TimestampNTZType,
-)
 
 from ..functions.columns import CALENDAR_START, EPOCH, to_date, trimmed_length, ts_literal, usable_time
 from ..operators import feeds
 from ..sources.files import (
-    DEPOSITS, EVENTS, LEVELS, REQUIRED_COLUMNS, SOURCE_TABLES, USERS, WITHDRAWALS, Sources,
+    DEPOSITS, EVENTS, LEVELS, SOURCE_TABLES, USERS, WITHDRAWALS, Sources, schema_report,
 )
 from .warehouse import DEFAULT_NOW
 
@@ -92,50 +88,13 @@ def conflicting_source_versions(spark: SparkSession, source) -> DataFrame:
 # Schema validation
 # --------------------------------------------------------------------------
 
-_INTS = (ByteType, ShortType, IntegerType, LongType)
-_WIDTH = {ByteType: 3, ShortType: 5, IntegerType: 10, LongType: 19}
-
-
-def lossless(found: DataType | None, required: str) -> bool:
-    """Whether a value of type ``found`` converts to ``required`` exactly."""
-    if found is None:
-        return False
-    if required == "string":
-        return isinstance(found, StringType)
-    if required == "int":
-        return isinstance(found, (ByteType, ShortType, IntegerType))
-    if required == "timestamp_ntz":
-        return isinstance(found, (TimestampNTZType, DateType))
-    if required.startswith("decimal"):
-        p, sc = (int(x) for x in required[8:-1].split(","))
-        if isinstance(found, DecimalType):
-            return found.scale <= sc and found.precision - found.scale <= p - sc
-        if isinstance(found, _INTS):
-            return _WIDTH[type(found)] <= p - sc
-        return False
-    return found.simpleString() == required
-
-
 def validate_source_schemas(spark: SparkSession, source) -> DataFrame:
     """One row per column a load needs: the type found and whether it
     converts to the warehouse type without loss."""
-    s = _src(spark, source)
-    rows = []
-    for table in SOURCE_TABLES:
-        fields = {f.name: f.dataType for f in s.table(table).schema.fields}
-        for col, required in REQUIRED_COLUMNS[table]:
-            found = fields.get(col)
-            rows.append((table, col, found.simpleString().lower() if found is not None else None,
-                         lossless(found, required)))
+    rows = schema_report(_src(spark, source))
     return spark.createDataFrame(rows, "table_name string, column_name string, found_type string, ok boolean")
 
 
-def assert_valid_schemas(spark: SparkSession, source) -> None:
-    bad = [r for r in validate_source_schemas(spark, source).collect() if not r["ok"]]
-    if bad:
-        raise ValueError(f"sources lack required columns or types: {[tuple(r) for r in bad]}")
-
-
 # --------------------------------------------------------------------------
 # Rule checks on the rows a load would write
 # --------------------------------------------------------------------------

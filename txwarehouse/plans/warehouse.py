@@ -41,7 +41,7 @@ from .. import schema as S
 from ..functions.columns import CALENDAR_START, newer_than, to_date, to_datetime, ts_literal
 from ..operators import feeds, integrity
 from ..operators.keys import assign_keys, partition_counts, stage_in_order
-from ..sources.files import Sources
+from ..sources.files import Sources, require_valid_schemas
 
 DEFAULT_NOW = dt.datetime(2024, 7, 1, 0, 0, 0)
 
@@ -503,7 +503,8 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=DEFAULT_NOW,
                    interrupt_after_write: str | None = None) -> list[LoadResult]:
     """Initial or incremental refresh, parents before children.
 
-    Tables that do not depend on each other (calendar, countries and users;
+    The sources' columns and types are validated first; a mismatch stops
+    the run before anything is created or written. Tables that do not depend on each other (calendar, countries and users;
     then levels, transactions and events) are staged, checked and written at
     the same time. Written rows stay invisible until logged, and the log
     records are appended one by one in dependency order, so readers see what
@@ -512,6 +513,7 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=DEFAULT_NOW,
     ``interrupt_after_write`` names a table after whose write the run stops
     before logging it, to rehearse recovery.
     """
+    require_valid_schemas(sources)
     wh.create()
     olds = {name: wh.mark(S.TABLES[name].mark_name) for name in
             ("dim_userlevel", "fact_transactions", "fact_events")}

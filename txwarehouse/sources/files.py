@@ -10,6 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    ByteType, DataType, DateType, DecimalType, IntegerType, LongType, ShortType, StringType,
+    TimestampNTZType,
+)
 
 USERS = "user_id_sample"
 LEVELS = "user_level_sample"
@@ -113,3 +117,51 @@ class Sources:
     @property
     def events(self) -> DataFrame:
         return self.table(EVENTS)
+
+
+_WIDTH = {ByteType: 3, ShortType: 5, IntegerType: 10, LongType: 19}
+
+
+def lossless(found: DataType | None, required: str) -> bool:
+    """Whether a value of type ``found`` converts to ``required`` exactly."""
+    if found is None:
+        return False
+    if required == "string":
+        return isinstance(found, StringType)
+    if required == "int":
+        return isinstance(found, (ByteType, ShortType, IntegerType))
+    if required == "timestamp_ntz":
+        return isinstance(found, (TimestampNTZType, DateType))
+    if required.startswith("decimal"):
+        p, sc = (int(x) for x in required[8:-1].split(","))
+        if isinstance(found, DecimalType):
+            return found.scale <= sc and found.precision - found.scale <= p - sc
+        if type(found) in _WIDTH:
+            return _WIDTH[type(found)] <= p - sc
+        return False
+    return found.simpleString() == required
+
+
+def schema_report(sources: Sources) -> list[tuple[str, str, str | None, bool]]:
+    """``(table, column, found type, ok)`` for every column a load needs.
+
+    Reads only the tables' schemas, never their rows.
+    """
+    rows = []
+    for table in SOURCE_TABLES:
+        fields = {f.name: f.dataType for f in sources.table(table).schema.fields}
+        for col, required in REQUIRED_COLUMNS[table]:
+            found = fields.get(col)
+            rows.append((table, col, found.simpleString().lower() if found is not None else None,
+                         lossless(found, required)))
+    return rows
+
+
+class SchemaMismatch(ValueError):
+    """A source lacks a column a load needs, or has a type that loses data."""
+
+
+def require_valid_schemas(sources: Sources) -> None:
+    bad = [r for r in schema_report(sources) if not r[3]]
+    if bad:
+        raise SchemaMismatch(f"sources lack required columns or types: {bad}")
