@@ -28,11 +28,18 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 
 def stage_in_order(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort ``df`` by ``order`` and checkpoint it."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    return staged.checkpoint(eager=True)
+    """Range-partition and sort ``df`` by ``order`` and checkpoint it.
+
+    Without an explicit ``partitions`` the range shuffle uses the session's
+    shuffle partitions and adaptive execution may merge neighbouring small
+    ranges (merging contiguous ranges keeps the global order), so a small
+    batch is not spread over many tiny files.
+    """
+    if partitions:
+        ranged = df.repartitionByRange(partitions, *order)
+    else:
+        ranged = df.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order).checkpoint(eager=True)
 
 
 def partition_counts(staged: DataFrame, max_col: str | None = None) -> list[tuple[int, int, object]]:

@@ -88,7 +88,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         merged = updates
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One task per partition value: one file per rewritten partition.
+    (merged.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
@@ -302,7 +303,7 @@ def stream_login_sessions(spark: SparkSession, folder: str, gap_minutes: int = 3
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = batch.withColumn("batch", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (new.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(store))
         touched = (new.groupBy("user_id", "bucket")
                    .agg(F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi")))
@@ -325,7 +326,7 @@ def stream_login_sessions(spark: SparkSession, folder: str, gap_minutes: int = 3
             "bucket", F.pmod(F.xxhash64("user_id"), F.lit(LEVEL_BUCKETS)).cast("int"))
         kept = old.join(near.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
         merged = kept.unionByName(rebuilt).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(out))
 
     run_until_caught_up(_run(ev, f"{root}/_checkpoint", sink))
