@@ -47,9 +47,11 @@ def test_exact_median_matches_statistics(spark):
     rnd = random.Random(3)
     data = [("a" if rnd.random() < 0.7 else "b", float(rnd.randint(0, 50))) for _ in range(501)]
     df = spark.createDataFrame(data, "k string, v double")
-    got = {r.k: r.median for r in exact_median(df, "k", "v", buckets=8).collect()}
-    for key in ("a", "b"):
-        assert got[key] == statistics.median([v for k, v in data if k == key])
+    for final_rows in (1_000_000, 10):
+        # final_rows=10 forces several narrowing rounds on these few hundred rows.
+        got = {r.k: r.median for r in exact_median(df, "k", "v", buckets=8, final_rows=final_rows).collect()}
+        for key in ("a", "b"):
+            assert got[key] == statistics.median([v for k, v in data if k == key])
 
 
 def test_sessions_match_brute_force(spark):
@@ -80,3 +82,12 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "user_id string, address string")
     got = {r[0]: r[1] for r in bipartite_components(df, "user_id", "address").collect()}
     assert got == {"u1": "u1", "u2": "u1", "u3": "u1", "u4": "u4", "u5": "u4", "u6": "u6"}
+
+
+def test_exact_median_narrows_over_distinct_values(spark):
+    rnd = random.Random(5)
+    data = [("a" if rnd.random() < 0.8 else "b", rnd.random() * 1000) for _ in range(400)]
+    df = spark.createDataFrame(data, "k string, v double")
+    got = {r.k: r.median for r in exact_median(df, "k", "v", buckets=4, final_rows=10).collect()}
+    for key in ("a", "b"):
+        assert got[key] == statistics.median([v for k, v in data if k == key])
