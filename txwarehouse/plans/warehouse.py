@@ -499,7 +499,7 @@ LOAD_ORDER = ["dim_date", "dim_jurisdiction", "dim_user", "dim_userlevel", "fact
               "fact_events"]
 
 
-def load_warehouse(wh: Warehouse, sources: Sources, now=DEFAULT_NOW,
+def load_warehouse(wh: Warehouse, sources: Sources, now=None,
                    interrupt_after_write: str | None = None) -> list[LoadResult]:
     """Initial or incremental refresh, parents before children.
 
@@ -511,8 +511,11 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=DEFAULT_NOW,
     a sequential run would show: at the first failure the tables before it
     are loaded and the failing table and every later one are as they were.
     ``interrupt_after_write`` names a table after whose write the run stops
-    before logging it, to rehearse recovery.
+    before logging it, to rehearse recovery. ``now`` (default: the current
+    time) dates the calendar and stamps new dimension rows.
     """
+    # The load time is read once, so every table of the run gets the same stamp.
+    now = to_datetime(now) if now is not None else dt.datetime.now()
     require_valid_schemas(sources)
     wh.create()
     olds = {name: wh.mark(S.TABLES[name].mark_name) for name in
