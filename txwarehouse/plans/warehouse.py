@@ -104,10 +104,13 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def create(self) -> None:
-        """Create every missing table; existing tables are left untouched."""
-        todo = [(spec.name, spec.stored_schema, spec.partition_columns) for spec in S.TABLES.values()]
-        todo.append((S.ETL_METADATA, S.LOAD_LOG_SCHEMA, []))
+    def create(self, skip: tuple[str, ...] = ()) -> None:
+        """Create every missing table (but those in ``skip``); existing
+        tables are left untouched."""
+        todo = [(spec.name, spec.stored_schema, spec.partition_columns) for spec in S.TABLES.values()
+                if spec.name not in skip]
+        if S.ETL_METADATA not in skip:
+            todo.append((S.ETL_METADATA, S.LOAD_LOG_SCHEMA, []))
         missing = [t for t in todo if not self._exists(t[0], t[1])]
 
         def make(item) -> None:
@@ -120,8 +123,15 @@ class Warehouse:
                 list(pool.map(make, missing))
 
     # ------------------------------------------------------------- load log
+    def _read(self, name: str, schema) -> DataFrame:
+        """A stored table, or an empty frame while it is not created yet."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def load_log(self) -> DataFrame:
-        return self.spark.read.schema(S.LOAD_LOG_SCHEMA).parquet(self.path(S.ETL_METADATA))
+        return self._read(S.ETL_METADATA, S.LOAD_LOG_SCHEMA)
 
     def _records(self) -> dict:
         """Latest state per table and per mark name, read once from the log.
@@ -180,7 +190,7 @@ class Warehouse:
     def stored(self, table: str) -> DataFrame:
         """Every stored row of ``table`` with its ``load_id``, committed or not."""
         spec = S.TABLES[table]
-        return self.spark.read.schema(spec.stored_schema).parquet(self.path(table))
+        return self._read(table, spec.stored_schema)
 
     def table(self, name: str) -> DataFrame:
         """Committed rows of a table (for ``etl_metadata``, the marks)."""
@@ -517,7 +527,6 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=None,
     # The load time is read once, so every table of the run gets the same stamp.
     now = to_datetime(now) if now is not None else dt.datetime.now()
     require_valid_schemas(sources)
-    wh.create()
     olds = {name: wh.mark(S.TABLES[name].mark_name) for name in
             ("dim_userlevel", "fact_transactions", "fact_events")}
     phases = [
@@ -529,9 +538,13 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=None,
          "fact_events": lambda: prepare_events(wh, sources)},
     ]
     results = []
-    for phase in phases:
-        with ThreadPoolExecutor(max_workers=len(phase)) as pool:
+    for number, phase in enumerate(phases):
+        with ThreadPoolExecutor(max_workers=len(phase) + 1) as pool:
             prepared = {name: pool.submit(fn) for name, fn in phase.items()}
+            # Tables this phase does not write are created alongside it.
+            creating = pool.submit(wh.create, tuple(phase)) if number == 0 else None
+            if creating is not None:
+                creating.result()
             written = {}
             for name, fut in prepared.items():
                 try:
@@ -552,6 +565,8 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=None,
                 if name == "dim_date":
                     res = LoadResult(name, res.rows_added, None)
                 results.append(res)
+        if number == 0:
+            wh.create()  # whatever phase one left unwritten
     return results
 
 
