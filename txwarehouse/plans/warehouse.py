@@ -218,8 +218,9 @@ class Warehouse:
         write all read the same copy. ``checks(staged)`` returns violations
         as ``rule, value, row_count`` rows; any row raises
         :class:`~txwarehouse.operators.integrity.ConstraintViolation`. The
-        mark is ``fixed_mark`` when given (recorded even for an empty
-        batch), else the newest ``mark_col`` value of a non-empty batch.
+        mark of a non-empty batch is ``fixed_mark`` when given (the load time
+        of a dimension), else its newest ``mark_col`` value. An empty batch
+        has no mark: it writes nothing, and the stored mark stays.
         """
         if spec.generated_key:
             staged = stage_in_order(batch, [F.col(c).asc_nulls_first() for c in order], self.stage_partitions)
@@ -230,9 +231,11 @@ class Warehouse:
         violations = checks(staged)
         if violations is not None:
             integrity.raise_if_any(violations, spec.name, "integrity")
-        new_mark = fixed_mark
-        if new_mark is None and mark_col is not None and rows:
-            new_mark = max(m for _, n, m in per_part if m is not None)
+        new_mark = None
+        if rows:
+            new_mark = fixed_mark
+            if new_mark is None and mark_col is not None:
+                new_mark = max(m for _, n, m in per_part if m is not None)
         return PreparedBatch(spec, staged, per_part, rows, new_mark)
 
     def write_prepared(self, p: "PreparedBatch") -> "WrittenBatch":
@@ -257,7 +260,7 @@ class Warehouse:
     def log_written(self, w: "WrittenBatch", source_batch: str | None = None) -> LoadResult:
         """One log record makes a written batch and its mark visible."""
         p = w.prepared
-        if p.rows or p.mark is not None or source_batch is not None:
+        if p.rows or source_batch is not None:
             self._log(p.spec.name, p.spec.mark_name, p.mark, w.load_id, w.max_id, p.rows, source_batch)
         return LoadResult(p.spec.name, p.rows, p.mark)
 
@@ -377,7 +380,8 @@ def prepare_jurisdictions(wh: Warehouse, sources: Sources, now=DEFAULT_NOW) -> P
 
 
 def load_jurisdictions(wh: Warehouse, sources: Sources, now=DEFAULT_NOW, **kw) -> LoadResult:
-    return wh.commit_prepared(prepare_jurisdictions(wh, sources, now), **kw)
+    old = wh.mark(S.DIM_JURISDICTION.mark_name)
+    return _keep_old_mark(wh.commit_prepared(prepare_jurisdictions(wh, sources, now), **kw), old)
 
 
 def prepare_users(wh: Warehouse, sources: Sources, now=DEFAULT_NOW) -> PreparedBatch:
@@ -398,7 +402,8 @@ def prepare_users(wh: Warehouse, sources: Sources, now=DEFAULT_NOW) -> PreparedB
 
 
 def load_users(wh: Warehouse, sources: Sources, now=DEFAULT_NOW, **kw) -> LoadResult:
-    return wh.commit_prepared(prepare_users(wh, sources, now), **kw)
+    old = wh.mark(S.DIM_USER.mark_name)
+    return _keep_old_mark(wh.commit_prepared(prepare_users(wh, sources, now), **kw), old)
 
 
 # Dimensions up to this many rows are broadcast to the fact side of a join.
@@ -528,7 +533,7 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=None,
     now = to_datetime(now) if now is not None else dt.datetime.now()
     require_valid_schemas(sources)
     olds = {name: wh.mark(S.TABLES[name].mark_name) for name in
-            ("dim_userlevel", "fact_transactions", "fact_events")}
+            ("dim_jurisdiction", "dim_user", "dim_userlevel", "fact_transactions", "fact_events")}
     phases = [
         {"dim_date": lambda: prepare_calendar(wh, now),
          "dim_jurisdiction": lambda: prepare_jurisdictions(wh, sources, now),
