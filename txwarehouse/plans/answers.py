@@ -84,10 +84,18 @@ def users_without_deposit_list(spark: SparkSession, source) -> DataFrame:
         .select("user_id")
 
 
-def _deposit_totals_per_user(s: Sources) -> DataFrame:
-    """Per user: exact sum and count of non-null amounts, and deposit count."""
+def _deposit_totals_per_user(s: Sources, users: DataFrame | None = None) -> DataFrame:
+    """Per user: exact sum and count of non-null amounts, and deposit count.
+
+    With ``users`` given, deposits of other users are dropped before copies
+    are removed (copies share their user, so the result is the same and the
+    whole-row shuffle only carries relevant rows).
+    """
+    raw = s.deposits.where(F.col("user_id").isNotNull())
+    if users is not None:
+        raw = raw.join(users.select("user_id").distinct(), "user_id", "left_semi")
     return (
-        feeds.deposits(s.deposits).where(F.col("user_id").isNotNull())
+        feeds.deposits(raw)
         .groupBy("user_id")
         .agg(F.sum("amount").alias("amount_sum"),
              F.count("amount").alias("amount_n"),
@@ -95,7 +103,8 @@ def _deposit_totals_per_user(s: Sources) -> DataFrame:
     )
 
 
-def _pair_weighted(per_user_levels: DataFrame, s: Sources, keys: list[str]) -> DataFrame:
+def _pair_weighted(per_user_levels: DataFrame, s: Sources, keys: list[str],
+                   only_these_users: bool = False) -> DataFrame:
     """Average over (deposit, level record) pairs without building the pairs.
 
     ``per_user_levels`` has one row per (user_id, *keys) and the number of
@@ -103,7 +112,8 @@ def _pair_weighted(per_user_levels: DataFrame, s: Sources, keys: list[str]) -> D
     ``m`` times (a tiny expansion of per-user aggregates, not of deposits), so
     the sums stay exact decimals.
     """
-    joined = per_user_levels.join(_deposit_totals_per_user(s), "user_id")
+    totals = _deposit_totals_per_user(s, per_user_levels if only_these_users else None)
+    joined = per_user_levels.join(totals, "user_id")
     repeated = joined.select(
         *keys,
         F.explode(F.array_repeat(
@@ -128,7 +138,7 @@ def avg_deposit_level_country(spark: SparkSession, source, level: int = 2,
     m = (feeds.level_records(s.levels)
          .where((F.col("level") == F.lit(level)) & (F.col("jurisdiction") == F.lit(country)))
          .groupBy("user_id").agg(F.count(F.lit(1)).alias("m")))
-    per = _pair_weighted(m.withColumn("_all", F.lit(1)), s, ["_all"])
+    per = _pair_weighted(m.withColumn("_all", F.lit(1)), s, ["_all"], only_these_users=True)
     # Aggregate again without keys so an empty input still yields one row.
     return per.agg(F.first("avg_deposite", ignorenulls=True).alias("avg_deposite"))
 
