@@ -467,6 +467,22 @@ def read_incremental_batch(spark: SparkSession, source, mark: str | dt.datetime
     return s.table(table).where(newer_than("event_timestamp", mark))
 
 
+def network_failure_rates(spark: SparkSession, source) -> DataFrame:
+    """Daily health of each payment rail: transactions per type, network and
+    day, how many failed or were cancelled, and that share.
+
+    Copies count once, as everywhere; statuses compare exactly.
+    """
+    s = _src(spark, source)
+    tx = feeds.transactions_narrow(s.deposits, s.withdrawals,
+                                   ["transaction_type", "network", "transaction_date", "tx_status"])
+    failed = F.col("tx_status").isin("failed", "cancelled")
+    return (tx.groupBy("transaction_date", "transaction_type", "network")
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.count(F.when(failed, 1)).alias("failed"))
+            .withColumn("failure_rate", F.col("failed") / F.col("transactions")))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the five source tables, written the
 # direct way (whole-group windows, brute-force joins). The tests compare the
@@ -752,3 +768,19 @@ sized AS (SELECT cluster_id, count(*) AS cluster_size FROM comp GROUP BY cluster
 SELECT c.user_id, c.cluster_id, s.cluster_size FROM comp c JOIN sized s USING (cluster_id)
 WHERE s.cluster_size >= 2
 """
+
+NETWORK_FAILURE_RATES_SQL = """
+WITH tx AS (
+  SELECT event_timestamp, network, tx_status, 'Deposit' AS transaction_type
+  FROM (SELECT DISTINCT * FROM deposit_sample_data
+        WHERE event_timestamp > TIMESTAMP '1970-01-01 00:00:00') d
+  UNION ALL
+  SELECT event_timestamp, network, tx_status, 'Withdrawal'
+  FROM (SELECT DISTINCT * FROM withdrawals_sample
+        WHERE event_timestamp > TIMESTAMP '1970-01-01 00:00:00') w)
+SELECT CAST(event_timestamp AS DATE) AS transaction_date, transaction_type, network,
+       count(*) AS transactions,
+       count(*) FILTER (WHERE tx_status IN ('failed', 'cancelled')) AS failed,
+       CAST(count(*) FILTER (WHERE tx_status IN ('failed', 'cancelled')) AS DOUBLE) / count(*) AS failure_rate
+FROM tx GROUP BY 1, 2, 3
+"""
