@@ -66,12 +66,19 @@ def intervals(records: DataFrame) -> DataFrame:
                     (F.col("pos") == F.col("n")).alias("is_current")))
 
 
+def consecutive(records: DataFrame) -> DataFrame:
+    """Every record after a key's first, with the previous record's level
+    (``from_level``) and time (``from_timestamp``)."""
+    chrono = chronological(records).withColumn("_k", F.struct(*KEY))
+    prev = chrono.select("_k", (F.col("pos") + 1).alias("pos"), F.col("level").alias("from_level"),
+                         F.col("event_timestamp").alias("from_timestamp"))
+    return chrono.join(prev, ["_k", "pos"]).drop("_k")
+
+
 def transitions(records: DataFrame) -> DataFrame:
     """Level changes between consecutive records of a key, counted by
     (jurisdiction, from_level, to_level)."""
-    chrono = chronological(records).withColumn("_k", F.struct(*KEY))
-    prev = chrono.select("_k", (F.col("pos") + 1).alias("pos"), F.col("level").alias("from_level"))
-    return (chrono.join(prev, ["_k", "pos"])
+    return (consecutive(records)
             .groupBy("jurisdiction", "from_level", F.col("level").alias("to_level"))
             .agg(F.count(F.lit(1)).alias("transitions")))
 

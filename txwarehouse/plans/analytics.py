@@ -483,6 +483,19 @@ def network_failure_rates(spark: SparkSession, source) -> DataFrame:
             .withColumn("failure_rate", F.col("failed") / F.col("transactions")))
 
 
+def level_upgrade_latency(spark: SparkSession, source) -> DataFrame:
+    """How long users take to move up a level: for consecutive records of a
+    user and jurisdiction where the level rises, the hours between them,
+    summarised per (jurisdiction, from_level, to_level)."""
+    s = _src(spark, source)
+    ups = (history.consecutive(feeds.level_records(s.levels))
+           .where(F.col("level") > F.col("from_level"))
+           .withColumn("hours", F.expr("timestampdiff(MICROSECOND, from_timestamp, event_timestamp)") / 3.6e9))
+    return ups.groupBy("jurisdiction", "from_level", F.col("level").alias("to_level")).agg(
+        F.count(F.lit(1)).alias("upgrades"), F.avg("hours").alias("avg_hours"),
+        F.min("hours").alias("min_hours"), F.max("hours").alias("max_hours"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the five source tables, written the
 # direct way (whole-group windows, brute-force joins). The tests compare the
@@ -784,3 +797,17 @@ SELECT CAST(event_timestamp AS DATE) AS transaction_date, transaction_type, netw
        CAST(count(*) FILTER (WHERE tx_status IN ('failed', 'cancelled')) AS DOUBLE) / count(*) AS failure_rate
 FROM tx GROUP BY 1, 2, 3
 """
+
+LEVEL_UPGRADE_LATENCY_SQL = _FEEDS_SQL + """,
+     seq AS (SELECT jurisdiction, level,
+                    lag(level) OVER w AS from_level,
+                    lag(event_timestamp) OVER w AS from_ts, event_timestamp
+             FROM lv WINDOW w AS (PARTITION BY user_id, jurisdiction
+                                  ORDER BY event_timestamp, level NULLS FIRST))
+SELECT jurisdiction, from_level, level AS to_level, count(*) AS upgrades,
+       avg(epoch_us(event_timestamp) - epoch_us(from_ts)) / 3.6e9 AS avg_hours,
+       min(epoch_us(event_timestamp) - epoch_us(from_ts)) / 3.6e9 AS min_hours,
+       max(epoch_us(event_timestamp) - epoch_us(from_ts)) / 3.6e9 AS max_hours
+FROM seq WHERE level > from_level
+GROUP BY 1, 2, 3
+"""
