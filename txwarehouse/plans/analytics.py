@@ -496,6 +496,30 @@ def level_upgrade_latency(spark: SparkSession, source) -> DataFrame:
         F.min("hours").alias("min_hours"), F.max("hours").alias("max_hours"))
 
 
+def first_login_to_first_deposit(spark: SparkSession, source) -> DataFrame:
+    """Activation by month of first login: users who logged in for the first
+    time that month, how many deposited at or after that first login, the
+    share, and the mean days from first login to that first deposit.
+
+    Deposits are joined to one row per user (the first login), so a busy
+    account is only on the many side of a many-to-one join.
+    """
+    s = _src(spark, source)
+    first_login = (feeds.logins(s.events).where(F.col("user_id").isNotNull())
+                   .groupBy("user_id").agg(F.min("event_timestamp").alias("first_login_at")))
+    dep = s.deposits.where(usable_time() & F.col("user_id").isNotNull()).select("user_id", "event_timestamp")
+    first_dep = (dep.join(first_login, "user_id")
+                 .where(F.col("event_timestamp") >= F.col("first_login_at"))
+                 .groupBy("user_id").agg(F.min("event_timestamp").alias("first_deposit_at")))
+    users = first_login.join(first_dep, "user_id", "left").select(
+        F.trunc(F.to_date("first_login_at"), "month").alias("cohort_month"),
+        F.datediff(F.to_date("first_deposit_at"), F.to_date("first_login_at")).alias("days"))
+    return users.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("users"), F.count("days").alias("converted"),
+        (F.count("days") / F.count(F.lit(1))).alias("conversion_rate"),
+        F.avg("days").alias("avg_days_to_deposit"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the five source tables, written the
 # direct way (whole-group windows, brute-force joins). The tests compare the
@@ -811,3 +835,20 @@ SELECT jurisdiction, from_level, level AS to_level, count(*) AS upgrades,
 FROM seq WHERE level > from_level
 GROUP BY 1, 2, 3
 """
+
+FIRST_LOGIN_TO_FIRST_DEPOSIT_SQL = _FEEDS_SQL + """,
+     fl AS (SELECT user_id, min(event_timestamp) AS first_login_at FROM lg
+            WHERE user_id IS NOT NULL GROUP BY user_id),
+     fd AS (SELECT fl.user_id, min(d.event_timestamp) AS first_deposit_at
+            FROM fl JOIN deposit_sample_data d
+              ON d.user_id = fl.user_id AND d.event_timestamp >= fl.first_login_at
+            WHERE d.event_timestamp > TIMESTAMP '1970-01-01 00:00:00'
+            GROUP BY fl.user_id)
+SELECT CAST(date_trunc('month', fl.first_login_at) AS DATE) AS cohort_month,
+       count(*) AS users, count(fd.first_deposit_at) AS converted,
+       CAST(count(fd.first_deposit_at) AS DOUBLE) / count(*) AS conversion_rate,
+       avg(date_diff('day', CAST(fl.first_login_at AS DATE), CAST(fd.first_deposit_at AS DATE)))
+         AS avg_days_to_deposit
+FROM fl LEFT JOIN fd ON fl.user_id = fd.user_id
+GROUP BY 1
+"""
