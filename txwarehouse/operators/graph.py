@@ -1,16 +1,16 @@
-"""Connected components over a bipartite graph, as iterative DataFrame jobs.
-
-Nodes on the left (e.g. users) are linked through shared right-hand values
-(e.g. destination addresses). Each left node starts with its own id as its
-label; every round gives each right value the smallest label among its
-left nodes, then each left node the smallest label among its right values.
-Labels only decrease, and the loop stops when a round changes none, so
-every node ends with the smallest id of its component.
-
-Each round is two joins and two partial-then-final aggregates (a hot
-address with many users is reduced map-side), and its labels are
-checkpointed to the cluster's checkpoint folder so the plan never grows
-with the number of rounds and a lost executor only repeats one round.
+"""Connected components as iterative DataFrame jobs.
+
+Links are rewired towards the smallest reachable node until every node points
+straight at it. Each round has two steps. First every node hands its larger
+neighbours to the smallest node it knows; then it does the same with its
+smaller neighbours and itself. Distances halve, so even a long chain settles
+after a number of rounds that grows with the logarithm of its length. The loop
+ends only when a round changes nothing.
+
+Each step is one partial-then-final minimum and one join, so a node with very
+many links is reduced before the shuffle and never gathered in one task. Links
+are checkpointed to the cluster's checkpoint folder after every round: the plan
+doesn't grow, and a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -19,24 +19,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
-    """Component of every left node: ``left, component`` (the smallest
-    left id of the component).
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, component`` for every node of an undirected graph.
+
+    ``component`` is the smallest node that can be reached. ``links`` holds
+    pairs of nodes; pairs with a null are ignored, a node paired with itself
+    stands alone.
+    """
+    pairs = links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(F.col(a).alias("u"), F.col(b).alias("v"))
+    alone = pairs.where("u = v").select(F.col("u").alias("node"), F.col("u").alias("component"))
+    pairs = (pairs.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+             .distinct().checkpoint(eager=True))
+    seen = None
+    while (state := _fingerprint(pairs)) != seen:
+        seen = state
+        pairs = _to_smallest(_to_smallest(pairs, larger=True), larger=False).checkpoint(eager=True)
+    stars = pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return (stars.union(pairs.select(F.col("v").alias("node"), F.col("v").alias("component"))).union(alone)
+            .groupBy("node").agg(F.min("component").alias("component")))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Component of every left node: ``left, component`` (the smallest left node).
 
-    ``edges`` holds (left, right) pairs; nulls are ignored.
+    Left nodes (e.g. users) are linked through shared right values (e.g.
+    addresses). Nulls are ignored. Each right value links its left nodes to the
+    smallest of them, not to each other.
     """
     e = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(left, right).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select(left).distinct().select(left, F.col(left).alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        right_min = (e.join(labels, left).groupBy(right).agg(F.min("component").alias("component")))
-        left_min = (e.join(right_min, right).groupBy(left).agg(F.min("component").alias("cand")))
-        updated = (labels.join(left_min, left, "left")
-                   .select(left, F.least("component", F.coalesce("cand", "component")).alias("component"),
-                           (F.col("cand") < F.col("component")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    smallest = e.groupBy(right).agg(F.min(left).alias("_smallest"))
+    return connected_components(e.join(smallest, right), left, "_smallest").withColumnRenamed("node", left)
+
+
+def _to_smallest(pairs: DataFrame, larger: bool) -> DataFrame:
+    """Link each node's larger (or smaller) neighbours to the smallest node it knows.
+
+    ``pairs`` and the result hold each link once, as (larger, smaller).
+    """
+    if larger:
+        near = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    else:
+        near = pairs
+    least = near.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    moved = near.join(least, "u")
+    if larger:
+        moved = moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        moved = moved.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").union(least.select("u", F.col("m").alias("v")))
+    return moved.distinct()
+
+
+def _fingerprint(pairs: DataFrame) -> tuple:
+    """Differs, but for a hash collision, whenever two sets of links differ."""
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
