@@ -15,8 +15,8 @@
    are split into blocks), where exact inner products in double precision rank
    the candidates.
 
-The sample has at most ``SAMPLE`` vectors, so trees stop growing at some size of
-the table and leaves grow instead; every row is indexed at any size.
+The trees are fitted on a sample of at most ``SAMPLE`` vectors; every row is
+indexed at any size of the table.
 
 Defined results: vectors that are null, all zeros, not of the most common
 length, or that hold a null or non-finite component take no part, neither as
@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 from txwarehouse.llm.tables import add_columns, read_table
 
 TREES = 8
-LEAF = 1024
+LEAF = 256  # trees stop at leaves of this size...
+MAX_DEPTH = 5  # ...or at this depth: a query visits a share of all leaves, and each sends it a list
 SAMPLE = 65_536
 VISITED = 0.16
 BLOCK = 20_000
@@ -131,7 +132,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, visited
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     distinct = distinct.where(F.col("length") == size["length"])
     sample = _matrix(distinct.orderBy("hash").limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks())
-    depth = int(max(0, min(np.log2(size["n"] / LEAF), np.log2(max(1, len(sample)) / 16))))
+    depth = int(max(0, min(MAX_DEPTH, np.log2(size["n"] / LEAF))))
     forest = spark.sparkContext.broadcast(grow_forest(sample, depth, float(np.sqrt(size["s"]))))
     leaves = max(1, int(np.ceil(visited * TREES * 2**depth)))
     blocks = int(np.ceil(size["n"] / 2**depth / BLOCK))
