@@ -91,3 +91,8 @@ def test_exact_median_narrows_over_distinct_values(spark):
     got = {r.k: r.median for r in exact_median(df, "k", "v", buckets=4, final_rows=10).collect()}
     for key in ("a", "b"):
         assert got[key] == statistics.median([v for k, v in data if k == key])
+
+
+def test_a_long_chain_is_one_cluster(spark):
+    df = spark.createDataFrame([(f"u{i:03}", f"a{i + k}") for i in range(300) for k in (0, 1)], "user_id string, address string")
+    assert {r["component"] for r in bipartite_components(df, "user_id", "address").collect()} == {"u000"}

@@ -52,24 +52,27 @@ def test_schema_validation_flags_missing_and_lossy_columns(spark):
     assert sum(1 for _, ok in rows.values() if not ok) == 2
 
 
-def test_late_rows_match_running_max_in_storage_order(spark, sf_mid):
-    got = {(r.table_name, r.id, r.event_timestamp)
-           for r in quality.late_rows_skipped(spark, Sources(spark, sf_mid)).collect()
-           if r.table_name != "user_level_sample"}
-    want = set()
-    epoch = dt.datetime(1970, 1, 1)
-    for table, id_col in (("deposit_sample_data", "deposit_id"), ("withdrawals_sample", "withdrawal_id"),
-                          ("event_sample", "event_id")):
-        t = pq.read_table(source_path(sf_mid, table), columns=[id_col, "event_timestamp"]).to_pylist()
-        newest = None
-        for row in t:
-            ts = row["event_timestamp"]
-            if ts is not None and ts > epoch:
-                if newest is not None and ts <= newest:
-                    want.add((table, row[id_col], ts))
-                if newest is None or ts > newest:
-                    newest = ts
-    assert got == want
+def test_late_rows_match_replayed_nightly_loads(spark, sf_mid):
+    """Each midnight in turn loads what has arrived and is newer than the mark."""
+    got = sorted((r.table_name, r.id, r.event_timestamp) for r in quality.late_rows_skipped(spark, Sources(spark, sf_mid)).collect()
+                 if r.table_name != "user_level_sample")
+    want, epoch = [], dt.datetime(1970, 1, 1)
+    for tables in ((("deposit_sample_data", "deposit_id", "deposit_arrivals"), ("withdrawals_sample", "withdrawal_id", "withdrawal_arrivals")),
+                   (("event_sample", "event_id", "event_arrivals"),)):
+        nights = {}
+        for table, id_col, arrivals in tables:
+            keys = [id_col] if table == "event_sample" else [id_col, "tx_status"]
+            when = {tuple(r[k] for k in keys): r["arrived_at"] for r in pq.read_table(source_path(sf_mid, arrivals)).to_pylist()}
+            for row in pq.read_table(source_path(sf_mid, table), columns=[*keys, "event_timestamp"]).to_pylist():
+                arrived = when.get(tuple(row[k] for k in keys))
+                if arrived and row["event_timestamp"] and row["event_timestamp"] > epoch:
+                    nights.setdefault(arrived.date(), []).append((table, row[id_col], row["event_timestamp"]))
+        mark = None
+        for night in sorted(nights):
+            skipped = [r for r in nights[night] if mark and r[2] <= mark]
+            want += skipped
+            mark = max([r[2] for r in nights[night]] + ([mark] if mark else []))
+    assert want and got == sorted(want)
 
 
 def test_primary_key_check_finds_nulls_and_repeats(spark):

@@ -59,9 +59,9 @@ def test_second_run_resumes_from_marks(spark, tmp_path):
     users = {r[0]: r[1] for r in wh.table("dim_user").collect()}
     assert users["u6"] == dt.date(2024, 1, 9) and users["u1"] == dt.date(2024, 1, 6)
     assert res["dim_userlevel"].rows_added == 0 and res["dim_userlevel"].mark == dt.datetime(2024, 1, 5)
-    # No new country: its batch is empty, writes nothing and keeps the first run's mark.
-    assert res["dim_jurisdiction"].rows_added == 0 and res["dim_jurisdiction"].mark == RUN1
-    assert wh.mark("Dim_Jurisdiction") == RUN1 and wh.mark("Dim_User") == RUN2
+    # No new country: nothing is added, but the dimension is stamped with the run's time.
+    assert res["dim_jurisdiction"].rows_added == 0 and res["dim_jurisdiction"].mark == RUN2
+    assert wh.mark("Dim_Jurisdiction") == RUN2 and wh.mark("Dim_User") == RUN2
     assert counts["dim_date"] == 5122
     ids = sorted(r[0] for r in wh.table("fact_transactions").select("transaction_id").collect())
     assert ids == list(range(1, 16))

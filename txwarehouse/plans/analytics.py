@@ -56,24 +56,16 @@ def daily_active_users(spark: SparkSession, source) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("active_users")))
 
 
-def approx_daily_active_users(spark: SparkSession, source, rsd: float = 0.01,
-                              exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct active users per day from a HyperLogLog++ sketch.
+def approx_daily_active_users(spark: SparkSession, source, log_size: int = 14) -> DataFrame:
+    """Estimated distinct active users per day, from one sketch per day.
 
-    Days whose estimate is small are recounted exactly; they are small by
-    definition, so the exact pass stays cheap while large days only ever
-    hold a fixed-size sketch.
+    A day takes at most ``2 ** log_size`` small registers. Sketches start out as
+    lists of hashes, so days with few users are counted exactly.
     """
     s = _src(spark, source)
-    keys = _tx_keys(s, "user_id").select("transaction_date", "user_id")
-    est = keys.groupBy("transaction_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("transaction_date")
-    exact = (keys.join(small, "transaction_date", "left_semi")
-             .groupBy("transaction_date").agg(F.count_distinct("user_id").alias("_exact")))
-    return (est.join(exact, "transaction_date", "left")
-            .select("transaction_date",
-                    F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_active_users")))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size))
+    return (_tx_keys(s, "user_id").groupBy("transaction_date")
+            .agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("approx_active_users")))
 
 
 def daily_unique_currencies(spark: SparkSession, source) -> DataFrame:

@@ -177,56 +177,52 @@ def check_string_lengths(spark: SparkSession, source) -> DataFrame:
 # Late rows
 # --------------------------------------------------------------------------
 
-def _arrival_running_max(df: DataFrame) -> DataFrame:
-    """For each row, the newest timestamp among rows stored before it.
-
-    Rows are stored in arrival order, so a load that ran after every arrival
-    would have its mark there. Computed per partition of the scan with a
-    carry-in from earlier partitions (one value per partition reaches the
-    driver), so the order never funnels through one task.
-    """
-    spark = df.sparkSession
-    pos = df.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    per_part = sorted((r["_pid"], r["m"]) for r in
-                      pos.groupBy("_pid").agg(F.max(F.when(usable_time(), F.col("event_timestamp"))).alias("m"))
-                      .collect())
-    carry, running = [], None
-    for pid, m in per_part:
-        carry.append((pid, running))
-        if m is not None and (running is None or m > running):
-            running = m
-    carry_df = spark.createDataFrame(carry or [(0, None)], "_pid int, _carry timestamp_ntz")
-    before = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    return (pos.withColumn("_prev", F.max(F.when(usable_time(), F.col("event_timestamp"))).over(before))
-            .join(F.broadcast(carry_df), "_pid")
-            .withColumn("passed_by", F.greatest("_prev", "_carry"))
-            .drop("_prev", "_carry"))
+# Tables that one load reads together, and so share a mark.
+SHARED_MARKS = ((LEVELS,), (DEPOSITS, WITHDRAWALS), (EVENTS,))
+# Where each source row's arrival is found, and the columns that name the row there.
+ARRIVALS = {
+    LEVELS: ("level_arrivals", ["user_id", "jurisdiction", "level", "event_timestamp"]),
+    DEPOSITS: ("deposit_arrivals", ["deposit_id", "tx_status"]),
+    WITHDRAWALS: ("withdrawal_arrivals", ["withdrawal_id", "tx_status"]),
+    EVENTS: ("event_arrivals", ["event_id"]),
+}
 
 
 def late_rows_skipped(spark: SparkSession, source) -> DataFrame:
-    """Source rows whose time was already at or behind the newest time seen
-    before them in arrival order: a load resuming from its mark skips them.
-
-    ``passed_by`` is that mark and ``hours_behind`` how far behind it the
-    row was. Each source table is judged against its own arrivals.
+    """Source rows that nightly loads never took, because they came too late.
+
+    A load runs every midnight and takes the rows that have arrived by then and
+    are newer than its table's mark; the mark is the newest time among all rows
+    that earlier loads could see. ``loaded_at`` is the first midnight after the
+    row's arrival, ``passed_by`` the mark that load started from, ``hours_behind``
+    how far behind it the row was. Copies share their row's arrival; rows without
+    a usable time or an arrival are not judged.
     """
     s = _src(spark, source)
     parts = []
-    for table in (LEVELS, DEPOSITS, WITHDRAWALS, EVENTS):
-        df = s.table(table)
-        id_col = ID_COLUMNS.get(table)
-        marked = _arrival_running_max(df)
-        late = marked.where(usable_time() & F.col("passed_by").isNotNull()
-                            & (F.col("event_timestamp") <= F.col("passed_by")))
-        parts.append(late.select(
-            F.lit(table).alias("table_name"),
-            (F.col(id_col) if id_col else F.lit(None)).cast("bigint").alias("id"),
-            "user_id", "event_timestamp", "passed_by",
+    for tables in SHARED_MARKS:
+        arrived = []
+        for table in tables:
+            name, keys = ARRIVALS[table]
+            arrivals = s.table(name).groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"))
+            rows, seen = s.table(table).where(usable_time()).alias("r"), arrivals.alias("a")
+            same = [F.col(f"r.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys]
+            id_col = ID_COLUMNS.get(table)
+            arrived.append(rows.join(seen, same).select(
+                F.lit(table).alias("table_name"), (F.col(f"r.{id_col}") if id_col else F.lit(None)).cast("bigint").alias("id"),
+                "r.user_id", "r.event_timestamp", "arrived_at",
+                (F.date_trunc("day", "arrived_at") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz").alias("loaded_at")))
+        both = _union(arrived)
+        # One row per night: the window over them is small at any size of the tables.
+        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        marks = (both.groupBy("loaded_at").agg(F.max("event_timestamp").alias("newest"))
+                 .select("loaded_at", F.max("newest").over(earlier).alias("passed_by")))
+        parts.append(both.join(marks, "loaded_at").where("event_timestamp <= passed_by").select(
+            "table_name", "id", "user_id", "event_timestamp", "arrived_at", "loaded_at", "passed_by",
             (F.expr("timestampdiff(MICROSECOND, event_timestamp, passed_by)") / 3.6e9).alias("hours_behind")))
     return _union(parts)
 
 
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the five source tables; the tests
 # compare the jobs above with these statements.

@@ -101,7 +101,9 @@ class Warehouse:
         try:
             self.spark.read.schema(schema).parquet(self.path(table))
             return True
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def create(self, skip: tuple[str, ...] = ()) -> None:
@@ -127,20 +129,25 @@ class Warehouse:
         """A stored table, or an empty frame while it is not created yet."""
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def load_log(self) -> DataFrame:
         return self._read(S.ETL_METADATA, S.LOAD_LOG_SCHEMA)
 
     def _records(self) -> dict:
-        """Latest state per table and per mark name, read once from the log.
+        """Latest state per table and per mark name.
 
-        Only aggregates reach the driver: one row per table and per name.
+        Only aggregates reach the driver: one row per table and per name. They
+        are kept until the log has other files than it had then, so loads by
+        another ``Warehouse`` object are seen at once.
         """
         with self._lock:
-            if self._state is None:
-                log = self.load_log()
+            log = self.load_log()
+            files = set(log.inputFiles())
+            if self._state is None or self._state["files"] != files:
                 tables = (log.groupBy("table")
                           .agg(F.max_by(F.struct("load_id", "max_id"), "version").alias("s"),
                                F.sum("rows").alias("total_rows"))
@@ -153,6 +160,7 @@ class Warehouse:
                                             "total_rows": r["total_rows"] or 0} for r in tables},
                     "marks": {r["table_name"]: r["m"] for r in names},
                     "version": top,
+                    "files": files,
                 }
             return self._state
 
@@ -179,6 +187,7 @@ class Warehouse:
         (self.spark.createDataFrame([rec], S.LOAD_LOG_SCHEMA).coalesce(1).write.mode("append")
          .parquet(self.path(S.ETL_METADATA)))
         with self._lock:
+            state["files"] = set(self.load_log().inputFiles())
             state["version"] = version
             prev = state["tables"].get(table, {"total_rows": 0})
             state["tables"][table] = {"load_id": load_id, "max_id": max_id or 0,
@@ -218,9 +227,10 @@ class Warehouse:
         write all read the same copy. ``checks(staged)`` returns violations
         as ``rule, value, row_count`` rows; any row raises
         :class:`~txwarehouse.operators.integrity.ConstraintViolation`. The
-        mark of a non-empty batch is ``fixed_mark`` when given (the load time
-        of a dimension), else its newest ``mark_col`` value. An empty batch
-        has no mark: it writes nothing, and the stored mark stays.
+        mark is ``fixed_mark`` when given (the load time of a dimension, stamped
+        even if there is nothing new), else the newest ``mark_col`` value of the
+        batch or the stored mark, whichever is newer: late rows never move a
+        mark back. Without either, an empty batch leaves the stored mark as it is.
         """
         if spec.generated_key:
             staged = stage_in_order(batch, [F.col(c).asc_nulls_first() for c in order], self.stage_partitions)
@@ -231,11 +241,10 @@ class Warehouse:
         violations = checks(staged)
         if violations is not None:
             integrity.raise_if_any(violations, spec.name, "integrity")
-        new_mark = None
-        if rows:
-            new_mark = fixed_mark
-            if new_mark is None and mark_col is not None:
-                new_mark = max(m for _, n, m in per_part if m is not None)
+        new_mark = fixed_mark
+        if rows and new_mark is None and mark_col is not None:
+            stored = self.mark(spec.mark_name or spec.name)
+            new_mark = max(m for m in (stored, *(m for _, _, m in per_part)) if m is not None)
         return PreparedBatch(spec, staged, per_part, rows, new_mark)
 
     def write_prepared(self, p: "PreparedBatch") -> "WrittenBatch":
@@ -252,15 +261,15 @@ class Warehouse:
         if spec.generated_key:
             staged = assign_keys(staged, spec.key, state["max_id"], p.per_part)
             max_id = state["max_id"] + p.rows
-        out = staged.select(*spec.columns, F.lit(load_id).cast("bigint").alias(S.LOAD_ID))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*spec.partition_columns).parquet(self.path(spec.name)))
+        # The load's own folder is replaced as a whole, with all that an interrupted attempt left there.
+        (staged.select(*spec.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*spec.partition_columns[1:]).parquet(f"{self.path(spec.name)}/{S.LOAD_ID}={load_id}"))
         return WrittenBatch(p, load_id, max_id)
 
     def log_written(self, w: "WrittenBatch", source_batch: str | None = None) -> LoadResult:
         """One log record makes a written batch and its mark visible."""
         p = w.prepared
-        if p.rows or source_batch is not None:
+        if p.rows or p.mark is not None or source_batch is not None:
             self._log(p.spec.name, p.spec.mark_name, p.mark, w.load_id, w.max_id, p.rows, source_batch)
         return LoadResult(p.spec.name, p.rows, p.mark)
 
@@ -434,8 +443,8 @@ def fact_checks(wh: Warehouse, spec: S.TableSpec):
 
 
 def _keep_old_mark(res: LoadResult, old) -> LoadResult:
-    """An empty batch leaves the stored mark as it was."""
-    return LoadResult(res.table_name, res.rows_added, res.mark if res.rows_added else old)
+    """An empty batch without a mark of its own reports the stored one."""
+    return res if res.mark is not None else LoadResult(res.table_name, res.rows_added, old)
 
 
 LEVEL_ORDER = ("effective_timestamp", "user_id", "jurisdiction_id", "level")

@@ -105,7 +105,9 @@ def _prepare_dims(wh: Warehouse, folder: str, now) -> None:
 
 def _fact_sink(wh: Warehouse, spec: S.TableSpec, order, mark_col: str, name: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{name}:{batch_id}"
+        # The stream's id lives in its checkpoint: batch numbers of another stream are not taken for replays.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        tag = f"{name}:{stream}:{batch_id}"
         if wh.has_source_batch(tag):
             # Already committed before a restart: consume the replay, write nothing.
             batch.write.format("noop").mode("overwrite").save()
@@ -190,10 +192,9 @@ def stream_daily_active_users(spark: SparkSession, folder: str, root: str | None
     """
     root = root or new_work_folder(spark, "stream-dau")
     pairs = (_tx_stream(spark, folder, files_per_trigger)
-             .where(F.col("user_id").isNotNull())
              .select(F.to_date("event_timestamp").alias("transaction_date"), "user_id")
              .dropDuplicates(["transaction_date", "user_id"]))
-    counts = pairs.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("active_users"))
+    counts = pairs.groupBy("transaction_date").agg(F.count("user_id").alias("active_users"))
     out = f"{root}/daily_active_users"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
