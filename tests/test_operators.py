@@ -30,7 +30,7 @@ def _rows(seed=7, n=600):
 def test_bucketed_row_number_matches_window(spark):
     df = spark.createDataFrame(_rows(), "id long, user_id string, ts timestamp_ntz, v int")
     order = [F.col("ts").desc(), F.col("id").desc()]
-    got = ordered.row_number(df, ["user_id"], order, ordered.hour_bucket("ts"), descending=True, name="rn")
+    got = ordered.row_number(df, ["user_id"], order, name="rn")
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
     assert sorted(map(tuple, got.select("id", "rn").collect())) == sorted(map(tuple, want.select("id", "rn").collect()))
 
@@ -47,11 +47,9 @@ def test_exact_median_matches_statistics(spark):
     rnd = random.Random(3)
     data = [("a" if rnd.random() < 0.7 else "b", float(rnd.randint(0, 50))) for _ in range(501)]
     df = spark.createDataFrame(data, "k string, v double")
-    for final_rows in (1_000_000, 10):
-        # final_rows=10 forces several narrowing rounds on these few hundred rows.
-        got = {r.k: r.median for r in exact_median(df, "k", "v", buckets=8, final_rows=final_rows).collect()}
-        for key in ("a", "b"):
-            assert got[key] == statistics.median([v for k, v in data if k == key])
+    got = {r.k: r.median for r in exact_median(df, "k", "v").collect()}
+    for key in ("a", "b"):
+        assert got[key] == statistics.median([v for k, v in data if k == key])
 
 
 def test_sessions_match_brute_force(spark):
@@ -84,11 +82,11 @@ def test_components_match_union_find(spark):
     assert got == {"u1": "u1", "u2": "u1", "u3": "u1", "u4": "u4", "u5": "u4", "u6": "u6"}
 
 
-def test_exact_median_narrows_over_distinct_values(spark):
+def test_exact_median_of_distinct_values(spark):
     rnd = random.Random(5)
     data = [("a" if rnd.random() < 0.8 else "b", rnd.random() * 1000) for _ in range(400)]
     df = spark.createDataFrame(data, "k string, v double")
-    got = {r.k: r.median for r in exact_median(df, "k", "v", buckets=4, final_rows=10).collect()}
+    got = {r.k: r.median for r in exact_median(df, "k", "v").collect()}
     for key in ("a", "b"):
         assert got[key] == statistics.median([v for k, v in data if k == key])
 
@@ -96,3 +94,24 @@ def test_exact_median_narrows_over_distinct_values(spark):
 def test_a_long_chain_is_one_cluster(spark):
     df = spark.createDataFrame([(f"u{i:03}", f"a{i + k}") for i in range(300) for k in (0, 1)], "user_id string, address string")
     assert {r["component"] for r in bipartite_components(df, "user_id", "address").collect()} == {"u000"}
+
+
+def test_neighbours_match_window(spark):
+    df = spark.createDataFrame(_rows(), "id long, user_id string, ts timestamp_ntz, v int")
+    got = ordered.neighbours(df, ["user_id"], ["ts", "id"], "b", "a").select("id", "b.id", "a.id")
+    w = Window.partitionBy("user_id").orderBy("ts", "id")
+    want = df.select("id", F.lag("id").over(w), F.lead("id").over(w))
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, want.collect())))
+
+
+def test_a_hot_key_is_spread_over_partitions(spark):
+    # Made-up rows: one account holds half of them, all within one minute.
+    rows = [("hot" if i % 2 else f"u{i}", dt.datetime(2024, 1, 1) + dt.timedelta(milliseconds=i)) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "user_id string, ts timestamp_ntz")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in ordered.in_buckets(df, ["user_id"], ["ts"]).where("user_id = 'hot'")
+                 .groupBy(ordered.BUCKET).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) >= 4 and max(sizes) <= 5_000

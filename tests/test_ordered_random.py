@@ -34,7 +34,7 @@ def _df(spark, data):
 @given(rows)
 def test_running_sum_matches_range_window(spark, data):
     df = _df(spark, data)
-    got = ordered.running_sum(df, ["user_id", "currency"], "ts", F.col("v"), ordered.hour_bucket("ts"), "s")
+    got = ordered.running_sum(df, ["user_id", "currency"], "ts", F.col("v"), "s")
     w = (Window.partitionBy("user_id", "currency").orderBy("ts")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     want = df.withColumn("s", F.sum("v").over(w))

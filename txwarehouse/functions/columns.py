@@ -30,12 +30,6 @@ def ts_literal(value: dt.datetime | str) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def date_literal(value: dt.date | str) -> Column:
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value)
-
-
 def newer_than(ts_col: str, mark: dt.datetime | str | None) -> Column:
     """Rows strictly newer than a load mark; a null timestamp never passes.
 
@@ -49,10 +43,6 @@ def usable_time(ts_col: str = "event_timestamp") -> Column:
     return newer_than(ts_col, EPOCH)
 
 
-def at_or_before(ts_col: str, mark: dt.datetime | str) -> Column:
-    return F.col(ts_col) <= ts_literal(mark)
-
-
 def to_datetime(value: dt.datetime | dt.date | str) -> dt.datetime:
     if isinstance(value, dt.datetime):
         return value
@@ -74,22 +64,7 @@ def trimmed_length(col: str) -> Column:
 
     A VARCHAR(n) column accepts longer values whose excess is only spaces.
     """
-    return F.char_length(F.regexp_replace(F.col(col), " +$", ""))
-
-
-def month_start(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trunc(c, "month")
-
-
-def time_bucket(ts_col: str, unit: str = "hour") -> Column:
-    """Coarse, order-preserving bucket of a timestamp.
-
-    Ordered per-key scans split each key into these buckets so that a hot key
-    never lands whole in one task; each bucket then only needs the carry-over
-    from its earlier buckets, which is a small aggregate.
-    """
-    return F.date_trunc(unit, F.col(ts_col)).cast("timestamp_ntz")
+    return F.length(F.rtrim(F.col(col)))
 
 
 def on_day(ts_col: str, day: dt.date | str) -> Column:

@@ -5,18 +5,17 @@ derives state from them without collecting any group:
 
 * "latest per key" is a ``max`` over a struct led by the timestamp, which is
   a partial-then-final aggregate (balanced however hot a key is);
-* orderings within a key use :func:`txwarehouse.operators.ordered.row_number`,
-  and neighbours in that order are found by an equi-join on the position.
+* orderings within a key, and neighbours in them, come from
+  :mod:`txwarehouse.operators.ordered`, which cuts a hot key into buckets.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import ts_literal
 from . import ordered
 
 KEY = ["user_id", "jurisdiction"]
@@ -40,39 +39,27 @@ def rank_levels(records: DataFrame) -> DataFrame:
     exact copies take consecutive positions.
     """
     order = [F.col("event_timestamp").desc(), F.col("level").desc_nulls_last()]
-    return ordered.row_number(records, KEY, order, ordered.month_bucket("event_timestamp"),
-                              descending=True, name="rnum")
+    return ordered.row_number(records, KEY, order)
 
 
-def chronological(records: DataFrame) -> DataFrame:
-    """Records numbered oldest first (``pos``), ties by level with null first,
-    plus the record count of their key (``n``)."""
-    records = records.checkpoint(eager=True)
-    order = [F.col("event_timestamp").asc(), F.col("level").asc_nulls_first()]
-    numbered = ordered.row_number(records, KEY, order, ordered.month_bucket("event_timestamp"),
-                                  name="pos")
-    counts = records.groupBy(F.struct(*KEY).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
-    return (numbered.withColumn("_k", F.struct(*KEY)).join(counts, "_k").drop("_k"))
+def _chronological(records: DataFrame) -> DataFrame:
+    """Records with their neighbours in time (``before``, ``after``), ties by level with null first."""
+    return ordered.neighbours(records, KEY, ["event_timestamp", "level"], "before", "after")
 
 
 def intervals(records: DataFrame) -> DataFrame:
     """Validity intervals: each record is valid until the next one starts."""
-    chrono = chronological(records).withColumn("_k", F.struct(*KEY))
-    nxt = chrono.select("_k", (F.col("pos") - 1).alias("pos"),
-                        F.col("event_timestamp").alias("valid_to"))
-    return (chrono.join(nxt, ["_k", "pos"], "left")
-            .select("user_id", "jurisdiction", "level",
-                    F.col("event_timestamp").alias("valid_from"), "valid_to",
-                    (F.col("pos") == F.col("n")).alias("is_current")))
+    return _chronological(records).select(
+        *KEY, "level", F.col("event_timestamp").alias("valid_from"),
+        F.col("after.event_timestamp").alias("valid_to"), F.col("after").isNull().alias("is_current"))
 
 
 def consecutive(records: DataFrame) -> DataFrame:
     """Every record after a key's first, with the previous record's level
     (``from_level``) and time (``from_timestamp``)."""
-    chrono = chronological(records).withColumn("_k", F.struct(*KEY))
-    prev = chrono.select("_k", (F.col("pos") + 1).alias("pos"), F.col("level").alias("from_level"),
-                         F.col("event_timestamp").alias("from_timestamp"))
-    return chrono.join(prev, ["_k", "pos"]).drop("_k")
+    return _chronological(records).where(F.col("before").isNotNull()).select(
+        *KEY, "level", "event_timestamp", F.col("before.level").alias("from_level"),
+        F.col("before.event_timestamp").alias("from_timestamp"))
 
 
 def transitions(records: DataFrame) -> DataFrame:
@@ -83,38 +70,21 @@ def transitions(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
-def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
-    months = []
-    y, m = first.year, first.month
-    while (y, m) <= (last.year, last.month):
-        months.append(dt.date(y, m, 1))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return months
-
-
 def snapshot_month_end(records: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Level in effect at the end of every month from ``first`` to ``last``.
 
     Each key's records are first reduced to the last one per calendar month
-    (an aggregate). A month's state is then the latest of those reductions at
-    or before it: the reductions meet the small month list in a range join
-    against a broadcast of at most a few hundred months, and one more
-    aggregate keeps the latest.
+    (an aggregate). Each of these holds until the month before the next one,
+    so a key costs one row per month, however many records it has.
     """
-    spark = records.sparkSession
-    months = month_starts(first, last)
-    if not months:
-        return spark.createDataFrame([], "month date, user_id string, jurisdiction string, level int")
-    end = months[-1]
-    end_next = dt.date(end.year + (end.month == 12), end.month % 12 + 1, 1)
-    per_month = (records.where(F.col("event_timestamp") < ts_literal(dt.datetime(
-        end_next.year, end_next.month, 1)))
-        .groupBy(*KEY, F.trunc(F.to_date("event_timestamp"), "month").alias("rec_month"))
-        .agg(F.max(F.struct("event_timestamp", "level")).alias("_w")))
-    month_df = spark.createDataFrame([(m,) for m in months], "month date")
-    joined = per_month.join(F.broadcast(month_df), F.col("rec_month") <= F.col("month"))
-    return (joined.groupBy("month", *KEY).agg(F.max("_w").alias("_w"))
-            .select("month", "user_id", "jurisdiction", F.col("_w.level").alias("level")))
+    first, last = (F.lit(d.replace(day=1)) for d in (first, last))
+    per_month = (records.groupBy(*KEY, F.trunc(F.to_date("event_timestamp"), "month").alias("since"))
+                 .agg(F.max(F.struct("event_timestamp", "level")).alias("_w")).where(F.col("since") <= last))
+    following = F.lead("since").over(Window.partitionBy(*KEY).orderBy("since"))
+    until = F.least(last, F.add_months(following, -1))
+    spans = per_month.withColumns({"start": F.greatest(first, "since"), "until": until}).where(F.col("start") <= F.col("until"))
+    return spans.select(F.explode(F.sequence("start", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                        *KEY, F.col("_w.level").alias("level"))
 
 
 def level_at_time(deposits: DataFrame, records: DataFrame) -> DataFrame:

@@ -34,14 +34,6 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
             .where(F.col(key).isNull() | (F.col("row_count") > 1)))
 
 
-def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per column, how many rows miss a required value (only columns with any)."""
-    counts = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols])
-    stacked = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows")) for c in cols])).alias("s"))
-    return stacked.select("s.*").where(F.col("null_rows") > 0)
-
-
 def check_lengths(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Values longer than their column's limit once trailing spaces are cut:
     ``column_name, value, row_count``."""
@@ -68,13 +60,6 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_c
     return values.join(keys, "value", "left_anti")
 
 
-def check_date_range(child: DataFrame, column: str, first, last) -> DataFrame:
-    """Dates outside [first, last] (the calendar): ``value, row_count``."""
-    values = (child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
-              .agg(F.count(F.lit(1)).alias("row_count")))
-    return values.where((F.col("value") < F.lit(first)) | (F.col("value") > F.lit(last)))
-
-
 def raise_if_any(violations: DataFrame, table: str, rule: str, sample: int = 5) -> None:
     rows = violations.limit(sample).collect()
     if rows:

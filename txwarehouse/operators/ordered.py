@@ -2,21 +2,24 @@
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` sends every row of a key to
 one task; one automated account can hold a large share of all rows. These
-helpers split each key into time buckets instead:
+helpers cut each key into buckets instead:
 
-1. a small aggregate per (key, bucket) gives what earlier buckets contribute
+1. rows are range-partitioned on key and order, and the partition a row falls
+   in is its bucket, so buckets hold about equally many rows however a key's
+   rows are spread over time, and more partitions make smaller buckets;
+2. a small aggregate per (key, bucket) gives what earlier buckets contribute
    (row counts, sums, maxima); a window over that aggregate, with one row per
    bucket, turns it into a carry-in per bucket;
-2. the rows are joined to their carry-in on (key, bucket) and finished with a
+3. the rows are joined to their carry-in on (key, bucket) and finished with a
    window partitioned by (key, bucket), which reuses the join's partitioning.
 
-A task therefore never holds more than one bucket of one key. Keys are
-packed into one non-null struct column, so null key values form their own
-group and the join and the window share the same partitioning.
+Rows equal in key and order share a bucket. Keys are packed into one non-null
+struct column, so null key values form their own group and the join and the
+window share the same partitioning.
 
-The input is read twice (once for the carry-ins, once for the rows), so it
-is checkpointed first: whatever produced it (scans, copy removal) runs once,
-and a lost executor recomputes from the checkpoint, not from the sources.
+The partitioned rows are read twice (once for the carry-ins, once for the
+result), so they are checkpointed first: buckets stay as they are, and a lost
+executor recomputes from the checkpoint, not from the sources.
 """
 
 from __future__ import annotations
@@ -31,67 +34,42 @@ GROUP = "_grp"
 BUCKET = "_bkt"
 
 
-def hour_bucket(ts_col: str) -> Column:
-    """Hours since 1970-01-01, computed from the zone-less wall time."""
-    return (F.datediff(F.to_date(ts_col), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
-            + F.hour(ts_col))
+def in_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``df`` with its key struct and bucket; buckets ascend along ``order``."""
+    return (df.withColumn(GROUP, F.struct(*[F.col(k) for k in keys])).repartitionByRange(GROUP, *order)
+            .withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True))
 
 
-def day_bucket(ts_col: str) -> Column:
-    return F.datediff(F.to_date(ts_col), F.lit("1970-01-01").cast("date")).cast("bigint")
+def _earlier() -> Window:
+    return Window.partitionBy(GROUP).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def month_bucket(ts_col: str) -> Column:
-    return (F.year(ts_col) * 12 + F.month(ts_col) - 1).cast("bigint")
-
-
-BUCKETS = {"hour": hour_bucket, "day": day_bucket, "month": month_bucket}
-
-
-def _grouped(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    """Key struct and bucket added, materialised once for both passes.
-
-    The two passes prune different columns, so Spark cannot share one
-    exchange between them; without this the input (scans, copy removal)
-    would be computed and shuffled twice.
-    """
-    return (df.withColumn(GROUP, F.struct(*[F.col(k) for k in keys])).withColumn(BUCKET, bucket)
-            .checkpoint(eager=True))
-
-
-def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
-               descending: bool = False, name: str = "rnum") -> DataFrame:
-    """``row_number()`` per key in ``order``, computed bucket by bucket.
-
-    ``bucket`` must never decrease along ``order`` (or never increase when
-    ``descending``), e.g. a time bucket of the leading timestamp.
-    """
-    g = _grouped(df, keys, bucket)
+def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rnum") -> DataFrame:
+    """``row_number()`` per key in ``order``."""
+    g = in_buckets(df, keys, order)
     counts = g.groupBy(GROUP, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    border = F.col(BUCKET).desc() if descending else F.col(BUCKET).asc()
-    before = Window.partitionBy(GROUP).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(GROUP, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = counts.select(GROUP, BUCKET, F.coalesce(F.sum("_n").over(_earlier()), F.lit(0)).alias("_off"))
     inner = Window.partitionBy(GROUP, BUCKET).orderBy(*order)
     return (g.join(offsets, [GROUP, BUCKET])
             .withColumn(name, (F.row_number().over(inner) + F.col("_off")).cast("int"))
             .drop(GROUP, BUCKET, "_off"))
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], ts_col: str, value: Column, bucket: Column,
-                name: str) -> DataFrame:
+def running_sum(df: DataFrame, keys: Sequence[str], by: str, value: Column, name: str) -> DataFrame:
     """Sum of ``value`` over rows of the same key at or before each row's
-    timestamp, rows tied on the timestamp included (a RANGE frame)."""
-    g = _grouped(df, keys, bucket).withColumn("_val", value)
+    ``by`` (a timestamp, say), rows tied on it included (a RANGE frame)."""
+    g = in_buckets(df, keys, [by]).withColumn("_val", value)
     sums = g.groupBy(GROUP, BUCKET).agg(F.sum("_val").alias("_s"))
-    before = Window.partitionBy(GROUP).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(GROUP, BUCKET, F.sum("_s").over(before).alias("_off"))
-    inner = (Window.partitionBy(GROUP, BUCKET).orderBy(ts_col)
+    offsets = sums.select(GROUP, BUCKET, F.sum("_s").over(_earlier()).alias("_off"))
+    inner = (Window.partitionBy(GROUP, BUCKET).orderBy(by)
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     vtype = df.select(value.alias("v")).schema["v"].dataType
     # Adding two decimal(38, s) values would widen past 38 digits and drop a
     # digit of scale; one digit less of headroom keeps the sum exact.
     if isinstance(vtype, DecimalType) and vtype.precision >= 38:
         vtype = DecimalType(37, vtype.scale)
+    elif not isinstance(vtype, DecimalType):
+        vtype = sums.schema["_s"].dataType
     zero = F.lit(0).cast(vtype)
     return (g.join(offsets, [GROUP, BUCKET])
             .withColumn(name, F.coalesce(F.sum("_val").over(inner).cast(vtype), zero)
@@ -99,8 +77,26 @@ def running_sum(df: DataFrame, keys: Sequence[str], ts_col: str, value: Column,
             .drop(GROUP, BUCKET, "_off", "_val"))
 
 
+def neighbours(df: DataFrame, keys: Sequence[str], by: Sequence[str], before: str, after: str) -> DataFrame:
+    """Adds the ``by`` columns of the rows just before and after, as structs.
+
+    Rows of a key are taken in ascending order of ``by``, nulls first. A key's
+    first row has a null ``before``, its last row a null ``after``.
+    """
+    g = in_buckets(df, keys, by)
+    here, along = F.struct(*by), Window.partitionBy(GROUP).orderBy(BUCKET)
+    ends = g.groupBy(GROUP, BUCKET).agg(F.min(here).alias("_first"), F.max(here).alias("_last"))
+    ends = ends.select(GROUP, BUCKET, F.lag("_last").over(along).alias("_left"),
+                       F.lead("_first").over(along).alias("_right"))
+    inner = Window.partitionBy(GROUP, BUCKET).orderBy(*by)
+    return (g.join(ends, [GROUP, BUCKET])
+            .withColumns({before: F.coalesce(F.lag(here).over(inner), "_left"),
+                          after: F.coalesce(F.lead(here).over(inner), "_right")})
+            .drop(GROUP, BUCKET, "_left", "_right"))
+
+
 def asof_max(left: DataFrame, right: DataFrame, keys: Sequence[str], ts_col: str,
-             value: str, name: str, unit: str = "day") -> DataFrame:
+             value: str, name: str) -> DataFrame:
     """For each ``left`` row, the greatest ``right.value`` among ``right`` rows
     of the same key timed at or before it (an as-of join with a max).
 
@@ -109,14 +105,12 @@ def asof_max(left: DataFrame, right: DataFrame, keys: Sequence[str], ts_col: str
     together, right rows first on equal timestamps, and a running max is
     carried across buckets; no pair of rows is ever formed.
     """
-    bucket = BUCKETS[unit](ts_col)
     vtype = right.schema[value].dataType
     lft = left.withColumn("_side", F.lit(1)).withColumn("_v", F.lit(None).cast(vtype))
     rgt = right.select(*keys, ts_col, F.col(value).alias("_v"), F.lit(0).alias("_side"))
-    u = _grouped(lft.unionByName(rgt, allowMissingColumns=True), keys, bucket)
+    u = in_buckets(lft.unionByName(rgt, allowMissingColumns=True), keys, [ts_col, "_side"])
     per_bucket = u.groupBy(GROUP, BUCKET).agg(F.max("_v").alias("_bv"))
-    before = Window.partitionBy(GROUP).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(GROUP, BUCKET, F.max("_bv").over(before).alias("_carry"))
+    carry = per_bucket.select(GROUP, BUCKET, F.max("_bv").over(_earlier()).alias("_carry"))
     inner = (Window.partitionBy(GROUP, BUCKET).orderBy(ts_col, "_side")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (u.join(carry, [GROUP, BUCKET])

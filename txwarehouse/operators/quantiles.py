@@ -2,93 +2,39 @@
 
 ``percentile``/``median`` aggregates buffer every value of a group, so a hot
 group (one currency can carry a large share of all deposits) would sit whole
-in one task's memory. Instead the k-th smallest value is found by narrowing:
-
-1. within the current value range of each (group, wanted rank), a mergeable
-   quantile sketch proposes ``buckets - 1`` split points (bounded memory,
-   partial aggregation);
-2. rows are counted per value bucket, and cumulative counts (``buckets``
-   rows per group) locate the bucket holding the rank and the rank inside
-   it; that bucket becomes the new range;
-3. rounds repeat until every target range holds at most ``final_rows``
-   rows, which are then compressed to (value, multiplicity) and scanned in
-   order for the exact value.
-
-Each round is aggregates plus windows over at most ``buckets`` rows per
-group, so no task holds more than ``final_rows`` rows of one group.
+in one task's memory. Instead equal values are counted, the counts are added
+up in order of value by :func:`txwarehouse.operators.ordered.running_sum`,
+which spreads a group over range partitions, and the k-th smallest value is
+the first whose running total reaches k.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _in_range(value: str) -> Column:
-    lo_ok = F.col("_lo").isNull() | (F.col(value) > F.col("_lo"))
-    hi_ok = F.col("_hi").isNull() | (F.col(value) <= F.col("_hi"))
-    return lo_ok & hi_ok
+from . import ordered
 
 
-def kth_smallest(df: DataFrame, key: str, value: str, ranks: Mapping[str, Column],
-                 buckets: int = 64, final_rows: int = 1_000_000, max_rounds: int = 8) -> DataFrame:
+def kth_smallest(df: DataFrame, key: str, value: str, ranks: Mapping[str, Column]) -> DataFrame:
     """Per ``key``, the values at 1-based ascending positions ``ranks``.
 
-    Each rank is an expression over the per-group count ``n`` (for example
-    ``floor((n + 1) / 2)``). Returns ``key, n`` and one column per rank name.
+    Each rank is an expression over the group's number of values ``n`` (for
+    example ``floor((n + 1) / 2)``). Returns ``key, n`` and one column per rank
+    name. Null values don't count, and rows without a key are left out.
     """
-    # Read once per round below, so computed once.
-    vals = df.select(key, value).where(F.col(value).isNotNull()).checkpoint(eager=True)
-    vtype = vals.schema[value].dataType
-    counts = vals.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    # One row per (group, wanted rank): the rank inside the current range (lo, hi].
-    state = counts.select(key, "n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_which"), expr.cast("bigint").alias("_k"))
-        for name, expr in ranks.items()])).alias("_w")).select(
-        key, "n", "_w._which", "_w._k",
-        F.lit(None).cast(vtype).alias("_lo"), F.lit(None).cast(vtype).alias("_hi"))
-    state = state.where((F.col("_k") >= 1) & (F.col("_k") <= F.col("n"))).checkpoint(eager=True)
-    fractions = [i / buckets for i in range(1, buckets)]
-    for _ in range(max_rounds):
-        rows = vals.join(state.select(key, "_which", "_lo", "_hi"), key).where(_in_range(value))
-        biggest = (rows.groupBy(key, "_which").agg(F.count(F.lit(1)).alias("_c"))
-                   .agg(F.max("_c")).collect()[0][0])
-        if biggest is None or biggest <= final_rows:
-            break
-        splits = rows.groupBy(key, "_which").agg(
-            F.percentile_approx(value, fractions, 10000).alias("_splits"))
-        located = (rows.join(splits, [key, "_which"])
-                   .withColumn("_b", F.size(F.filter("_splits", lambda s: s < F.col(value)))))
-        per_bucket = located.groupBy(key, "_which", "_b").agg(
-            F.count(F.lit(1)).alias("_c"), F.first("_splits").alias("_splits"))
-        before = Window.partitionBy(key, "_which").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        cum = per_bucket.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-        narrowed = (cum.join(state.select(key, "n", "_which", "_k", "_lo", "_hi"), [key, "_which"])
-                    .where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_c")))
-                    .select(key, "n", "_which", (F.col("_k") - F.col("_before")).alias("_k"),
-                            F.when(F.col("_b") == 0, F.col("_lo"))
-                            .otherwise(F.element_at("_splits", F.col("_b"))).cast(vtype).alias("_lo"),
-                            F.when(F.col("_b") == len(fractions), F.col("_hi"))
-                            .otherwise(F.element_at("_splits", F.col("_b") + 1)).cast(vtype).alias("_hi")))
-        state = narrowed.checkpoint(eager=True)
-    rows = vals.join(state.select(key, "_which", "_lo", "_hi"), key).where(_in_range(value))
-    mult = rows.groupBy(key, "_which", value).agg(F.count(F.lit(1)).alias("_m"))
-    upto = Window.partitionBy(key, "_which").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    picked = (mult.withColumn("_cum", F.sum("_m").over(upto))
-              .join(state.select(key, "n", "_which", "_k"), [key, "_which"])
-              .where((F.col("_cum") - F.col("_m") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))))
-    return picked.groupBy(key, "n").pivot("_which", list(ranks)).agg(F.first(value))
+    counts = (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+              .groupBy(key, value).agg(F.count(F.lit(1)).alias("_m")))
+    totals = ordered.running_sum(counts, [key], value, F.col("_m"), "_upto").checkpoint(eager=True)
+    sizes = totals.groupBy(key).agg(F.max("_upto").alias("n"))
+    return totals.join(sizes, key).groupBy(key, "n").agg(*[
+        F.min(F.when(F.col("_upto") >= rank, F.col(value))).alias(name) for name, rank in ranks.items()])
 
 
-def exact_median(df: DataFrame, key: str, value: str, buckets: int = 64,
-                 final_rows: int = 1_000_000) -> DataFrame:
+def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
     """Exact median per ``key``: the middle value, or the mean of the two
     middle values when the count is even. Returns ``key, n, median``."""
-    picked = kth_smallest(df, key, value, {
-        "lo": F.floor((F.col("n") + 1) / 2),
-        "hi": F.floor(F.col("n") / 2) + 1,
-    }, buckets, final_rows)
-    return picked.select(key, "n", ((F.col("lo").cast("double") + F.col("hi").cast("double")) / 2)
-                         .alias("median"))
+    picked = kth_smallest(df, key, value, {"lo": F.floor((F.col("n") + 1) / 2), "hi": F.floor(F.col("n") / 2) + 1})
+    return picked.select(key, "n", ((F.col("lo").cast("double") + F.col("hi").cast("double")) / 2).alias("median"))

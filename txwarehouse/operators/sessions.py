@@ -5,11 +5,11 @@ single task:
 
 1. events collapse to distinct (user, time) points with their distinct
    event ids counted (an aggregate);
-2. each point finds the user's previous point with an as-of max over time
-   buckets (:func:`txwarehouse.operators.ordered.asof_max`); a point starts a
+2. each point finds the user's previous point across buckets
+   (:func:`txwarehouse.operators.ordered.neighbours`); a point starts a
    session when there is none or it lies more than ``gap`` before;
-3. a running count of starts (bucketed) numbers the sessions, and one more
-   aggregate gives each session's start, end and event count.
+3. a running count of starts numbers the sessions, and one more aggregate
+   gives each session's start, end and event count.
 """
 
 from __future__ import annotations
@@ -23,20 +23,14 @@ from . import ordered
 
 
 def sessionize(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30),
-               user: str = "user_id", ts: str = "event_timestamp", event_id: str = "event_id",
-               bucket: str = "hour") -> DataFrame:
+               user: str = "user_id", ts: str = "event_timestamp", event_id: str = "event_id") -> DataFrame:
     """Sessions of ``events``: ``user_id, session_start, session_end, events``."""
     gap_us = int(gap.total_seconds() * 1_000_000)
-    points = (events.groupBy(user, ts).agg(F.count_distinct(event_id).alias("_n"))
-              .checkpoint(eager=True))
-    probe = points.withColumn("_probe", F.col(ts) - F.expr("INTERVAL 1 MICROSECOND"))
-    right = points.select(user, F.col(ts).alias("_probe"), F.col(ts).alias("_prev_v"))
-    with_prev = ordered.asof_max(probe, right, [user], "_probe", "_prev_v", "_prev", unit=bucket)
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull()
-                         | (F.expr(f"timestampdiff(MICROSECOND, _prev, {ts})") > gap_us), 1).otherwise(0))
-    numbered = ordered.running_sum(starts, [user], ts, F.col("_start"),
-                                   ordered.BUCKETS[bucket](ts), "_session")
+    points = events.groupBy(user, ts).agg(F.count_distinct(event_id).alias("_n"))
+    points = ordered.neighbours(points, [user], [ts], "_before", "_after")
+    apart = F.expr(f"timestampdiff(MICROSECOND, _before.`{ts}`, `{ts}`)") > gap_us
+    starts = points.withColumn("_start", F.when(F.col("_before").isNull() | apart, 1).otherwise(0))
+    numbered = ordered.running_sum(starts.drop("_before", "_after"), [user], ts, F.col("_start"), "_session")
     return (numbered.groupBy(user, "_session")
             .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
                  F.sum("_n").cast("bigint").alias("events"))

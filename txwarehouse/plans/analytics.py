@@ -2,7 +2,8 @@
 
 Every job takes a Spark session and a source (a folder of Parquet tables, a
 :class:`~txwarehouse.sources.files.Sources`, or a name-to-DataFrame mapping)
-and returns a lazy DataFrame.
+and returns a DataFrame; jobs that read an intermediate result twice write a
+checkpoint when called.
 
 Scale rules followed throughout:
 
@@ -236,7 +237,7 @@ def withdrawals_exceeding_deposits(spark: SparkSession, source) -> DataFrame:
     return agg.where(F.col("withdrawn") > F.col("deposited"))
 
 
-def running_balance(spark: SparkSession, source, bucket: str = "hour") -> DataFrame:
+def running_balance(spark: SparkSession, source) -> DataFrame:
     """Balance per user and currency after each completed transaction.
 
     Deposits add and withdrawals subtract; transactions tied on a timestamp
@@ -250,8 +251,7 @@ def running_balance(spark: SparkSession, source, bucket: str = "hour") -> DataFr
         "transaction_type", F.col("withdrawal_id").alias("id"), "event_timestamp", "user_id",
         "currency", "amount")
     tx = dep.unionByName(wd).where(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
-    out = ordered.running_sum(tx, ["user_id", "currency"], "event_timestamp", _signed(),
-                              ordered.BUCKETS[bucket]("event_timestamp"), "balance")
+    out = ordered.running_sum(tx, ["user_id", "currency"], "event_timestamp", _signed(), "balance")
     return out.select("transaction_type", "id", "event_timestamp", "user_id", "currency", "amount",
                       F.col("balance").cast("decimal(38,18)").alias("balance"))
 
@@ -493,16 +493,21 @@ def first_login_to_first_deposit(spark: SparkSession, source) -> DataFrame:
     time that month, how many deposited at or after that first login, the
     share, and the mean days from first login to that first deposit.
 
-    Deposits are joined to one row per user (the first login), so a busy
-    account is only on the many side of a many-to-one join.
+    Deposits after the day of the first login count by their day's first one, so
+    a busy account brings one row per day; only those of that day itself are
+    compared one by one, and they are spread by user and day.
     """
     s = _src(spark, source)
     first_login = (feeds.logins(s.events).where(F.col("user_id").isNotNull())
                    .groupBy("user_id").agg(F.min("event_timestamp").alias("first_login_at")))
-    dep = s.deposits.where(usable_time() & F.col("user_id").isNotNull()).select("user_id", "event_timestamp")
-    first_dep = (dep.join(first_login, "user_id")
-                 .where(F.col("event_timestamp") >= F.col("first_login_at"))
-                 .groupBy("user_id").agg(F.min("event_timestamp").alias("first_deposit_at")))
+    dep = s.deposits.where(usable_time() & F.col("user_id").isNotNull()).select(
+        "user_id", "event_timestamp", F.to_date("event_timestamp").alias("day"))
+    same_day = (dep.join(first_login.withColumn("day", F.to_date("first_login_at")), ["user_id", "day"])
+                .where(F.col("event_timestamp") >= F.col("first_login_at")).select("user_id", "event_timestamp"))
+    later = (dep.groupBy("user_id", "day").agg(F.min("event_timestamp").alias("event_timestamp"))
+             .join(first_login, "user_id").where(F.col("day") > F.to_date("first_login_at"))
+             .select("user_id", "event_timestamp"))
+    first_dep = same_day.union(later).groupBy("user_id").agg(F.min("event_timestamp").alias("first_deposit_at"))
     users = first_login.join(first_dep, "user_id", "left").select(
         F.trunc(F.to_date("first_login_at"), "month").alias("cohort_month"),
         F.datediff(F.to_date("first_deposit_at"), F.to_date("first_login_at")).alias("days"))

@@ -88,12 +88,6 @@ class Sources:
             self._frames[name] = self.spark.read.parquet(source_path(self.folder, name))
         return self._frames[name]
 
-    def with_frames(self, **frames: DataFrame) -> "Sources":
-        """A copy where some tables are replaced, e.g. by a filtered view."""
-        merged = {n: self.table(n) for n in SOURCE_TABLES if n in self._frames or self.folder}
-        merged.update(frames)
-        return Sources(self.spark, frames=merged)
-
     def map(self, fn) -> "Sources":
         """Apply ``fn(name, df)`` to every table."""
         return Sources(self.spark, frames={n: fn(n, self.table(n)) for n in SOURCE_TABLES})
