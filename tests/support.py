@@ -8,12 +8,13 @@ import math
 
 import duckdb
 
+from txwarehouse.plans.quality import ARRIVALS
 from txwarehouse.sources.files import SOURCE_TABLES, source_path
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in (*SOURCE_TABLES, *(name for name, _ in ARRIVALS.values())):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_path(folder, t)}')")
     return con
 

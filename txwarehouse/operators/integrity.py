@@ -12,7 +12,7 @@ only those are compared with the parent table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,17 +36,11 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
 
 def check_lengths(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Values longer than their column's limit once trailing spaces are cut:
-    ``column_name, value, row_count``."""
-    parts = [
-        df.where(trimmed_length(c) > n).groupBy(F.col(c).alias("value"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(c).alias("column_name"), "value", "row_count")
-        for c, n in limits.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ``column_name, value, row_count``. All columns are checked in one pass."""
+    texts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), (trimmed_length(c) > n).alias("long"))
+                      for c, n in limits.items()])
+    return (df.select(F.explode(F.filter(texts, lambda t: t["long"])).alias("t"))
+            .groupBy("t.column_name", "t.value").agg(F.count(F.lit(1)).alias("row_count")))
 
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

@@ -87,7 +87,7 @@ def _pair_weighted(levels_per_user: DataFrame, deposits: DataFrame, keys: list[s
               .agg(F.sum("amount").alias("s"), F.count("amount").alias("n"), F.count(F.lit(1)).alias("deposits")))
     m, units = F.col("m").cast("decimal(18,0)"), F.col("units")
     weighted = (levels_per_user.join(totals, "user_id")
-                .withColumn("units", F.col("s").cast("bigint").cast("decimal(19,0)"))
+                .withColumn("units", F.floor("s").cast("decimal(20,0)"))
                 .withColumn("rest", (F.col("s") - units).cast("decimal(19,18)")))
     out = weighted.groupBy(*keys).agg(
         F.sum(F.col("deposits") * F.col("m")).alias("pairs"), F.sum(F.col("n") * F.col("m")).alias("n"),

@@ -188,38 +188,47 @@ ARRIVALS = {
 }
 
 
-def late_rows_skipped(spark: SparkSession, source) -> DataFrame:
-    """Source rows that nightly loads never took, because they came too late.
+def nightly_marks(s: Sources, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Source rows of ``tables``, which share a mark, as nightly loads met them.
 
     A load runs every midnight and takes the rows that have arrived by then and
     are newer than its table's mark; the mark is the newest time among all rows
-    that earlier loads could see. ``loaded_at`` is the first midnight after the
-    row's arrival, ``passed_by`` the mark that load started from, ``hours_behind``
-    how far behind it the row was. Copies share their row's arrival; rows without
-    a usable time or an arrival are not judged.
+    that earlier loads could see. Adds ``arrived_at``, ``loaded_at`` (the first
+    midnight after the arrival) and ``passed_by`` (the mark that load started
+    from, null for the first one). Copies share their row's arrival; rows
+    without a usable time or an arrival are left out.
+    """
+    arrived = {}
+    for table in tables:
+        name, keys = ARRIVALS[table]
+        arrivals = s.table(name).groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"))
+        rows, seen = s.table(table).where(usable_time()).alias("r"), arrivals.alias("a")
+        same = [F.col(f"r.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys]
+        arrived[table] = rows.join(seen, same).select("r.*", "arrived_at").withColumn(
+            "loaded_at", (F.date_trunc("day", "arrived_at") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz"))
+    newest = _union([df.select("loaded_at", "event_timestamp") for df in arrived.values()])
+    # One row per night: the window over them is small at any size of the tables.
+    earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (newest.groupBy("loaded_at").agg(F.max("event_timestamp").alias("newest"))
+             .select("loaded_at", F.max("newest").over(earlier).alias("passed_by")))
+    return {table: df.join(marks, "loaded_at") for table, df in arrived.items()}
+
+
+def late_rows_skipped(spark: SparkSession, source) -> DataFrame:
+    """Source rows that nightly loads never took, because they came too late.
+
+    See :func:`nightly_marks`; ``hours_behind`` says how far behind the mark a
+    row was.
     """
     s = _src(spark, source)
     parts = []
     for tables in SHARED_MARKS:
-        arrived = []
-        for table in tables:
-            name, keys = ARRIVALS[table]
-            arrivals = s.table(name).groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"))
-            rows, seen = s.table(table).where(usable_time()).alias("r"), arrivals.alias("a")
-            same = [F.col(f"r.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys]
-            id_col = ID_COLUMNS.get(table)
-            arrived.append(rows.join(seen, same).select(
-                F.lit(table).alias("table_name"), (F.col(f"r.{id_col}") if id_col else F.lit(None)).cast("bigint").alias("id"),
-                "r.user_id", "r.event_timestamp", "arrived_at",
-                (F.date_trunc("day", "arrived_at") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz").alias("loaded_at")))
-        both = _union(arrived)
-        # One row per night: the window over them is small at any size of the tables.
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        marks = (both.groupBy("loaded_at").agg(F.max("event_timestamp").alias("newest"))
-                 .select("loaded_at", F.max("newest").over(earlier).alias("passed_by")))
-        parts.append(both.join(marks, "loaded_at").where("event_timestamp <= passed_by").select(
-            "table_name", "id", "user_id", "event_timestamp", "arrived_at", "loaded_at", "passed_by",
-            (F.expr("timestampdiff(MICROSECOND, event_timestamp, passed_by)") / 3.6e9).alias("hours_behind")))
+        for table, rows in nightly_marks(s, tables).items():
+            parts.append(rows.where("event_timestamp <= passed_by").select(
+                F.lit(table).alias("table_name"),
+                F.col(ID_COLUMNS[table]).cast("bigint").alias("id") if table in ID_COLUMNS else F.lit(None).cast("bigint").alias("id"),
+                "user_id", "event_timestamp", "arrived_at", "loaded_at", "passed_by",
+                (F.expr("timestampdiff(MICROSECOND, event_timestamp, passed_by)") / 3.6e9).alias("hours_behind")))
     return _union(parts)
 
 

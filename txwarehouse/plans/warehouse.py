@@ -219,9 +219,12 @@ class Warehouse:
     # ----------------------------------------------------------------- write
     def prepare_batch(self, spec: S.TableSpec, batch: DataFrame, order: tuple[str, ...],
                       checks: Callable[[DataFrame], DataFrame | None], mark_col: str | None,
-                      fixed_mark=None) -> "PreparedBatch":
+                      fixed_mark=None, has_ids: bool = False) -> "PreparedBatch":
         """Materialise and check one batch of ``spec``; nothing is written.
 
+        Columns are cast to the table's types. With ``has_ids`` the rows bring
+        their generated ids along and keep them.
+
         The batch is materialised once (range-partitioned and sorted when the
         table has a generated key), so the checks, the id assignment and the
         write all read the same copy. ``checks(staged)`` returns violations
@@ -232,7 +235,8 @@ class Warehouse:
         batch or the stored mark, whichever is newer: late rows never move a
         mark back. Without either, an empty batch leaves the stored mark as it is.
         """
-        if spec.generated_key:
+        batch = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        if spec.generated_key and not has_ids:
             staged = stage_in_order(batch, [F.col(c).asc_nulls_first() for c in order], self.stage_partitions)
         else:
             staged = batch.checkpoint(eager=True)
@@ -245,7 +249,7 @@ class Warehouse:
         if rows and new_mark is None and mark_col is not None:
             stored = self.mark(spec.mark_name or spec.name)
             new_mark = max(m for m in (stored, *(m for _, _, m in per_part)) if m is not None)
-        return PreparedBatch(spec, staged, per_part, rows, new_mark)
+        return PreparedBatch(spec, staged, per_part, rows, new_mark, has_ids)
 
     def write_prepared(self, p: "PreparedBatch") -> "WrittenBatch":
         """Number and write a prepared batch under the table's next load id.
@@ -258,7 +262,9 @@ class Warehouse:
         load_id = state["load_id"] + 1
         max_id = state["max_id"]
         staged = p.staged
-        if spec.generated_key:
+        if spec.generated_key and p.has_ids:
+            max_id = max(max_id, staged.agg(F.max(spec.key)).first()[0])
+        elif spec.generated_key:
             staged = assign_keys(staged, spec.key, state["max_id"], p.per_part)
             max_id = state["max_id"] + p.rows
         # The load's own folder is replaced as a whole, with all that an interrupted attempt left there.
@@ -297,6 +303,7 @@ class PreparedBatch:
     per_part: list
     rows: int
     mark: object
+    has_ids: bool = False
 
 
 @dataclass
@@ -348,6 +355,11 @@ def _null_violations(staged: DataFrame, col: str) -> DataFrame:
                     "row_count"))
 
 
+def _key_violations(staged: DataFrame, key: str) -> DataFrame:
+    return integrity.check_primary_key(staged, key).select(
+        F.lit(f"{key} is unique and required").alias("rule"), F.col(key).cast("string").alias("value"), "row_count")
+
+
 def prepare_calendar(wh: Warehouse, now=DEFAULT_NOW) -> PreparedBatch:
     """Every missing day from 2010-01-01 to the day of ``now``.
 
@@ -362,7 +374,7 @@ def prepare_calendar(wh: Warehouse, now=DEFAULT_NOW) -> PreparedBatch:
     new = span.join(wh.table("dim_date").select("date"), "date", "left_anti").select(
         "date", F.year("date").alias("year"), F.month("date").alias("month"),
         F.quarter("date").alias("quarter"))
-    return wh.prepare_batch(S.DIM_DATE, new, (), lambda staged: None, None)
+    return wh.prepare_batch(S.DIM_DATE, new, (), lambda staged: _key_violations(staged, "date"), None)
 
 
 def load_calendar(wh: Warehouse, now=DEFAULT_NOW, **kw) -> LoadResult:
@@ -377,7 +389,7 @@ def prepare_jurisdictions(wh: Warehouse, sources: Sources, now=DEFAULT_NOW) -> P
     """
     spec = S.DIM_JURISDICTION
     now = to_datetime(now)
-    countries = sources.levels.select(F.col("jurisdiction").alias("country")).distinct()
+    countries = sources.countries.select(F.col("jurisdiction").alias("country")).distinct()
     new = countries.join(wh.table(spec.name).select("country"), "country", "left_anti").select(
         F.lit(None).cast("bigint").alias("jurisdiction_id"), "country",
         F.lit(now.date()).alias("creation_date"))
@@ -405,7 +417,7 @@ def prepare_users(wh: Warehouse, sources: Sources, now=DEFAULT_NOW) -> PreparedB
         "user_id", F.lit(now.date()).alias("creation_date"))
 
     def checks(staged: DataFrame) -> DataFrame | None:
-        return _violations([_null_violations(staged, "user_id"), _length_violations(spec, staged)])
+        return _violations([_key_violations(staged, "user_id"), _length_violations(spec, staged)])
 
     return wh.prepare_batch(spec, new, (), checks, None, fixed_mark=now)
 

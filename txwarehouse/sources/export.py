@@ -10,7 +10,7 @@ quotes escaped by doubling, and no spaces trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
@@ -36,13 +36,18 @@ def _plain_decimals(df: DataFrame) -> DataFrame:
         for f in df.schema.fields])
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder at ``path``, replacing earlier output."""
-    _plain_decimals(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str) -> int:
+    """Write ``df`` as a CSV folder at ``path``, replacing earlier output.
+
+    Returns the number of rows, counted while they are written.
+    """
+    written = Observation()
+    _plain_decimals(df).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return written.get["rows"]
 
 
 def read_csv(spark, path: str, schema: StructType) -> DataFrame:
     """Read an exported folder back with the types it was written with."""
-    opts = dict(CSV_OPTIONS)
-    opts["multiLine"] = "true"
+    # An unquoted empty field is a null, a quoted one an empty text; no text is a lone NUL.
+    opts = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\0", "emptyValue": ""}
     return spark.read.options(**opts).schema(schema).csv(path)

@@ -20,6 +20,7 @@ LEVELS = "user_level_sample"
 DEPOSITS = "deposit_sample_data"
 WITHDRAWALS = "withdrawals_sample"
 EVENTS = "event_sample"
+COUNTRIES = "countries"
 
 SOURCE_TABLES = (USERS, LEVELS, DEPOSITS, WITHDRAWALS, EVENTS)
 
@@ -90,7 +91,8 @@ class Sources:
 
     def map(self, fn) -> "Sources":
         """Apply ``fn(name, df)`` to every table."""
-        return Sources(self.spark, frames={n: fn(n, self.table(n)) for n in SOURCE_TABLES})
+        mapped = {n: fn(n, self.table(n)) for n in SOURCE_TABLES}
+        return Sources(self.spark, self.folder, {**self._frames, **mapped})
 
     @property
     def users(self) -> DataFrame:
@@ -100,6 +102,12 @@ class Sources:
     def levels(self) -> DataFrame:
         return self.table(LEVELS)
 
+    @property
+    def countries(self) -> DataFrame:
+        """``jurisdiction`` of every level record: a table of its own if one is
+        given, as extracted level records may be only the new ones."""
+        return self._frames.get(COUNTRIES, self.levels).select("jurisdiction")
+
     @property
     def deposits(self) -> DataFrame:
         return self.table(DEPOSITS)

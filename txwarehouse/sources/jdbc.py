@@ -11,12 +11,12 @@ mark and the last one is open-ended, so every newer row is read once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import EPOCH
-from .files import DEPOSITS, EVENTS, LEVELS, USERS, WITHDRAWALS, Sources
+from .files import COUNTRIES, DEPOSITS, EVENTS, LEVELS, USERS, WITHDRAWALS, Sources
 
 TIMED_TABLES = (LEVELS, DEPOSITS, WITHDRAWALS, EVENTS)
 
@@ -45,6 +45,15 @@ def time_slices(column: str, mark: dt.datetime | None, until: dt.datetime, slice
     return preds
 
 
+def text_slices(column: str, bounds: Sequence[str]) -> list[str]:
+    """Predicates that cut a text column at ascending ``bounds``, nulls included."""
+    cuts = ["'" + b.replace("'", "''") + "'" for b in bounds]
+    if not cuts:
+        return ["1 = 1"]
+    return [f"{column} IS NULL OR {column} < {cuts[0]}",
+            *(f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(cuts, cuts[1:])), f"{column} >= {cuts[-1]}"]
+
+
 def scan_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
               column: str | None = None, mark: dt.datetime | None = None,
               until: dt.datetime | None = None, slices: int = 16) -> DataFrame:
@@ -58,12 +67,18 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str
 
 def extract_sources(spark: SparkSession, url: str, properties: Mapping[str, str],
                     marks: Mapping[str, dt.datetime | None], until: dt.datetime | None = None,
-                    slices: int = 16, schema: str | None = None) -> Sources:
-    """The five sources as DataFrames read from the database: the user list
-    whole, the other four newer than their marks, in time slices."""
+                    slices: int = 16, schema: str | None = None, user_bounds: Sequence[str] = "123456789abcdef") -> Sources:
+    """The five sources as DataFrames read from the database.
+
+    The user list is read whole, in slices of ids cut at ``user_bounds``; the
+    other four newer than their marks, in time slices. The database sends each
+    country of the level records once, old and untimed records included.
+    """
     def name(t: str) -> str:
         return f"{schema}.{t}" if schema else t
-    frames = {USERS: scan_jdbc(spark, url, name(USERS), properties)}
+    props = {"preferTimestampNTZ": "true", **properties}
+    frames = {USERS: spark.read.jdbc(url, name(USERS), predicates=text_slices("user_id", user_bounds), properties=props),
+              COUNTRIES: scan_jdbc(spark, url, f"(SELECT DISTINCT jurisdiction FROM {name(LEVELS)}) c", properties)}
     for t in TIMED_TABLES:
         frames[t] = scan_jdbc(spark, url, name(t), properties, "event_timestamp", marks.get(t), until, slices)
     return Sources(spark, frames=frames)
