@@ -10,7 +10,9 @@ from txwarehouse.plans import warehouse as W
 from txwarehouse.sources.files import Sources, source_path
 from txwarehouse.streaming import jobs as J
 
-from support import assert_same_rows
+from txwarehouse.plans.answers import LATEST_USER_LEVEL_SQL
+
+from support import assert_same_rows, compare
 
 NOW = dt.datetime(2024, 7, 1)
 
@@ -28,13 +30,32 @@ def _rows(df, cols):
     return [tuple(r) for r in df.select(*cols).collect()]
 
 
+def test_other_live_aggregates_resume_and_compact(spark, sf_small, tmp_path):
+    src = str(tmp_path / "src")
+    for table, key in (("event_sample", "event_id"), ("deposit_sample_data", "deposit_id"), ("user_level_sample", "level")):
+        later = _split_copy(spark, sf_small, src, table, key)
+        later = later if key != "level" else spark.read.parquet(source_path(sf_small, table)).where("level is null or level % 2 = 1")
+        later.write.parquet(str(tmp_path / "later" / table))
+    jobs = {"event_sample": (J.stream_hourly_logins, J.STREAM_HOURLY_LOGINS_SQL),
+            "deposit_sample_data": (J.stream_deposit_volume_sliding, J.STREAM_DEPOSIT_VOLUME_SLIDING_SQL),
+            "user_level_sample": (J.stream_latest_level_upsert, LATEST_USER_LEVEL_SQL)}
+    for table, (job, sql) in jobs.items():
+        job(spark, src, root=str(tmp_path / table))
+        spark.read.parquet(str(tmp_path / "later" / table)).write.mode("append").parquet(source_path(src, table))
+        compare(job(spark, src, root=str(tmp_path / table)), sql, sf_small, table)
+    levels = ("user_id string, jurisdiction string, level int", ["user_id", "jurisdiction"])
+    totals, small = str(tmp_path / "user_level_sample" / "totals"), str(tmp_path / "small")
+    J.compact(spark, totals, small, *levels)
+    assert_same_rows(map(tuple, J.newest(spark, small, *levels).collect()), map(tuple, J.newest(spark, totals, *levels).collect()))
+
+
 def test_events_stream_resumes_exactly_once(spark, sf_small, tmp_path):
     src = str(tmp_path / "src")
     spark.read.parquet(source_path(sf_small, "user_id_sample")).write.parquet(source_path(src, "user_id_sample"))
     later = _split_copy(spark, sf_small, src, "event_sample", "event_id")
     root = str(tmp_path / "wh")
     wh = W.Warehouse(spark, root)
-    J._prepare_dims(wh, src, NOW)
+    wh.create()
     ckpt = f"{root}/_checkpoints/events"
     J.run_until_caught_up(J.stream_events(spark, src, wh, ckpt))
     later.write.mode("append").parquet(source_path(src, "event_sample"))
@@ -61,7 +82,7 @@ def test_transactions_stream_drops_copies_across_batches(spark, sf_small, tmp_pa
         source_path(src, "withdrawals_sample"))
     root = str(tmp_path / "wh")
     wh = W.Warehouse(spark, root)
-    J._prepare_dims(wh, src, NOW)
+    wh.create()
     ckpt = f"{root}/_checkpoints/tx"
     J.run_until_caught_up(J.stream_transactions(spark, src, wh, ckpt, files_per_trigger=1))
     dep.write.mode("append").parquet(source_path(src, "deposit_sample_data"))

@@ -15,6 +15,7 @@ single task:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +23,21 @@ from pyspark.sql import functions as F
 from . import ordered
 
 
-def sessionize(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30),
-               user: str = "user_id", ts: str = "event_timestamp", event_id: str = "event_id") -> DataFrame:
-    """Sessions of ``events``: ``user_id, session_start, session_end, events``."""
-    gap_us = int(gap.total_seconds() * 1_000_000)
-    points = events.groupBy(user, ts).agg(F.count_distinct(event_id).alias("_n"))
-    points = ordered.neighbours(points, [user], [ts], "_before", "_after")
-    apart = F.expr(f"timestampdiff(MICROSECOND, _before.`{ts}`, `{ts}`)") > gap_us
-    starts = points.withColumn("_start", F.when(F.col("_before").isNull() | apart, 1).otherwise(0))
-    numbered = ordered.running_sum(starts.drop("_before", "_after"), [user], ts, F.col("_start"), "_session")
-    return (numbered.groupBy(user, "_session")
-            .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
-                 F.sum("_n").cast("bigint").alias("events"))
-            .select(F.col(user).alias("user_id"), "session_start", "session_end", "events"))
+def join_spans(spans: DataFrame, keys: Sequence[str], gap: dt.timedelta) -> DataFrame:
+    """Joins a key's spans that lie at most ``gap`` apart.
+
+    Takes and returns ``*keys, session_start, session_end, events``; the given
+    spans of a key must not overlap.
+    """
+    near = ordered.neighbours(spans, keys, ["session_start", "session_end"], "_before", "_after")
+    apart = F.expr("timestampdiff(MICROSECOND, _before.session_end, session_start)") > int(gap.total_seconds() * 1_000_000)
+    starts = near.withColumn("_start", F.when(F.col("_before").isNull() | apart, 1).otherwise(0)).drop("_before", "_after")
+    return (ordered.running_sum(starts, keys, "session_start", F.col("_start"), "_session").groupBy(*keys, "_session")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("events").cast("bigint").alias("events")).drop("_session"))
+
+
+def sessionize(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30), keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Sessions of ``events``: ``*keys, session_start, session_end, events``."""
+    points = events.groupBy(*keys, F.col("event_timestamp").alias("session_start")).agg(F.count_distinct("event_id").alias("events"))
+    return join_spans(points.withColumn("session_end", F.col("session_start")), keys, gap)

@@ -8,9 +8,9 @@ nothing twice:
 
 * warehouse sinks record the micro-batch id in the same load-log record
   that commits the rows, and skip a batch already logged;
-* aggregate sinks upsert the state store's totals for changed keys,
-  rewriting only the partitions those keys live in, so a replay writes the
-  same values again.
+* aggregate sinks append each micro-batch's changed keys under its id, and
+  readers take the newest version of a key. A replay replaces its own files
+  and nothing else, and no batch reads or rewrites older ones.
 
 No job drops rows for lateness: there is no watermark, so state keeps
 every key and a row days behind still lands in its window.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions.columns import usable_time
 from ..operators import feeds
-from ..operators.sessions import sessionize
+from ..operators.sessions import join_spans, sessionize
 from ..plans.warehouse import (
     TRANSACTION_ORDER, EVENT_ORDER, Warehouse, fact_checks, load_calendar, load_users,
     new_work_folder,
@@ -63,47 +63,43 @@ def run_until_caught_up(query) -> None:
 
 
 # --------------------------------------------------------------------------
-# Upsert sink for aggregates
+# Versioned sink for aggregates
 # --------------------------------------------------------------------------
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition: str) -> None:
-    """Replace rows of ``path`` whose keys appear in ``updates``.
+def store_changes(path: str, changes: DataFrame, batch_id: int) -> None:
+    """Store the rows that a micro-batch changed; a replay replaces them.
 
-    Only partitions (``partition`` values) present in ``updates`` are read
-    and rewritten; keys compare null-safely. Replaying the same updates
-    yields the same table.
+    A folder belongs to one checkpoint, whose batch numbers order the versions.
     """
-    # Materialise the micro-batch once (this also consumes all of it, which
-    # the state store requires before the batch commits).
-    updates = updates.checkpoint(eager=True)
-    parts = [r[0] for r in updates.select(partition).distinct().collect()]
-    if not parts:
-        return
-    try:
-        current = spark.read.schema(updates.schema).parquet(path).where(F.col(partition).isin(parts))
-        kept = (current.withColumn("_k", F.struct(*keys))
-                .join(updates.select(F.struct(*keys).alias("_k")), "_k", "left_anti").drop("_k"))
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        merged = updates
-    # One task per partition value: one file per rewritten partition.
-    (merged.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    changes.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def newest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The latest version of every key stored by :func:`store_changes`."""
+    rows = _read_or_empty(spark, path, f"{schema}, batch bigint")
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v")).select(*keys, "_v.*")
+
+
+def compact(spark: SparkSession, path: str, target: str, schema: str, keys: list[str]) -> None:
+    """Copy the latest versions alone to ``target``, to take the place of ``path``
+    while its stream is stopped."""
+    last = _read_or_empty(spark, path, f"{schema}, batch bigint").agg(F.max("batch")).first()[0]
+    if last is not None:
+        store_changes(target, newest(spark, path, schema, keys), last)
 
 
 # --------------------------------------------------------------------------
 # Facts
 # --------------------------------------------------------------------------
 
-def _prepare_dims(wh: Warehouse, folder: str, now) -> None:
-    wh.create()
+def _prepare_dims(wh: Warehouse, folder: str, now=None) -> None:
+    now = now or dt.datetime.now()
     load_calendar(wh, now)
     load_users(wh, Sources(wh.spark, folder), now)
 
 
-def _fact_sink(wh: Warehouse, spec: S.TableSpec, order, mark_col: str, name: str):
+def _fact_sink(wh: Warehouse, folder: str, now, spec: S.TableSpec, order, mark_col: str, name: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The stream's id lives in its checkpoint: batch numbers of another stream are not taken for replays.
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -112,12 +108,14 @@ def _fact_sink(wh: Warehouse, spec: S.TableSpec, order, mark_col: str, name: str
             # Already committed before a restart: consume the replay, write nothing.
             batch.write.format("noop").mode("overwrite").save()
             return
+        # Users and days that are new since the last batch must be known before rows refer to them.
+        _prepare_dims(wh, folder, now)
         wh.commit_batch(spec, batch, order, fact_checks(wh, spec), mark_col, source_batch=tag)
     return sink
 
 
 def stream_transactions(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str,
-                        files_per_trigger: int | None = None, available_now: bool = True):
+                        files_per_trigger: int | None = None, available_now: bool = True, now=None):
     """Keep appending deposits and withdrawals to ``fact_transactions``.
 
     Each feed drops exact copies with streaming deduplication over all its
@@ -132,19 +130,19 @@ def stream_transactions(spark: SparkSession, folder: str, wh: Warehouse, checkpo
                         F.to_date("event_timestamp").alias("transaction_date"),
                         F.col("event_timestamp").alias("transaction_timestamp"), "tx_status"))
     tx = feed(DEPOSITS, feeds.DEPOSIT).unionByName(feed(WITHDRAWALS, feeds.WITHDRAWAL))
-    sink = _fact_sink(wh, S.FACT_TRANSACTIONS, TRANSACTION_ORDER, "transaction_timestamp",
+    sink = _fact_sink(wh, folder, now, S.FACT_TRANSACTIONS, TRANSACTION_ORDER, "transaction_timestamp",
                       "stream_transactions")
     return _run(tx, checkpoint, sink, available_now=available_now)
 
 
 def stream_events(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str,
-                  files_per_trigger: int | None = None, available_now: bool = True):
+                  files_per_trigger: int | None = None, available_now: bool = True, now=None):
     """Keep appending events (copies kept) to ``fact_events``."""
     ev = (read_stream(spark, folder, EVENTS, files_per_trigger).where(usable_time())
           .select(F.lit(None).cast("bigint").alias("event_id"), "user_id",
                   F.col("event_name").alias("event_type"),
                   F.to_date("event_timestamp").alias("event_date"), "event_timestamp"))
-    sink = _fact_sink(wh, S.FACT_EVENTS, EVENT_ORDER, "event_timestamp", "stream_events")
+    sink = _fact_sink(wh, folder, now, S.FACT_EVENTS, EVENT_ORDER, "event_timestamp", "stream_events")
     return _run(ev, checkpoint, sink, available_now=available_now)
 
 
@@ -154,8 +152,8 @@ def stream_transactions_to_warehouse(spark: SparkSession, folder: str, now=DEFAU
     the fact table."""
     root = root or new_work_folder(spark, "stream-warehouse")
     wh = Warehouse(spark, root)
-    _prepare_dims(wh, folder, now)
-    run_until_caught_up(stream_transactions(spark, folder, wh, f"{root}/_checkpoints/transactions"))
+    wh.create()
+    run_until_caught_up(stream_transactions(spark, folder, wh, f"{root}/_checkpoints/transactions", now=now))
     return Warehouse(spark, root).table("fact_transactions")
 
 
@@ -164,8 +162,8 @@ def stream_events_to_warehouse(spark: SparkSession, folder: str, now=DEFAULT_NOW
     """Stream events into a warehouse until caught up; returns the fact table."""
     root = root or new_work_folder(spark, "stream-warehouse")
     wh = Warehouse(spark, root)
-    _prepare_dims(wh, folder, now)
-    run_until_caught_up(stream_events(spark, folder, wh, f"{root}/_checkpoints/events"))
+    wh.create()
+    run_until_caught_up(stream_events(spark, folder, wh, f"{root}/_checkpoints/events", now=now))
     return Warehouse(spark, root).table("fact_events")
 
 
@@ -183,96 +181,72 @@ def _tx_stream(spark, folder, files_per_trigger=None, dedupe: bool = False) -> D
     return feed(DEPOSITS, feeds.DEPOSIT).unionByName(feed(WITHDRAWALS, feeds.WITHDRAWAL))
 
 
+def _maintain(spark: SparkSession, totals: DataFrame, root: str, schema: str, keys: list[str]) -> DataFrame:
+    """Run an aggregate until caught up; returns its newest totals."""
+    out = f"{root}/totals"
+    run_until_caught_up(_run(totals, f"{root}/_checkpoint", lambda batch, n: store_changes(out, batch, n), mode="update"))
+    return newest(spark, out, schema, keys)
+
+
 def stream_daily_active_users(spark: SparkSession, folder: str, root: str | None = None,
                               files_per_trigger: int | None = None) -> DataFrame:
     """Daily active users maintained as transactions stream in.
 
-    (date, user) pairs are deduplicated in the state store and counted per
-    date; each batch upserts the dates it changed.
+    (date, user) pairs are deduplicated in the state store and counted per date.
     """
-    root = root or new_work_folder(spark, "stream-dau")
     pairs = (_tx_stream(spark, folder, files_per_trigger)
              .select(F.to_date("event_timestamp").alias("transaction_date"), "user_id")
              .dropDuplicates(["transaction_date", "user_id"]))
     counts = pairs.groupBy("transaction_date").agg(F.count("user_id").alias("active_users"))
-    out = f"{root}/daily_active_users"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, out, batch, ["transaction_date"], "transaction_date")
-
-    run_until_caught_up(_run(counts, f"{root}/_checkpoint", sink, mode="update"))
-    return _read_or_empty(spark, out, "transaction_date date, active_users bigint").select(
-        "transaction_date", "active_users")
+    return _maintain(spark, counts, root or new_work_folder(spark, "stream-dau"),
+                     "transaction_date date, active_users bigint", ["transaction_date"])
 
 
 def stream_hourly_logins(spark: SparkSession, folder: str, root: str | None = None,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Logins per clock hour of event time, with distinct users.
 
-    State holds a login count per (hour, user); each batch upserts the
-    changed pairs, and the result sums them per hour.
+    State holds a login count per (hour, user); the result sums them per hour.
     """
-    root = root or new_work_folder(spark, "stream-logins")
     logins = (read_stream(spark, folder, EVENTS, files_per_trigger)
               .where(usable_time() & (F.col("event_name") == feeds.LOGIN)))
     per_user = (logins.groupBy(F.window("event_timestamp", "1 hour").alias("w"), "user_id")
                 .agg(F.count(F.lit(1)).alias("logins"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "user_id", "logins", F.to_date(F.col("w.start")).alias("day")))
-    out = f"{root}/hourly_user_logins"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, out, batch, ["window_start", "user_id"], "day")
-
-    run_until_caught_up(_run(per_user, f"{root}/_checkpoint", sink, mode="update"))
-    stored = _read_or_empty(spark, out, "window_start timestamp_ntz, window_end timestamp_ntz, "
-                                        "user_id string, logins bigint, day date")
-    return stored.groupBy("window_start", "window_end").agg(
-        F.sum("logins").cast("bigint").alias("logins"), F.count("user_id").alias("users")) \
-        .select("window_start", "window_end", "logins", "users")
+                .select(F.col("w.start").alias("window_start"), "user_id", "logins"))
+    stored = _maintain(spark, per_user, root or new_work_folder(spark, "stream-logins"),
+                       "window_start timestamp_ntz, user_id string, logins bigint", ["window_start", "user_id"])
+    return stored.groupBy("window_start").agg(F.sum("logins").alias("logins"), F.count("user_id").alias("users")).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "logins", "users")
 
 
 def stream_deposit_volume_sliding(spark: SparkSession, folder: str, root: str | None = None,
                                   files_per_trigger: int | None = None) -> DataFrame:
     """Deposit count and total per currency over 24-hour windows sliding
-    hourly, maintained as deposits stream in (copies once)."""
-    root = root or new_work_folder(spark, "stream-volume")
-    dep = (read_stream(spark, folder, DEPOSITS, files_per_trigger).where(usable_time()).dropDuplicates())
-    agg = (dep.groupBy(F.window("event_timestamp", "24 hours", "1 hour").alias("w"), "currency")
-           .agg(F.count(F.lit(1)).alias("deposits"), F.sum("amount").alias("total_amount"))
-           .select(F.col("w.start").alias("window_start"), "currency", F.col("w.end").alias("window_end"),
-                   "deposits", "total_amount", F.to_date(F.col("w.start")).alias("day")))
-    out = f"{root}/deposit_volume"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, out, batch, ["window_start", "currency"], "day")
+    hourly, maintained as deposits stream in (copies once).
 
-    run_until_caught_up(_run(agg, f"{root}/_checkpoint", sink, mode="update"))
-    return _read_or_empty(spark, out, "window_start timestamp_ntz, currency string, window_end timestamp_ntz, "
-                                      "deposits bigint, total_amount decimal(38,18), day date").select(
-        "window_start", "currency", "window_end", "deposits", "total_amount")
-
-
-LEVEL_BUCKETS = 64
+    State holds totals per clock hour; each is added to its 24 windows on reading.
+    """
+    deposits = read_stream(spark, folder, DEPOSITS, files_per_trigger).where(usable_time()).dropDuplicates()
+    hourly = (deposits.groupBy(F.window("event_timestamp", "1 hour").alias("w"), "currency")
+              .agg(F.count(F.lit(1)).alias("deposits"), F.sum("amount").alias("total_amount"))
+              .select(F.col("w.start").alias("hour"), "currency", "deposits", "total_amount"))
+    stored = _maintain(spark, hourly, root or new_work_folder(spark, "stream-volume"),
+                       "hour timestamp_ntz, currency string, deposits bigint, total_amount decimal(38,18)", ["hour", "currency"])
+    starts = F.sequence(F.col("hour") - F.expr("INTERVAL 23 HOURS"), "hour", F.expr("INTERVAL 1 HOUR"))
+    return (stored.withColumn("window_start", F.explode(starts)).groupBy("window_start", "currency")
+            .agg(F.sum("deposits").alias("deposits"), F.sum("total_amount").alias("total_amount"))
+            .select("window_start", "currency", (F.col("window_start") + F.expr("INTERVAL 24 HOURS")).alias("window_end"),
+                    "deposits", "total_amount"))
 
 
 def stream_latest_level_upsert(spark: SparkSession, folder: str, root: str | None = None,
                                files_per_trigger: int | None = None) -> DataFrame:
-    """A table of each user's current level per jurisdiction, upserted as
-    level changes stream in; an older record never replaces a newer one."""
-    root = root or new_work_folder(spark, "stream-levels")
-    recs = feeds.level_records(read_stream(spark, folder, LEVELS, files_per_trigger))
-    latest = (recs.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(LEVEL_BUCKETS)).cast("int"))
-              .groupBy("user_id", "jurisdiction", "bucket")
-              .agg(F.max_by("level", F.struct("event_timestamp", "level")).alias("level"))
-              .select("user_id", "level", "jurisdiction", "bucket"))
-    out = f"{root}/latest_level"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, out, batch, ["user_id", "jurisdiction"], "bucket")
-
-    run_until_caught_up(_run(latest, f"{root}/_checkpoint", sink, mode="update"))
-    return _read_or_empty(spark, out, "user_id string, level int, jurisdiction string, bucket int").select(
+    """Each user's current level per jurisdiction, kept current as level
+    changes stream in; an older record never replaces a newer one."""
+    latest = (feeds.level_records(read_stream(spark, folder, LEVELS, files_per_trigger)).groupBy("user_id", "jurisdiction")
+              .agg(F.max_by("level", F.struct("event_timestamp", "level")).alias("level")))
+    return _maintain(spark, latest, root or new_work_folder(spark, "stream-levels"),
+                     "user_id string, jurisdiction string, level int", ["user_id", "jurisdiction"]).select(
         "user_id", "level", "jurisdiction")
 
 
@@ -280,58 +254,37 @@ def stream_login_sessions(spark: SparkSession, folder: str, gap_minutes: int = 3
                           files_per_trigger: int | None = None) -> DataFrame:
     """Activity sessions per user, kept current as events stream in.
 
-    New events (one per event id, deduplicated in the state store) are
-    appended to an event store. For each user they touch, only the stretch
-    of time they can affect is rebuilt: from the new events, widened to
-    every stored session lying within ``gap`` of them. Sessions outside it
-    cannot merge with the new events and stay as they are, so a busy
-    account costs what its new events reach, not its whole history. Late
-    events that bridge or extend sessions are merged correctly.
+    New events (one per event id, deduplicated in the state store) are stored by
+    day. For each user and day they touch, that day's pieces of sessions are
+    built anew from its events alone; other days stay unread. Pieces that meet
+    across midnight are joined on reading, so late events that extend or bridge
+    sessions count too.
     """
     root = root or new_work_folder(spark, "stream-sessions")
-    gap = dt.timedelta(minutes=gap_minutes)
-    gap_lit = F.expr(f"INTERVAL {int(gap.total_seconds())} SECONDS")
-    ev = (read_stream(spark, folder, EVENTS, files_per_trigger)
-          .where(usable_time() & F.col("user_id").isNotNull())
-          .select("event_id", "user_id", "event_timestamp")
-          .dropDuplicates(["event_id"])
-          .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(LEVEL_BUCKETS)).cast("int")))
-    store = f"{root}/events"
-    out = f"{root}/sessions"
-    ev_schema = "event_id bigint, user_id string, event_timestamp timestamp_ntz, bucket int, batch bigint"
-    out_schema = ("user_id string, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, "
-                  "bucket int")
+    gap, key = dt.timedelta(minutes=gap_minutes), ["user_id", "day"]
+    events = (read_stream(spark, folder, EVENTS, files_per_trigger)
+              .where(usable_time() & F.col("user_id").isNotNull()).select("event_id", "user_id", "event_timestamp")
+              .dropDuplicates(["event_id"]).withColumn("day", F.to_date("event_timestamp")))
+    store, out = f"{root}/events", f"{root}/pieces"
+    stored_schema = "event_id bigint, user_id string, event_timestamp timestamp_ntz, batch bigint, day date"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("batch", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
-        (new.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(store))
-        touched = (new.groupBy("user_id", "bucket")
-                   .agg(F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi")))
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        old = _read_or_empty(spark, out, out_schema).where(F.col("bucket").isin(buckets))
-        # Stored sessions within gap of a user's new events dissolve into the rebuild.
-        near = (old.join(touched, ["user_id", "bucket"])
-                .where((F.col("session_end") >= F.col("lo") - gap_lit)
-                       & (F.col("session_start") <= F.col("hi") + gap_lit)))
-        spans = (touched.select("user_id", "bucket", "lo", "hi")
-                 .unionByName(near.select("user_id", "bucket", F.col("session_start").alias("lo"),
-                                          F.col("session_end").alias("hi")))
-                 .groupBy("user_id", "bucket").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
-        events = (spark.read.schema(ev_schema).parquet(store).where(F.col("bucket").isin(buckets))
-                  .join(spans, ["user_id", "bucket"])
-                  .where(F.col("event_timestamp").between(F.col("lo"), F.col("hi"))))
-        rebuilt = sessionize(events, gap).withColumn(
-            "bucket", F.pmod(F.xxhash64("user_id"), F.lit(LEVEL_BUCKETS)).cast("int"))
-        kept = old.join(near.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
-        merged = kept.unionByName(rebuilt).checkpoint(eager=True)
-        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(out))
-
-    run_until_caught_up(_run(ev, f"{root}/_checkpoint", sink))
-    return _read_or_empty(spark, out, out_schema).select("user_id", "session_start", "session_end", "events")
+        # A busy day is spread over several files, quiet days share a task.
+        (batch.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("day").parquet(f"{store}/batch={batch_id}"))
+        stored = _read_or_empty(spark, store, stored_schema)
+        touched = stored.where(F.col("batch") == batch_id).select(*key).distinct()
+        days = [r[0] for r in touched.select("day").distinct().collect()]
+        again = stored.where(F.col("day").isin(days)).join(touched, key) if days else stored.limit(0)
+        # A day holds few pieces of one user, as they lie more than the gap apart.
+        pieces = sessionize(again, gap, key).groupBy(*key).agg(
+            F.collect_list(F.struct("session_start", "session_end", "events")).alias("pieces"))
+        store_changes(out, pieces, batch_id)
+
+    run_until_caught_up(_run(events, f"{root}/_checkpoint", sink))
+    pieces = newest(spark, out, "user_id string, day date, pieces array<struct<session_start:timestamp_ntz,"
+                                "session_end:timestamp_ntz,events:bigint>>", key)
+    return join_spans(pieces.select("user_id", F.explode("pieces").alias("p")).select("user_id", "p.*"), ["user_id"], gap)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -344,7 +297,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 __all__ = [
-    "read_stream", "upsert", "stream_transactions", "stream_events", "stream_transactions_to_warehouse",
+    "read_stream", "store_changes", "newest", "compact", "stream_transactions", "stream_events", "stream_transactions_to_warehouse",
     "stream_events_to_warehouse", "stream_daily_active_users", "stream_hourly_logins",
     "stream_deposit_volume_sliding", "stream_latest_level_upsert", "stream_login_sessions"
 ]
