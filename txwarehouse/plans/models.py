@@ -167,21 +167,25 @@ def withdrawal_anomaly_scores(spark: SparkSession, source) -> DataFrame:
     or before it (null when none). The score adds the absolute z values, one
     point per address flag, and one point when no login came in the day
     before.
+
+    Withdrawals are joined per user and currency, and per user and address, never
+    on a currency or an address alone: few currencies hold most rows, and many
+    rows have no address. The figures of a currency or an address are added to
+    the aggregated rows before that.
     """
     s = _src(spark, source)
     wd = feeds.withdrawals(s.withdrawals).where(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
     wd = wd.withColumn("la", F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))))
-    user_stats = wd.groupBy("user_id", "currency").agg(F.avg("la").alias("mu_u"), F.stddev("la").alias("sd_u"))
-    peer_stats = wd.groupBy("currency").agg(F.avg("la").alias("mu_c"), F.stddev("la").alias("sd_c"))
-    first_use = wd.groupBy("user_id", "address").agg(F.min("event_timestamp").alias("first_at"))
-    sharers = (wd.where(F.col("address").isNotNull()).select("address", "user_id").distinct()
-               .groupBy("address").agg(F.count(F.lit(1)).alias("address_users")))
+    peers = wd.groupBy("currency").agg(F.avg("la").alias("mu_c"), F.stddev("la").alias("sd_c"))
+    by_currency = (wd.groupBy("user_id", "currency").agg(F.avg("la").alias("mu_u"), F.stddev("la").alias("sd_u"))
+                   .join(peers, "currency", "left"))
+    first_use = (wd.where(F.col("address").isNotNull()).groupBy("user_id", "address")
+                 .agg(F.min("event_timestamp").alias("first_at")))
+    by_address = first_use.join(first_use.groupBy("address").agg(F.count(F.lit(1)).alias("address_users")), "address")
     logins = feeds.logins(s.events).where(F.col("user_id").isNotNull()).select(
         "user_id", "event_timestamp", F.col("event_timestamp").alias("_login_at"))
-    base = (wd.join(user_stats, ["user_id", "currency"], "left")
-            .join(peer_stats, "currency", "left")
-            .join(first_use, ["user_id", "address"], "left")
-            .join(sharers, "address", "left"))
+    base = (wd.join(by_currency, ["user_id", "currency"], "left")
+            .join(by_address, ["user_id", "address"], "left"))
     with_login = ordered.asof_max(base, logins, ["user_id"], "event_timestamp", "_login_at", "last_login_at")
 
     def z(mu: str, sd: str) -> F.Column:
