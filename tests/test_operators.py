@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txwarehouse.operators import ordered
 from txwarehouse.operators.graph import bipartite_components
-from txwarehouse.operators.keys import assign_keys, stage_in_order
+from txwarehouse.operators.keys import assign_keys, stage
 from txwarehouse.operators.quantiles import exact_median
 from txwarehouse.operators.sessions import sessionize
 
@@ -35,10 +35,10 @@ def test_bucketed_row_number_matches_window(spark):
     assert sorted(map(tuple, got.select("id", "rn").collect())) == sorted(map(tuple, want.select("id", "rn").collect()))
 
 
-def test_keys_equal_global_row_number(spark):
+def test_keys_equal_global_row_number(spark, scratch):
     df = spark.createDataFrame(_rows(), "id long, user_id string, ts timestamp_ntz, v int")
     order = [F.col("ts").asc(), F.col("id").asc()]
-    keyed = assign_keys(stage_in_order(df, order, partitions=5), "k", start=100)
+    keyed = assign_keys(stage(df, f"{scratch}/staged", order, partitions=5), "k", start=100)
     want = df.withColumn("k", F.row_number().over(Window.orderBy(*order)) + 100)
     assert sorted(map(tuple, keyed.select("id", "k").collect())) == sorted(map(tuple, want.select("id", "k").collect()))
 

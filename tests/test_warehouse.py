@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+from pathlib import Path
 
 import pytest
 
@@ -67,6 +68,19 @@ def test_second_run_resumes_from_marks(spark, tmp_path):
     assert ids == list(range(1, 16))
 
 
+def test_no_staged_copy_outlives_a_load(spark, tmp_path):
+    def staged():
+        return set(Path(W.shared_work_dir(spark).removeprefix("file:")).glob("txwarehouse/batch-*"))
+
+    before = staged()
+    _load(spark, str(tmp_path / "good"), 1, RUN1)
+    # Made up for the test: an account that the user list lacks stops the load.
+    bad = {"event_sample": [{"event_timestamp": "2024-01-03 00:00:00", "user_id": "nobody", "event_name": "login"}]}
+    with pytest.raises(ConstraintViolation):
+        _load(spark, str(tmp_path / "bad"), 1, RUN1, bad)
+    assert staged() == before
+
+
 def test_rerun_adds_nothing(spark, tmp_path):
     root = str(tmp_path / "wh")
     wh, _ = _load(spark, root, 1, RUN1)

@@ -6,16 +6,15 @@ warehouse outlives the Spark application that loaded it and any later job
 
 How a table load commits
 ------------------------
-Each load of a table gets the next ``load_id`` and writes its rows into
-``load_id=<n>`` partitions (facts also by date) with dynamic partition
-overwrite. It then appends one record to the load log (``etl_metadata``):
+Each load of a table gets the next ``load_id`` and writes its rows into the
+folder ``load_id=<n>`` (facts also by date), replacing it as a whole. It then appends one record to the load log (``etl_metadata``):
 the table's new mark, the load id, the greatest generated id and the row
 count. Readers only see loads up to the latest logged ``load_id``.
 
 * A load that stops after writing and before logging leaves rows nobody
   sees. The retry gets the same ``load_id`` (the log did not move), reads
   the same batch again from the same mark (a superset if more rows arrived)
-  and overwrites exactly those partitions.
+  and replaces that folder.
 * Rows and mark become visible together, with one append to the log.
 * Generated ids continue from the greatest committed id in the log, so a
   retry reuses the ids of its abandoned attempt and never leaves gaps.
@@ -40,7 +39,7 @@ from pyspark.errors import AnalysisException
 from .. import schema as S
 from ..functions.columns import CALENDAR_START, newer_than, to_date, to_datetime, ts_literal
 from ..operators import feeds, integrity
-from ..operators.keys import assign_keys, partition_counts, stage_in_order
+from ..operators.keys import assign_keys, partition_counts, stage
 from ..sources.files import Sources, require_valid_schemas
 
 DEFAULT_NOW = dt.datetime(2024, 7, 1, 0, 0, 0)
@@ -73,6 +72,12 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/txwarehouse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder on whatever file system it is; a missing one is fine."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Warehouse:
     """A warehouse rooted at ``root`` (any Hadoop-compatible path).
 
@@ -225,9 +230,10 @@ class Warehouse:
         Columns are cast to the table's types. With ``has_ids`` the rows bring
         their generated ids along and keep them.
 
-        The batch is materialised once (range-partitioned and sorted when the
-        table has a generated key), so the checks, the id assignment and the
-        write all read the same copy. ``checks(staged)`` returns violations
+        The batch is staged once as Parquet (range-partitioned and sorted when
+        the table has a generated key), so the checks, the id assignment and the
+        write all read the same copy, each only the columns it needs. The copy
+        is deleted when it is written or fails a check. ``checks(staged)`` returns violations
         as ``rule, value, row_count`` rows; any row raises
         :class:`~txwarehouse.operators.integrity.ConstraintViolation`. The
         mark is ``fixed_mark`` when given (the load time of a dimension, stamped
@@ -236,26 +242,40 @@ class Warehouse:
         mark back. Without either, an empty batch leaves the stored mark as it is.
         """
         batch = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-        if spec.generated_key and not has_ids:
-            staged = stage_in_order(batch, [F.col(c).asc_nulls_first() for c in order], self.stage_partitions)
-        else:
-            staged = batch.checkpoint(eager=True)
-        per_part = partition_counts(staged, mark_col)
+        ordered_by = [F.col(c).asc_nulls_first() for c in order] if spec.generated_key and not has_ids else []
+        folder = new_work_folder(self.spark, f"batch-{spec.name}")
+        try:
+            staged = stage(batch, folder, ordered_by, self.stage_partitions)
+            per_part = partition_counts(staged, mark_col)
+            violations = checks(staged)
+            if violations is not None:
+                integrity.raise_if_any(violations, spec.name, "integrity")
+        except Exception:
+            _remove_folder(self.spark, folder)
+            raise
         rows = sum(n for _, n, _ in per_part)
-        violations = checks(staged)
-        if violations is not None:
-            integrity.raise_if_any(violations, spec.name, "integrity")
         new_mark = fixed_mark
         if rows and new_mark is None and mark_col is not None:
             stored = self.mark(spec.mark_name or spec.name)
             new_mark = max(m for m in (stored, *(m for _, _, m in per_part)) if m is not None)
-        return PreparedBatch(spec, staged, per_part, rows, new_mark, has_ids)
+        return PreparedBatch(spec, staged, folder, per_part, rows, new_mark, has_ids)
 
     def write_prepared(self, p: "PreparedBatch") -> "WrittenBatch":
         """Number and write a prepared batch under the table's next load id.
 
-        The rows stay invisible until :meth:`log_written` records them.
+        The rows stay invisible until :meth:`log_written` records them. The
+        staged copy is deleted, whether or not the write succeeds.
         """
+        try:
+            return self._write(p)
+        finally:
+            self.discard(p)
+
+    def discard(self, p: "PreparedBatch") -> None:
+        """Delete the staged copy of a batch, if it is still there."""
+        _remove_folder(self.spark, p.folder)
+
+    def _write(self, p: "PreparedBatch") -> "WrittenBatch":
         spec, state = p.spec, self.committed(p.spec.name)
         if p.rows == 0:
             return WrittenBatch(p, state["load_id"], state["max_id"])
@@ -300,6 +320,7 @@ class Warehouse:
 class PreparedBatch:
     spec: S.TableSpec
     staged: DataFrame
+    folder: str
     per_part: list
     rows: int
     mark: object
@@ -540,9 +561,9 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=None,
     """Initial or incremental refresh, parents before children.
 
     The sources' columns and types are validated first; a mismatch stops
-    the run before anything is created or written. Tables that do not depend on each other (calendar, countries and users;
-    then levels, transactions and events) are staged, checked and written at
-    the same time. Written rows stay invisible until logged, and the log
+    the run before anything is created or written. Tables that do
+    not depend on each other (calendar, countries and users; then levels,
+    transactions and events) are staged, checked and written at the same time. Written rows stay invisible until logged, and the log
     records are appended one by one in dependency order, so readers see what
     a sequential run would show: at the first failure the tables before it
     are loaded and the failing table and every later one are as they were.
@@ -565,32 +586,38 @@ def load_warehouse(wh: Warehouse, sources: Sources, now=None,
     ]
     results = []
     for number, phase in enumerate(phases):
-        with ThreadPoolExecutor(max_workers=len(phase) + 1) as pool:
-            prepared = {name: pool.submit(fn) for name, fn in phase.items()}
-            # Tables this phase does not write are created alongside it.
-            creating = pool.submit(wh.create, tuple(phase)) if number == 0 else None
-            if creating is not None:
-                creating.result()
-            written = {}
-            for name, fut in prepared.items():
-                try:
-                    ready = fut.result()
-                except Exception:
-                    # Write nothing after a failed check; earlier tables still commit below.
-                    break
-                written[name] = pool.submit(wh.write_prepared, ready)
-            for name in phase:
-                if name not in written:
-                    prepared[name].result()  # re-raise the failure of this table
-                w = written[name].result()
-                if interrupt_after_write == name:
-                    raise LoadInterrupted(name)
-                res = wh.log_written(w)
-                if name in olds:
-                    res = _keep_old_mark(res, olds[name])
-                if name == "dim_date":
-                    res = LoadResult(name, res.rows_added, None)
-                results.append(res)
+        prepared = {}
+        try:
+            with ThreadPoolExecutor(max_workers=len(phase) + 1) as pool:
+                prepared.update({name: pool.submit(fn) for name, fn in phase.items()})
+                # Tables this phase does not write are created alongside it.
+                creating = pool.submit(wh.create, tuple(phase)) if number == 0 else None
+                if creating is not None:
+                    creating.result()
+                written = {}
+                for name, fut in prepared.items():
+                    try:
+                        ready = fut.result()
+                    except Exception:
+                        # Write nothing after a failed check; earlier tables still commit below.
+                        break
+                    written[name] = pool.submit(wh.write_prepared, ready)
+                for name in phase:
+                    if name not in written:
+                        prepared[name].result()  # re-raise the failure of this table
+                    w = written[name].result()
+                    if interrupt_after_write == name:
+                        raise LoadInterrupted(name)
+                    res = wh.log_written(w)
+                    if name in olds:
+                        res = _keep_old_mark(res, olds[name])
+                    if name == "dim_date":
+                        res = LoadResult(name, res.rows_added, None)
+                    results.append(res)
+        finally:
+            for batch in prepared.values():  # those that were never written, after a failure
+                if batch.exception() is None:
+                    wh.discard(batch.result())
         if number == 0:
             wh.create()  # whatever phase one left unwritten
     return results
