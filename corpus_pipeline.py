@@ -15,20 +15,21 @@ from pyspark.sql import functions as F
 from txwarehouse.llm import contamination, language, mixing, near_duplicates, sharding
 from txwarehouse.llm.tables import read_table
 
-MIN_LANGUAGE_SHARE = 0.2
+MIN_FAMILIAR = 0.5
 SHARE_KEPT = 0.9
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language.
+    """Drop documents without a known language.
 
-    These are texts without letters and those where no language has at least
-    ``MIN_LANGUAGE_SHARE`` of the words. A missing ``lang`` is filled in.
+    These are texts without letters and those in a language that no document
+    names: less than ``MIN_FAMILIAR`` of their letter groups occur in the texts that
+    the languages are learned from. A missing ``lang`` is filled in.
     """
     texts = language.training_texts(docs)
-    found = language.identify_languages(docs.select(*docs.columns), language.fit([t for t, _ in texts], [k for _, k in texts]))
-    predicted, score = found.columns[-2:]
-    return (found.where((F.col(predicted) != language.UNDETERMINED) & (F.col(score) >= MIN_LANGUAGE_SHARE))
+    found = language.identify_languages(docs, language.fit([t for t, _ in texts], [k for _, k in texts]), MIN_FAMILIAR)
+    predicted = found.columns[-2]
+    return (found.where(F.col(predicted) != language.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns))
 
 

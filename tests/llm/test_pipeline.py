@@ -36,6 +36,21 @@ def test_stages_one_after_another(spark, scratch):
     assert mixed == sharded and mixed < clean and len(mixed) >= 0.8 * len(clean)
 
 
+def test_texts_in_an_unlearned_language_are_dropped(spark, scratch):
+    rows, _ = made_up_corpus()
+    foreign = ["Вчера вечером мы долго гуляли по старому городу и говорили о времени.", "昨日の夜、私たちは古い町を長い間歩きました。" * 5,
+               "Dün akşam eski şehirde uzun süre yürüdük ve zamanın ne kadar hızlı geçtiğini konuştuk."]
+    docs = spark.createDataFrame(rows[:120] + [(1000 + i, t, None, None, 1) for i, t in enumerate(foreign)], SCHEMA)
+    assert {r["doc_id"] for r in cp.keep_known_languages(spark, docs, scratch).collect()} == set(range(120))
+    one = docs.where("lang = 'en' or lang is null")  # a single language has all words of any text
+    assert {r["doc_id"] for r in cp.keep_known_languages(spark, one, scratch).collect()} == set(range(0, 120, 2))
+
+
+def test_held_out_documents_stay(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").where("text rlike '[A-Za-z]'")
+    assert cp.keep_known_languages(spark, docs, sf_mid).count() == docs.count()
+
+
 def test_empty_tables(spark, scratch):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")

@@ -11,6 +11,10 @@ The recursions run over all words of a batch at once: the chain is cut into
 blocks, each block's effect is a small matrix, and these are chained first.
 One very long text hence costs what many short ones cost.
 
+The word shares of a text always add up to 1, also in a language that the model
+never saw. Such a text shows by its letters instead: few of its groups of three
+occur in any training text.
+
 The model is fitted on the driver from at most ``PER_LANGUAGE`` whole documents
 per language, picked by a hash of their id. They are chained in random order,
 which makes code-switched text with known labels to learn transitions from.
@@ -39,17 +43,19 @@ MAX_LANGUAGES = 200
 FOLDS, HELD_OUT = 4, 2
 ORDERS = (2, 3, 4)
 _ITERATIONS, _RATE, _BLOCK = 25, 0.5, 128
+_SEEN_ORDER, _SEEN_BITS = 3, 22
 
 _LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
 class LanguageModel:
-    """``weights``: one row of language scores per hashed feature."""
+    """``weights``: one row of language scores per hashed feature; ``seen``: which letter groups the training texts have."""
 
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    seen: np.ndarray
 
     def word_scores(self, data: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Scores of each word; ``begin`` holds the place of the space before it."""
@@ -78,16 +84,28 @@ class LanguageModel:
                 share[some] = np.add.reduceat(posterior, first[some], axis=0) / words[some, None]
             yield from share
 
-    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
-        """The main language of each text and the share of its words in it."""
+    def familiar_share(self, text: str) -> float:
+        """The share of a text's letter groups that occur in the training texts."""
+        groups = letter_groups(np.frombuffer(subwords.letters(text), dtype=np.uint8))
+        return float(self.seen[groups].mean()) if len(groups) else 1.0
+
+    def predict(self, texts: list[str | None], min_familiar: float = 0.0) -> Iterator[tuple[str, float]]:
+        """The main language of each text and the share of its words in it.
+
+        Texts with a smaller familiar share than ``min_familiar`` are undetermined.
+        """
         for text, share in zip(texts, self.shares(texts) if self.languages else texts):
-            if not self.languages or not text or not _LETTER.search(text):
+            if not self.languages or not text or not _LETTER.search(text) or (min_familiar and self.familiar_share(text) < min_familiar):
                 yield UNDETERMINED, 0.0
             else:
                 best = int(np.argmax(share))
                 yield self.languages[best], float(min(1.0, share[best]))
 
 
+def letter_groups(data: np.ndarray) -> np.ndarray:
+    return subwords.grams(data, _SEEN_ORDER, _SEEN_BITS)[1]
+
+
 def word_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of the space before each word, and each text's first word."""
     space = data == 32
@@ -180,13 +198,15 @@ def fit(texts: list[str], langs: list[str]) -> LanguageModel:
     """Maximise the likelihood of the word labels of texts chained in random order."""
     languages = sorted(set(langs))
     size = 1 << subwords.BITS
-    model = LanguageModel(languages, np.zeros((size, len(languages)), np.float32), np.zeros((len(languages),) * 2))
+    model = LanguageModel(languages, np.zeros((size, len(languages)), np.float32), np.zeros((len(languages),) * 2),
+                          np.zeros(1 << _SEEN_BITS, dtype=bool))
     order = np.random.default_rng(0).permutation(len(texts))
     data = np.frombuffer(b"".join(subwords.letters(texts[i]) for i in order) or b" ", dtype=np.uint8)
     starts = np.concatenate(([0], np.cumsum([len(subwords.letters(texts[i])) for i in order])))[:-1].astype(np.int64)
     begin, first = word_places(data, starts)
     if not len(begin):
-        return LanguageModel([], model.weights, model.transitions)
+        return LanguageModel([], model.weights, model.transitions, model.seen)
+    model.seen[letter_groups(data)] = True
     label = np.repeat([languages.index(langs[i]) for i in order], np.diff(np.append(first, len(begin))))
     truth = np.eye(len(languages))[label]
     observed = np.zeros_like(model.transitions)
@@ -232,14 +252,16 @@ def training_texts(documents: DataFrame, per_language: int = PER_LANGUAGE) -> li
     return [(r["text"], r["lang"]) for r in rows]
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, min_familiar: float = 0.0) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score``.
 
+    With ``min_familiar``, a text is ``und`` unless at least this share of its
+    letter groups occurs in the training texts.
     Columns that already have such a name keep it; the new one then ends in an underscore.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
     return add_columns(documents, ["text"], {free_name(documents, "lang_pred"): "string", free_name(documents, "score"): "double"},
-                       lambda: sent.value.predict)
+                       lambda: lambda texts: sent.value.predict(texts, min_familiar))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
