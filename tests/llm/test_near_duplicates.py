@@ -15,18 +15,20 @@ def shingles(text):
 
 def brute_components(rows):
     sets = [shingles(t) for _, t in rows]
-    label = list(range(len(rows)))
+    label, links = list(range(len(rows))), [0] * len(rows)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             common = len(a & b)
             if a and b and 100 * common >= 75 * (len(a) + len(b) - common):
+                links[i] += 1
+                links[j] += 1
                 old, new = label[i], label[j]
                 label = [new if x == old else x for x in label]
     groups = {}
     for (doc_id, _), k in zip(rows, label):
         if doc_id is not None:
             groups[k] = min(groups.get(k, doc_id), doc_id)
-    return [(d, len(s), groups.get(k)) for (d, _), s, k in zip(rows, sets, label)]
+    return [(d, len(s), groups.get(k), n) for (d, _), s, k, n in zip(rows, sets, label, links)]
 
 
 def made_up_rows(seed=3):
@@ -62,21 +64,19 @@ def test_long_texts_are_hashed_in_pieces_without_a_seam(monkeypatch):
     assert all(np.array_equal(a, b) for a, b in zip(whole, pieces, strict=True))
 
 
-def test_search_finds_every_component_also_across_slices():
+def test_search_counts_every_link_once_also_across_slices():
     sets = [s for s in ShingleHasher().sets([t for _, t in made_up_rows(8)]) if len(s)]
-    label = {i: i for i in range(len(sets))}
-    cut = np.arange(len(sets)) % 2
-    links = (nd.linked_pairs(sets, cut) + [(2 * a, 2 * b) for a, b in nd.linked_pairs(sets[::2])]
-             + [(2 * a + 1, 2 * b + 1) for a, b in nd.linked_pairs(sets[1::2])])
-    for found in (nd.linked_pairs(sets), links):
-        label = list(range(len(sets)))
-        for a, b in found:
-            label = [label[a] if x == label[b] else x for x in label]
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                common = len(np.intersect1d(a, b))
-                if 4 * common >= 3 * (len(a) + len(b) - common):
-                    assert label[i] == label[j]
+    n = len(sets)
+    copies, cut = np.arange(n) % 3 + 1, np.arange(n) % 2
+    near = np.array([[i != j and 7 * len(np.intersect1d(a, b)) >= 3 * (len(a) + len(b)) for j, b in enumerate(sets)] for i, a in enumerate(sets)])
+    linked, label = nd.count_links(sets, copies)
+    assert linked.tolist() == (near @ copies).tolist()
+    assert all(label[i] == label[j] for i, j in np.argwhere(near))
+    across, _ = nd.count_links(sets, copies, cut)
+    assert across.tolist() == ((near & (cut[:, None] != cut)) @ copies).tolist()
+    numbers = [np.array([7, i % 5][i % 2:]) for i in range(n)]
+    shared = np.array([[bool(set(a.tolist()) & set(b.tolist())) for b in numbers] for a in numbers])
+    assert nd.count_links(sets, copies, None, numbers)[0].tolist() == ((near & ~shared) @ copies).tolist()
 
 
 def test_components_equal_brute_force(spark, monkeypatch):

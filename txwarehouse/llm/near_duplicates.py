@@ -14,9 +14,11 @@ combined shingles; documents reachable over links form one component.
    inverted lists map shingles to classes. For a class that needs T common
    shingles, DivideSkip sets the longest lists aside, merges the short ones,
    keeps whoever occurs often enough, and looks those up in the long lists by
-   binary search.
-4. Links between classes that a block has already joined are not searched
-   again, so a group yields a spanning forest of links, never all its pairs.
+   binary search, or merges these too where that is less work.
+4. Every pair is verified in one block, that of the smallest leader both classes
+   share. A block returns one row per class: how many documents it is linked
+   with there, and one class of its component. All pairs are counted, but never
+   listed.
 
 A block of more than ``BLOCK_SETS`` classes is cut into slices, and every pair
 of slices is a search of its own: memory per task stays bounded and no pair is
@@ -83,10 +85,14 @@ class _Forest:
             self.members[large] += moved
 
 
-def linked_pairs(sets: list[np.ndarray], slices: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that join every component of similar sets, by T-occurrence search.
+def count_links(sets: list[np.ndarray], copies: np.ndarray, slices: np.ndarray | None = None,
+                elsewhere: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every set to the others, by T-occurrence search.
 
-    With ``slices`` (0 or 1 per set), only pairs across the two slices count.
+    Returns how many documents each set is linked with, where a set stands for
+    ``copies`` documents, and one member of its component. With ``slices`` (0 or 1
+    per set), only pairs across the two slices count. Pairs with a common number in
+    ``elsewhere`` are left out.
     """
     n = len(sets)
     num, den = SIMILARITY
@@ -101,9 +107,15 @@ def linked_pairs(sets: list[np.ndarray], slices: np.ndarray | None = None) -> li
     probes = list_of * n + postings  # ascending: one array to search any list for any owner
     by_owner = list_of[np.argsort(postings, kind="stable")]
     own = np.concatenate(([0], np.cumsum(sizes)))
+    left_out = _owners_by_number(elsewhere or [])
 
-    joined, links = _Forest(n), []
-    for q in np.argsort(sizes, kind="stable").tolist():
+    def merged(lists: np.ndarray) -> np.ndarray:
+        span = lengths[lists]
+        at = np.arange(span.sum()) + np.repeat(heads[lists] - np.concatenate(([0], np.cumsum(span)[:-1])), span)
+        return np.bincount(postings[at], minlength=n)
+
+    joined, linked = _Forest(n), np.zeros(n, dtype=np.int64)
+    for q in range(n):
         # Partners are taken to be no larger, so that each pair comes up once.
         need = -(-num * sizes[q] // den)
         lists = by_owner[own[q]:own[q + 1]]
@@ -114,27 +126,38 @@ def linked_pairs(sets: list[np.ndarray], slices: np.ndarray | None = None) -> li
         longest = int(lengths[lists[-1]])
         aside = min(int(need / (0.01 * np.log2(longest) + 1)), int(need) - 1)
         short, long = lists[:len(lists) - aside], lists[len(lists) - aside:]
-        span = lengths[short]
-        at = np.arange(span.sum()) + np.repeat(heads[short] - np.concatenate(([0], np.cumsum(span)[:-1])), span)
-        common = np.bincount(postings[at], minlength=n)  # merges the short lists
-        ok = (common >= need - aside) & (joined.label != joined.label[q]) & (num * sizes[q] <= den * sizes)
-        ok &= (sizes < sizes[q]) | ((sizes == sizes[q]) & (np.arange(n) != q))
+        common = merged(short)
+        ok = (common >= need - aside) & (num * sizes[q] <= den * sizes)
+        ok &= (sizes < sizes[q]) | ((sizes == sizes[q]) & (np.arange(n) < q))
         if slices is not None:
             ok &= slices != slices[q]
+        for number in elsewhere[q].tolist() if elsewhere else ():
+            ok[left_out[number]] = False
         found = np.flatnonzero(ok)
         if not len(found):
             continue
         counts = common[found]
-        for part in range(0, len(found), 64):
-            few = found[part:part + 64]
-            keys = long[:, None] * n + few[None, :]
+        if 4 * len(found) * len(long) > lengths[long].sum():
+            counts += merged(long)[found]
+        else:
+            keys = long[:, None] * n + found[None, :]
             hit = np.searchsorted(probes, keys)
-            counts[part:part + 64] += (probes[np.minimum(hit, len(probes) - 1)] == keys).sum(axis=0)
-        for p in found[counts * (num + den) >= num * (sizes[q] + sizes[found])].tolist():
-            if joined.label[p] != joined.label[q]:
-                joined.join(p, q)
-                links.append((q, p))
-    return links
+            counts += (probes[np.minimum(hit, len(probes) - 1)] == keys).sum(axis=0)
+        near = found[counts * (num + den) >= num * (sizes[q] + sizes[found])]
+        linked[q] += copies[near].sum()
+        linked[near] += copies[q]
+        for p in near[joined.label[near] != joined.label[q]].tolist():
+            joined.join(p, q)
+    return linked, joined.label
+
+
+def _owners_by_number(numbers: list[np.ndarray]) -> dict[int, np.ndarray]:
+    """The positions in ``numbers`` that hold each number."""
+    found: dict[int, list[int]] = {}
+    for i, some in enumerate(numbers):
+        for x in some.tolist():
+            found.setdefault(x, []).append(i)
+    return {x: np.array(at) for x, at in found.items()}
 
 
 def shingle_signatures(documents: DataFrame) -> DataFrame:
@@ -148,39 +171,46 @@ def shingle_signatures(documents: DataFrame) -> DataFrame:
 
 
 def _search_blocks(spread: DataFrame) -> DataFrame:
-    """Links ``a, b`` between set ids, searched in each (leader, low, high) task."""
+    """``a, b, n`` for each linked set of each (leader, low, high) task.
+
+    ``a`` is linked with ``n`` documents there, and ``b`` is in its component.
+    """
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, ids, sets, slices = None, [], [], []
+        task, ids, sets, copies, slices, earlier = None, [], [], [], [], []
 
         def links():
-            same = task[1] == task[2]
-            pairs = linked_pairs(sets, None if same else np.array(slices)) if len(sets) > 1 else []
-            return [(ids[a], ids[b]) for a, b in pairs]
+            if len(sets) < 2:
+                return []
+            linked, label = count_links(sets, np.array(copies), None if task[1] == task[2] else np.array(slices), earlier)
+            return [(ids[a], ids[label[a]], int(linked[a])) for a in np.flatnonzero(linked)]
 
         for b in batches:
             out = []
-            for leader, low, high, piece, sid, blob in zip(b["leader"], b["low"], b["high"], b["piece"], b["set_id"], b["shingles"]):
+            for leader, low, high, piece, sid, before, n, blob in zip(*(b[c] for c in b.columns)):
                 if (leader, low, high) != task:
                     out += links() if task else []
-                    task, ids, sets, slices = (leader, low, high), [], [], []
+                    task, ids, sets, copies, slices, earlier = (leader, low, high), [], [], [], [], []
                 ids.append(sid)
                 sets.append(np.frombuffer(blob, dtype=np.uint64))
+                copies.append(n)
                 slices.append(piece == high)
+                earlier.append(np.asarray(before, dtype=np.int64))
             if out:
-                yield pd.DataFrame(out, columns=["a", "b"])
+                yield pd.DataFrame(out, columns=["a", "b", "n"])
         if task and (out := links()):
-            yield pd.DataFrame(out, columns=["a", "b"])
+            yield pd.DataFrame(out, columns=["a", "b", "n"])
 
     keys = ["leader", "low", "high"]
     return (spread.repartition(*keys).sortWithinPartitions(*keys)
-            .select(*keys, "piece", "set_id", "shingles").mapInPandas(search, "a long, b long"))
+            .select(*keys, "piece", "set_id", "earlier", "copies", "shingles").mapInPandas(search, "a long, b long, n long"))
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every document.
+    """``doc_id, n_shingles, component_id, n_links`` for every document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the
-    document's own included.
+    document's own included. ``n_links`` counts the other documents that the
+    document itself is linked with.
     """
     signed = shingle_signatures(documents).checkpoint(eager=True)
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"),
@@ -188,14 +218,17 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     keys = classes.select("set_id", F.explode("bands").alias("key"))
     leaders = (keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.count(F.lit(1)).alias("n"))
                .where("n > 1").select("key", "leader"))
-    blocks = keys.join(leaders, "key").select("leader", "set_id").distinct().checkpoint(eager=True)
+    # A class has at most BANDS leaders; pairs that share an earlier one are searched there.
+    blocks = (keys.join(leaders, "key").groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
+              .select("set_id", "leaders", F.explode("leaders").alias("leader"))
+              .select("leader", "set_id", F.filter("leaders", lambda x: x < F.col("leader")).alias("earlier")).checkpoint(eager=True))
 
     slices = (blocks.groupBy("leader").agg(F.count(F.lit(1)).alias("n"))
               .select("leader", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("pieces")))
     piece = F.pmod(F.xxhash64("set_id"), F.col("pieces")).cast("int")
     spread = (blocks.join(slices, "leader").withColumn("piece", piece)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-              .select("leader", "set_id", "piece", F.least("piece", "other").alias("low"),
+              .select("leader", "set_id", "earlier", "piece", F.least("piece", "other").alias("low"),
                       F.greatest("piece", "other").alias("high")))
 
     def start():
@@ -203,22 +236,26 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         return lambda texts: ((set_id(s), s.tobytes()) if len(s) else (None, None) for s in hasher.sets(texts))
 
     met = blocks.select("set_id").distinct()
-    wanted = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")).join(met, "set_id")
+    firsts = (signed.where("n_shingles > 0").groupBy("set_id")
+              .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
+    wanted = firsts.join(met, "set_id")
     sets = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set_id", "text"))
+            .join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set_id", "copies", "text"))
     sets = (add_columns(sets, ["text"], {"found_id": "long", "shingles": "binary"}, start)
-            .where("found_id = set_id").select("set_id", "shingles").dropDuplicates(["set_id"]))  # ids may repeat over texts
+            .where("found_id = set_id").select("set_id", "copies", "shingles").dropDuplicates(["set_id"]))  # ids may repeat over texts
     links = _search_blocks(spread.join(sets, "set_id")).checkpoint(eager=True)
 
     joined = connected_components(links, "a", "b")
-    firsts = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    linked = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n").alias("n"))
     groups = (firsts.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
+              .withColumn("component", F.coalesce("component", "set_id")).join(linked, "set_id", "left")
+              .withColumn("n_links", F.col("copies") - 1 + F.coalesce("n", F.lit(0))))
     named = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(named, "component").select("set_id", "component_id")
+    named = groups.join(named, "component").select("set_id", "component_id", "n_links")
     return (signed.join(named, "set_id", "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
