@@ -16,6 +16,10 @@ PAGES = {
     f"<p>{PROSE}</p></div><div class='cookie-notice'><p>{PROSE}</p></div><section id=comments><p>{PROSE}</p></section>": f"{PROSE} Short. {PROSE}",
     f"<div><a href=1>One</a> <a href=2>Two</a> <a href=3>Three</a></div><p>{PROSE}</p><p>{PROSE}</p><p>So be it.</p><p>{PROSE}</p>": f"{PROSE} {PROSE} So be it. {PROSE}",
     f"<article>{PROSE}<aside>Related: that</aside><table><tr><td>x1<td>y1</table><p>cut off &am": f"{PROSE} x1 y1 cut off &am",
+    f"<div class='content has-sidebar'><article><p>{PROSE}</p></article><div class=sidebar><p>{PROSE}</p></div></div>": PROSE,
+    f"<article class='post category-legal'><p>{PROSE}</p></article>": PROSE,
+    f"<div class=has-banner><main id=search-share><p>{PROSE}</p></main></div><aside><article><p>{PROSE}</p></article></aside>": PROSE,
+    f"<article><p>{PROSE}</p><div class=comments><article><p>{PROSE}</p></article></div></article>": PROSE,
     "": "", None: "", "<p> </p><script>x": "",
 }
 

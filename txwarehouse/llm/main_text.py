@@ -9,6 +9,11 @@ by edges, more strongly the closer they are in the document tree, so a short
 line between two paragraphs follows them. The minimum cut is the labelling with
 the lowest total cost.
 
+Names are weaker cues than tags: a wrapper of class ``has-sidebar`` may hold the
+whole page. So an ``article`` or ``main`` begins content again inside an element
+that only its class or id marks as boilerplate, whatever its own names say. An
+article in such a part of another article is a comment or a teaser, and stays out.
+
 Defined results: a null or empty page, and one without text, gives an empty
 string; unclosed and stray tags are tolerated; repeated rows are extracted each;
 an empty table gives no rows; extra columns are ignored.
@@ -59,6 +64,8 @@ class Element:
     depth: int
     cue: int  # 1 inside content, -1 inside boilerplate, 0 unknown
     silent: bool
+    closed: bool = False  # no article or main begins content in here
+    in_article: bool = False
 
 
 @dataclass
@@ -87,7 +94,9 @@ class BlockParser(HTMLParser):
         if tag == "br":
             self.blocks[-1].pieces.append(" ")
         if tag not in VOID_TAGS:
-            self.top = Element(tag, self.top, self.top.depth + 1, self._cue(tag, dict(attrs)), self.top.silent or tag in SILENT_TAGS)
+            cue, closed = self._cue(tag, dict(attrs))
+            self.top = Element(tag, self.top, self.top.depth + 1, cue, self.top.silent or tag in SILENT_TAGS, closed,
+                               self.top.in_article or tag == "article")
             self.links += tag == "a"
         if tag in BLOCK_TAGS:
             self.blocks.append(Block(self.top))
@@ -122,18 +131,25 @@ class BlockParser(HTMLParser):
             if element.tag in BLOCK_TAGS:
                 self.blocks.append(Block(self.top))
 
-    def _cue(self, tag: str, attrs: dict[str, str | None]) -> int:
+    def _cue(self, tag: str, attrs: dict[str, str | None]) -> tuple[int, bool]:
+        """The ``cue`` and ``closed`` of a new element."""
+        above = self.top
         if tag in ("html", "body"):  # their classes describe the whole layout
-            return 0
+            return 0, False
         names = " ".join(attrs.get(a) or "" for a in ("class", "id", "role", "itemprop"))
         words = {w.lower() for w in _NAME_PART.findall(names)} | set(names.lower().split())
-        if tag == "header" and self.top.cue > 0 and not words & BOILERPLATE_WORDS:
-            return self.top.cue  # an article's own heading
-        if words & BOILERPLATE_WORDS or tag in BOILERPLATE_TAGS or "hidden" in attrs:
-            return -1
-        if self.top.cue >= 0 and (tag in CONTENT_TAGS or words & CONTENT_WORDS):
-            return 1
-        return self.top.cue
+        if tag == "header" and above.cue > 0 and not words & BOILERPLATE_WORDS:
+            return above.cue, above.closed  # an article's own heading
+        role = set((attrs.get("role") or "").lower().split())
+        if tag in BOILERPLATE_TAGS or "hidden" in attrs or role & BOILERPLATE_WORDS:
+            return -1, True
+        if tag in CONTENT_TAGS:
+            return (-1, True) if above.closed else (1, False)
+        if words & BOILERPLATE_WORDS:
+            return -1, above.closed or above.in_article
+        if above.cue >= 0 and words & CONTENT_WORDS:
+            return 1, above.closed
+        return above.cue, above.closed
 
 
 def content_evidence(block: Block, text: str) -> float:
