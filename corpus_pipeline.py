@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwarehouse.llm import contamination, language, mixing, near_duplicates, sharding
-from txwarehouse.llm.tables import read_table
+from txwarehouse.llm.tables import free_name, read_table
 
 MIN_FAMILIAR = 0.5
 SHARE_KEPT = 0.9
@@ -36,13 +36,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id.
 
-    Rows that share an id and their group count as one document. Rows without an
-    id can't be told apart by it, so they all stay.
+    Rows are told apart by id and text together, so ids may be missing or repeat:
+    different texts under one id each count for their own group.
     """
-    groups = near_duplicates.near_duplicate_components(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    row = free_name(docs, "row_key")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))  # the same whenever it is computed again
+    groups = near_duplicates.near_duplicate_components(keyed.select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(row), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")
+    kept = keyed.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first).select(F.col(f"first.{row}").alias(row))
+    return keyed.join(kept.distinct(), row).dropDuplicates([row, "doc_id", "text"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

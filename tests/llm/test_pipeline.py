@@ -46,6 +46,14 @@ def test_texts_in_an_unlearned_language_are_dropped(spark, scratch):
     assert {r["doc_id"] for r in cp.keep_known_languages(spark, one, scratch).collect()} == set(range(0, 120, 2))
 
 
+def test_one_document_of_each_group_stays_whatever_the_ids(spark, scratch):
+    one, two, three = (" ".join(f"{k}{i}" for i in range(40)) for k in "abc")
+    rows = [(7, one), (7, two), (7, two), (3, two + " end"), (None, one + " end"), (None, three), (None, three + " end"), (None, three)]
+    docs = spark.createDataFrame([(d, t, "en", "s", 1) for d, t in rows], SCHEMA)
+    got = [(r["doc_id"], r["text"][0]) for r in cp.drop_near_duplicates(spark, docs, scratch).collect()]
+    assert sorted(got, key=str) == [(3, "b"), (7, "a"), (None, "c")]
+
+
 def test_held_out_documents_stay(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet").where("text rlike '[A-Za-z]'")
     assert cp.keep_known_languages(spark, docs, sf_mid).count() == docs.count()
