@@ -40,7 +40,7 @@ from txwarehouse.llm.tables import read_table, staged
 
 PIECE = 1 << 20  # bytes of a text that are split at once
 HELD = 400_000  # distinct terms that a task counts before it hands them on
-CELLS = 2_000_000  # shares that meet in one block
+CELLS = 200_000  # shares that meet in one block
 TERM = ["digest", "split"]
 
 # Letters stay (A-Z in lower case), bytes beyond ASCII too; everything else parts terms.
