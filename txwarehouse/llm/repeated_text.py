@@ -192,8 +192,12 @@ def _sort_shard(width: int):
     """Repeated stretches of one shard; its rows arrive in order of their place in the corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places: list[pa.RecordBatch] = []
+        last = None
         with tempfile.TemporaryFile() as file:
             for batch in batches:
+                rows = [last, *zip(*(batch.column(i).to_pylist() for i in range(3)))]
+                last = rows[-1]
+                batch = batch.filter(pa.array([a != b for a, b in zip(rows, rows[1:])], pa.bool_()))  # repeated documents count once
                 for piece in batch.column(3).to_pylist():
                     file.write((np.frombuffer(piece, dtype=np.uint8).astype(np.uint16) + 2).tobytes() + b"\1\0")
                 places.append(batch.select([0, 1, 2, 4]))
@@ -237,7 +241,7 @@ def _fetch(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, copy, text, asked in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                data = text.encode("utf-8", "surrogatepass")
+                data = (text or "").encode("utf-8", "surrogatepass")
                 columns = [[a[k] for a in asked] for k in ("first", "windows", "route")]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([doc] * len(asked), pa.int64()), pa.array([copy] * len(asked), pa.int64()), pa.array(columns[0], pa.int64()),
@@ -247,7 +251,7 @@ def _fetch(width: int):
     return run
 
 
-def _joined():
+def _merged():
     """Spans in order, those that touch joined."""
     def run(spans: list[list[dict]]) -> Iterator[tuple[list[dict]]]:
         for found in spans:
@@ -282,18 +286,21 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     asked = pieces.where("not later").distinct()
     size = asked.agg(F.sum(F.col("windows") + width)).first()[0] or 0
     wanted = asked.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("first", "windows", "route")).alias("asked"))
-    same = F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.copy") == F.col("w.copy"))
-    fetched = (texts.dropDuplicates(["doc_id", "copy"]).alias("t").join(wanted.alias("w"), same)
-               .select("t.doc_id", "t.copy", "t.text", "w.asked")
+
+    def joined(side: DataFrame, how: str) -> DataFrame:
+        same = F.col("d.doc_id").cast("long").eqNullSafe(F.col("s.doc_id")) & (F.col(f"d.`{copy}`") == F.col("s.copy"))
+        return docs.alias("d").join(side.alias("s"), same, how)
+
+    # Documents are shuffled the same way for both joins, so Spark does it once if no other column is kept.
+    fetched = (joined(wanted, "inner").select("s.doc_id", "s.copy", "d.text", "s.asked")
                .mapInArrow(_fetch(width), "doc_id long, copy long, first long, piece binary, windows long, route long"))
     sorted_ = (fetched.repartition(int(size // SHARD) + 1, "route").sortWithinPartitions("doc_id", "copy", "first")
                .select("doc_id", "copy", "first", "piece", "windows").mapInArrow(_sort_shard(width), "doc_id long, copy long, first long, until long"))
 
     found = known.unionByName(sorted_).groupBy("doc_id", "copy").agg(F.collect_list(F.struct("first", "until")).alias("found"))
-    found = add_columns(found, ["found"], {"spans": "array<struct<first:long,until:long>>"}, _joined).alias("f")
-    same = F.col("d.doc_id").cast("long").eqNullSafe(F.col("f.doc_id")) & (F.col(f"d.`{copy}`") == F.col("f.copy"))
+    found = add_columns(found, ["found"], {"spans": "array<struct<first:long,until:long>>"}, _merged)
     kept = [F.col(f"d.`{c}`") for c in docs.columns if c != copy]
-    return docs.alias("d").join(found, same, "left").select(*kept, F.col("f.spans").alias(spans))
+    return joined(found, "left").select(*kept, F.col("s.spans").alias(spans))
 
 
 def without_spans(text: str | None, spans: list[dict] | None) -> bytes:
