@@ -10,12 +10,12 @@ import os
 
 import pytest
 
-from txwarehouse.plans import analytics, answers, marts, quality
+from txwarehouse.plans import analytics, answers, behaviour, marts, money, quality
 from txwarehouse.streaming import jobs as streaming
 
 from support import compare
 
-BATCH = [(mod, name[:-4].lower()) for mod in (answers, analytics, marts, quality)
+BATCH = [(mod, name[:-4].lower()) for mod in (answers, analytics, marts, quality, money, behaviour)
          for name in dir(mod) if name.endswith("_SQL") and not name.startswith("_")]
 
 

@@ -24,7 +24,7 @@ executor recomputes from the checkpoint, not from the sources.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,26 +55,62 @@ def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name
             .drop(GROUP, BUCKET, "_off"))
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], by: str, value: Column, name: str) -> DataFrame:
-    """Sum of ``value`` over rows of the same key at or before each row's
-    ``by`` (a timestamp, say), rows tied on it included (a RANGE frame)."""
-    g = in_buckets(df, keys, [by]).withColumn("_val", value)
-    sums = g.groupBy(GROUP, BUCKET).agg(F.sum("_val").alias("_s"))
-    offsets = sums.select(GROUP, BUCKET, F.sum("_s").over(_earlier()).alias("_off"))
+def running_sums(df: DataFrame, keys: Sequence[str], by: str, values: Mapping[str, Column]) -> DataFrame:
+    """Sums of ``values`` (name to column) over rows of the same key at or before
+    each row's ``by`` (a timestamp, say), rows tied on it included (a RANGE frame)."""
+    g = in_buckets(df, keys, [by]).withColumns({f"_val_{n}": v for n, v in values.items()})
+    sums = g.groupBy(GROUP, BUCKET).agg(*[F.sum(f"_val_{n}").alias(f"_s_{n}") for n in values])
+    offsets = sums.select(GROUP, BUCKET, *[F.sum(f"_s_{n}").over(_earlier()).alias(f"_off_{n}") for n in values])
     inner = (Window.partitionBy(GROUP, BUCKET).orderBy(by)
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    vtype = df.select(value.alias("v")).schema["v"].dataType
-    # Adding two decimal(38, s) values would widen past 38 digits and drop a
-    # digit of scale; one digit less of headroom keeps the sum exact.
-    if isinstance(vtype, DecimalType) and vtype.precision >= 38:
-        vtype = DecimalType(37, vtype.scale)
-    elif not isinstance(vtype, DecimalType):
-        vtype = sums.schema["_s"].dataType
-    zero = F.lit(0).cast(vtype)
-    return (g.join(offsets, [GROUP, BUCKET])
-            .withColumn(name, F.coalesce(F.sum("_val").over(inner).cast(vtype), zero)
-                        + F.coalesce(F.col("_off").cast(vtype), zero))
-            .drop(GROUP, BUCKET, "_off", "_val"))
+
+    def total(name: str) -> Column:
+        vtype = g.schema[f"_val_{name}"].dataType
+        # Adding two decimal(38, s) values would widen past 38 digits and drop a
+        # digit of scale; one digit less of headroom keeps the sum exact.
+        if isinstance(vtype, DecimalType) and vtype.precision >= 38:
+            vtype = DecimalType(37, vtype.scale)
+        elif not isinstance(vtype, DecimalType):
+            vtype = sums.schema[f"_s_{name}"].dataType
+        zero = F.lit(0).cast(vtype)
+        return (F.coalesce(F.sum(f"_val_{name}").over(inner).cast(vtype), zero)
+                + F.coalesce(F.col(f"_off_{name}").cast(vtype), zero))
+
+    return (g.join(offsets, [GROUP, BUCKET]).withColumns({n: total(n) for n in values})
+            .drop(GROUP, BUCKET, *[f"{p}_{n}" for n in values for p in ("_off", "_val")]))
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], by: str, value: Column, name: str) -> DataFrame:
+    """:func:`running_sums` of a single value."""
+    return running_sums(df, keys, by, {name: value})
+
+
+def max_before(df: DataFrame, keys: Sequence[str], by: Sequence[str], value: Column, name: str) -> DataFrame:
+    """The greatest ``value`` of the rows of the same key before each row, null for the first.
+
+    ``by`` must order the rows of a key without ties.
+    """
+    g = in_buckets(df, keys, by).withColumn("_val", value)
+    carry = (g.groupBy(GROUP, BUCKET).agg(F.max("_val").alias("_top"))
+             .select(GROUP, BUCKET, F.max("_top").over(_earlier()).alias("_carry")))
+    inner = Window.partitionBy(GROUP, BUCKET).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    return (g.join(carry, [GROUP, BUCKET]).withColumn(name, F.greatest(F.max("_val").over(inner), "_carry"))
+            .drop(GROUP, BUCKET, "_carry", "_val"))
+
+
+def last_known(df: DataFrame, keys: Sequence[str], by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Adds the latest non-null value of each of ``values``, up to and including each row.
+
+    ``by`` must order the rows of a key without ties.
+    """
+    g = in_buckets(df, keys, by).withColumns({f"_val_{n}": v for n, v in values.items()})
+    latest = g.groupBy(GROUP, BUCKET).agg(*[
+        F.max_by(f"_val_{n}", F.when(F.col(f"_val_{n}").isNotNull(), F.struct(*by))).alias(f"_end_{n}") for n in values])
+    carry = latest.select(GROUP, BUCKET, *[F.last(f"_end_{n}", ignorenulls=True).over(_earlier()).alias(f"_carry_{n}") for n in values])
+    inner = Window.partitionBy(GROUP, BUCKET).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (g.join(carry, [GROUP, BUCKET])
+            .withColumns({n: F.coalesce(F.last(f"_val_{n}", ignorenulls=True).over(inner), f"_carry_{n}") for n in values})
+            .drop(GROUP, BUCKET, *[f"{p}_{n}" for n in values for p in ("_carry", "_val")]))
 
 
 def neighbours(df: DataFrame, keys: Sequence[str], by: Sequence[str], before: str, after: str) -> DataFrame:
