@@ -47,7 +47,7 @@ SAMPLE = 500
 COMMON = 0.01  # share of the sampled documents that makes a string common
 SEGMENT = 1 << 20  # bytes hashed at once
 LONGEST = 4096  # windows in a piece
-SHARD = 16 << 20  # bytes of text in a shard
+SHARD = 3 << 20  # bytes of text in a shard, so that most fit into memory
 HELD = 1 << 22  # suffixes that a shard keeps in memory
 _MARKS = 1 << 20
 
