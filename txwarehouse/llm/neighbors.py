@@ -10,13 +10,16 @@
    vector is put into one leaf per tree.
 3. A query descends all trees through one shared priority queue: whichever
    unexplored branch, in any tree, has the smallest distance to its split comes
-   next, until ``visited`` of all leaves are found.
-4. Queries meet the vectors of their leaves in one task per leaf (large leaves
-   are split into blocks), where exact inner products in double precision rank
-   the candidates.
+   next. How many leaves that takes is measured: some vectors of the sample are
+   searched for, and enough leaves are visited to find ``FOUND`` of their true
+   neighbours in the sample.
+4. Queries meet the vectors in blocks of both. A vector that shares no leaf with a
+   query is no candidate. The others are shortlisted by a matrix product, and exact
+   inner products in double precision rank the shortlist. So a block returns one
+   short list for a query, however many leaves the query visits.
 
-The trees are fitted on a sample of at most ``SAMPLE`` vectors; every row is
-indexed at any size of the table.
+The trees are fitted on a sample of at most ``SAMPLE`` vectors, with at least
+``FEWEST`` of them in each leaf; every row is indexed at any size of the table.
 
 Defined results: vectors that are null, all zeros, not of the most common
 length, or that hold a null or non-finite component take no part, neither as
@@ -28,21 +31,25 @@ ignored.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txwarehouse.llm.tables import add_columns, read_table
 
 TREES = 8
-LEAF = 256  # trees stop at leaves of this size...
-MAX_DEPTH = 5  # ...or at this depth: a query visits a share of all leaves, and each sends it a list
+LEAF = 128  # vectors in a leaf, while the sample is large enough to find the splits
 SAMPLE = 65_536
-VISITED = 0.16
-BLOCK = 20_000
+FEWEST = 16
+TRIED = 64  # vectors of the sample that show how many leaves to visit
+FOUND = 0.95
+BLOCK = 16_384  # vectors, or queries, in one task
+STRIP = 128  # queries scored at once
+DENSE = 0.2  # share of candidates above which one product with all vectors costs less than picking them
 
 
 @dataclass
@@ -106,15 +113,46 @@ def grow_forest(sample: np.ndarray, depth: int, longest: float, trees: int = TRE
     return forest
 
 
-def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact to the order of summation: a pair's value doesn't depend on its batch."""
-    total = np.zeros((len(queries), len(vectors)))
-    for k in range(vectors.shape[1]):
-        total += queries[:, k, None] * vectors[None, :, k]
-    return total
+def leaves_needed(forest: Forest, sample: np.ndarray, k: int) -> int:
+    """How many leaves a search visits to find ``FOUND`` of the ``k`` nearest vectors of the sample."""
+    placed, every = forest.leaves(sample), len(forest.normals) * 2**forest.depth
+    first = []
+    for query in np.random.default_rng(19).choice(len(sample), min(TRIED, len(sample)), replace=False):
+        turn = np.zeros((len(forest.normals), 2**forest.depth), dtype=np.int64)
+        for n, (t, leaf) in enumerate(forest.search(sample[query], every)):
+            turn[t, leaf] = n + 1
+        score = sample @ sample[query]
+        score[query] = -np.inf
+        near = np.argsort(-score)[:min(k, len(sample) - 1)]
+        first += turn[np.arange(len(turn)), placed[near]].min(axis=1).tolist()
+    return int(np.quantile(first, FOUND)) + 1 if first else every
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, visited: float = VISITED) -> DataFrame:
+def shortlist(queries: np.ndarray, visited: list[np.ndarray], vectors: np.ndarray, placed: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the places and exact scores of the ``k`` best candidates, and of those about as good.
+
+    ``visited`` holds each query's leaves, ``placed`` the leaves of each vector (one per tree).
+    """
+    leaves = int(placed.max()) + 1
+    reach = np.linalg.norm(vectors, axis=1).max()
+    for at in range(0, len(queries), STRIP):
+        strip, products = queries[at:at + STRIP], None
+        for query, own, row in zip(strip, visited[at:at + STRIP], range(len(strip))):
+            marked = np.zeros(leaves, dtype=bool)
+            marked[own[own < leaves]] = True
+            candidates = np.flatnonzero(marked[placed].any(axis=1))
+            if len(candidates) > DENSE * len(vectors):
+                products = strip @ vectors.T if products is None else products
+                rough = products[row, candidates]
+            else:
+                rough = vectors[candidates] @ query
+            if len(candidates) > k:
+                slack = 1e-12 * reach * np.linalg.norm(query)  # more than rounding can change
+                candidates = candidates[rough >= np.partition(rough, -k)[-k] - slack]
+            yield candidates, (vectors[candidates] * query).sum(axis=1)
+
+
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` nearest vectors found for each query, without the query's own id.
 
     Both tables have ``vec_id, embedding``. Returns ``query_id, rank, vec_id,
@@ -132,56 +170,59 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, visited
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     distinct = distinct.where(F.col("length") == size["length"])
     sample = _matrix(distinct.orderBy("hash").limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks())
-    depth = int(max(0, min(MAX_DEPTH, np.log2(size["n"] / LEAF))))
-    forest = spark.sparkContext.broadcast(grow_forest(sample, depth, float(np.sqrt(size["s"]))))
-    leaves = max(1, int(np.ceil(visited * TREES * 2**depth)))
-    blocks = int(np.ceil(size["n"] / 2**depth / BLOCK))
+    depth = int(max(0, min(np.log2(size["n"] / LEAF), np.log2(len(sample) / FEWEST))))
+    grown = grow_forest(sample, depth, float(np.sqrt(size["s"])))
+    wanted = leaves_needed(grown, sample, k)
+    forest = spark.sparkContext.broadcast(grown)
 
     def place():
-        return lambda embeddings: ((x.tolist(),) for x in forest.value.leaves(np.array(embeddings, dtype=np.float64))) if embeddings else ()
+        def number(embeddings):
+            if embeddings:
+                found = forest.value.leaves(np.array(embeddings, dtype=np.float64)) + np.arange(TREES) * 2**depth
+                yield from ((x,) for x in found.tolist())
+        return number
 
     def route():
         def search(embeddings):
             for e in embeddings:
-                found = forest.value.search(np.array(e, dtype=np.float64), leaves)
-                yield ([t * 2**depth + leaf for t, leaf in found],)
+                yield ([t * 2**depth + leaf for t, leaf in forest.value.search(np.array(e, dtype=np.float64), wanted)],)
         return search
 
     asked = _usable(queries).distinct().withColumn("hash", F.xxhash64("embedding"))
     asked = asked.join(distinct.select("hash", "embedding", F.element_at("ids", 1).alias("entry")), ["hash", "embedding"], "left")
     # Queries that are no rows of the table have no entry; they stand for themselves.
-    asked = asked.withColumn("entry", F.coalesce(F.col("entry"), -F.col("vec_id") - 1)).where(F.size("embedding") == size["length"])
+    asked = (asked.withColumn("entry", F.coalesce(F.col("entry"), -F.col("vec_id") - 1)).where(F.size("embedding") == size["length"])
+             .checkpoint(eager=True))
     entries = asked.groupBy("entry").agg(F.first("embedding").alias("embedding"))
+    blocks = [int(np.ceil(n / BLOCK)) or 1 for n in (size["n"], asked.count())]
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     indexed = (add_columns(distinct.select("ids", "embedding"), ["embedding"], {"leaves": "array<long>"}, place)
-               .withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(blocks)))
-               .select("ids", "embedding", "block", F.posexplode("leaves").alias("tree", "leaf"))
-               .select("ids", "embedding", "block", (F.col("tree") * 2**depth + F.col("leaf")).alias("leaf")))
+               .withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(blocks[0])).cast("int")).withColumn("part", every(blocks[1])))
     routed = (add_columns(entries, ["embedding"], {"leaves": "array<long>"}, route)
-              .select("entry", "embedding", F.explode("leaves").alias("leaf"))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))))
+              .withColumn("part", F.pmod(F.xxhash64("entry"), F.lit(blocks[1])).cast("int")).withColumn("block", every(blocks[0])))
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
             return _NOTHING
-        queries_, ids = left["entry"].to_numpy(), right["ids"].to_pylist()
+        ids = right["ids"].to_pylist()
         first = np.array([i[0] for i in ids])
-        wanted, known = (_matrix(t["embedding"].combine_chunks()) for t in (left, right))
+        wanted_, known, placed = (_matrix(t.combine_chunks()) for t in (left["embedding"], right["embedding"], right["leaves"]))
+        visited = [np.array(v) for v in left["leaves"].to_pylist()]
         out = []
-        for at in range(0, len(wanted), 128):
-            scores = inner_products(wanted[at:at + 128], known)
-            for entry, row in zip(queries_[at:at + 128].tolist(), scores):
-                best = np.flatnonzero(row >= np.partition(row, -k - 1)[-k - 1]) if len(row) > k + 1 else np.arange(len(row))
-                best = best[np.lexsort((first[best], -row[best]))][:k + 1]
-                out.append((entry, [ids[i] for i in best.tolist()], row[best].tolist()))
+        for entry, (places, scores) in zip(left["entry"].to_pylist(), shortlist(wanted_, visited, known, placed.astype(np.int64), k + 1)):
+            best = np.lexsort((first[places], -scores))[:k + 1]
+            out.append((entry, [ids[i] for i in places[best].tolist()], scores[best].tolist()))
         return pa.Table.from_arrays([pa.array([r[c] for r in out], t) for c, t in enumerate(_NOTHING.schema.types)], schema=_NOTHING.schema)
 
-    found = (routed.groupBy("leaf", "block").cogroup(indexed.groupBy("leaf", "block"))
+    found = (routed.groupBy("part", "block").cogroup(indexed.groupBy("part", "block"))
              .applyInArrow(rank, "entry long, ids array<array<long>>, scores array<double>"))
-    # Each leaf sends at most k + 1 entries for a query, and a query visits a bounded number of leaves.
+    # Each block sends at most k + 1 entries for a query.
     ranked = Window.partitionBy("entry").orderBy(F.desc("score"), "vec_id")
     best = (found.select("entry", F.explode(F.arrays_zip("ids", "scores")).alias("c"))
-            .select("entry", F.col("c.scores").alias("score"), F.explode("c.ids").alias("vec_id")).distinct()
+            .select("entry", F.col("c.scores").alias("score"), F.explode("c.ids").alias("vec_id"))
             .withColumn("n", F.row_number().over(ranked)).where(F.col("n") <= k + 1)
             .groupBy("entry").agg(F.array_sort(F.collect_list(F.struct("n", "vec_id", "score"))).alias("near")))
     return (asked.select(F.col("vec_id").alias("query_id"), "entry").join(best, "entry")
