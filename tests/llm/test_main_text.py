@@ -20,6 +20,11 @@ PAGES = {
     f"<article class='post category-legal'><p>{PROSE}</p></article>": PROSE,
     f"<div class=has-banner><main id=search-share><p>{PROSE}</p></main></div><aside><article><p>{PROSE}</p></article></aside>": PROSE,
     f"<article><p>{PROSE}</p><div class=comments><article><p>{PROSE}</p></article></div></article>": PROSE,
+    f"<main><article><p>{PROSE}</p></article><section class=comments><article><p>{PROSE}</p></article></section></main>": PROSE,
+    f"<main><article><p>{PROSE}</p></article><article class='comment byuser'><p>{PROSE}</p></article></main>": PROSE,
+    f"<div class='content has-comments'><article><p>{PROSE}</p></article></div>": PROSE,
+    f"<article><h2 class='share-price'>Prices</h2><p class=notice-period>{PROSE}</p><p class=ad>{PROSE}</p></article>": f"Prices {PROSE}",
+    f"<article><p>{PROSE} <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math></p></article>": f"{PROSE} x=1",
     "": "", None: "", "<p> </p><script>x": "",
 }
 

@@ -59,6 +59,17 @@ def test_held_out_documents_stay(spark, sf_mid):
     assert cp.keep_known_languages(spark, docs, sf_mid).count() == docs.count()
 
 
+def test_columns_of_the_input_are_left_alone(spark, scratch):
+    rows, passage = made_up_corpus()
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(*r, "example.org", -1, "k") for r in rows[:120]], f"{SCHEMA}, domain string, words int, row_key string")
+    columns = docs.columns
+    for _, stage in cp.STAGES:
+        docs = stage(spark, docs, scratch).checkpoint()
+        assert docs.columns[:len(columns)] == columns
+        assert {(r["domain"], r["words"], r["row_key"]) for r in docs.collect()} == {("example.org", -1, "k")}
+
+
 def test_empty_tables(spark, scratch):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")

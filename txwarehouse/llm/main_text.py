@@ -37,7 +37,7 @@ BLOCK_TAGS = set("""address article aside blockquote body center dd details dial
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody td tfoot
 th thead tr ul""".split())
 # Tags whose text is never read.
-SILENT_TAGS = set("""audio button canvas datalist head iframe math noscript object option script select style svg template
+SILENT_TAGS = set("""audio button canvas annotation annotation-xml datalist head iframe noscript object option script select style svg template
 textarea title video""".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # Tags that end an open element of the same kind.
@@ -54,6 +54,11 @@ menu modal nav navbar navigation newsletter notice notices notification pager pa
 recommended related replies responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar
 widget""".split())
 
+# What readers wrote. It follows the article, often as articles of its own.
+COMMENT_WORDS = set("comment comments discussion disqus replies responses".split())
+# Tags of running text: inside an article, only a whole class name tells that they are something else.
+TEXT_TAGS = set("blockquote h1 h2 h3 h4 h5 h6 li p pre td th".split())
+
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -86,6 +91,7 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.top = Element("", None, 0, 0, False)
         self.links = 0
+        self.articles = 0  # that have begun so far
         self.blocks = [Block(self.top)]
 
     def handle_starttag(self, tag, attrs):
@@ -98,6 +104,7 @@ class BlockParser(HTMLParser):
             self.top = Element(tag, self.top, self.top.depth + 1, cue, self.top.silent or tag in SILENT_TAGS, closed,
                                self.top.in_article or tag == "article")
             self.links += tag == "a"
+            self.articles += tag == "article"
         if tag in BLOCK_TAGS:
             self.blocks.append(Block(self.top))
 
@@ -137,12 +144,16 @@ class BlockParser(HTMLParser):
         if tag in ("html", "body"):  # their classes describe the whole layout
             return 0, False
         names = " ".join(attrs.get(a) or "" for a in ("class", "id", "role", "itemprop"))
-        words = {w.lower() for w in _NAME_PART.findall(names)} | set(names.lower().split())
+        words = set(names.lower().split())
+        if not (above.in_article and tag in TEXT_TAGS):
+            words |= {w.lower() for w in _NAME_PART.findall(names)}
         if tag == "header" and above.cue > 0 and not words & BOILERPLATE_WORDS:
             return above.cue, above.closed  # an article's own heading
         role = set((attrs.get("role") or "").lower().split())
         if tag in BOILERPLATE_TAGS or "hidden" in attrs or role & BOILERPLATE_WORDS:
             return -1, True
+        if self.articles and words & COMMENT_WORDS:
+            return -1, True
         if tag in CONTENT_TAGS:
             return (-1, True) if above.closed else (1, False)
         if words & BOILERPLATE_WORDS:

@@ -118,8 +118,12 @@ def mix_documents(documents: DataFrame, weights: Mapping[tuple[str, ...], float]
 
 
 def with_domain(documents: DataFrame) -> DataFrame:
-    """Adds ``words`` and ``domain``: ``long`` for texts of ``LONG_FORM_WORDS`` words or more, else ``short``."""
-    return documents.withColumn("words", word_count()).withColumn("domain", F.when(F.col("words") >= LONG_FORM_WORDS, "long").otherwise("short"))
+    """Adds two last columns, ``words`` and ``domain``: ``long`` for texts of ``LONG_FORM_WORDS`` words or more, else ``short``.
+
+    They get underscores where their names are taken.
+    """
+    words, domain = free_name(documents, "words"), free_name(documents, "domain")
+    return documents.withColumn(words, word_count()).withColumn(domain, F.when(F.col(words) >= LONG_FORM_WORDS, "long").otherwise("short"))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

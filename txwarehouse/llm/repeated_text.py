@@ -93,8 +93,8 @@ class Cutter:
         data = np.frombuffer(b"".join(p[2] for p in parts), dtype=np.uint8)
         ends = np.cumsum([len(p[2]) for p in parts])
         begins = np.concatenate(([0], ends[:-1]))
-        h = gram_hashes(data)
-        h |= self.common[(h & _U(_MARKS - 1)).astype(np.int64)]
+        grams = gram_hashes(data)
+        h = grams | self.common[(grams & _U(_MARKS - 1)).astype(np.int64)]
         span, need = 1, self.width - GRAM + 1
         while span < need:  # the least of ``need`` hashes in a row
             step = min(span, need - span)
@@ -120,11 +120,10 @@ class Cutter:
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTES[data] * self.up[:len(data)], out=sums[1:])
         digest = (sums[first + windows + self.width - 1] - sums[first]) * self.down[first] + windows.astype(np.uint64)
-        # Equal windows in a short piece overlap. Then the 8 bytes from its last window on also start earlier in it.
-        words = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
+        # Equal windows in a short piece overlap. Then the string that its last window starts with also starts earlier in it.
         opens = np.cumsum(windows) - windows
         inside = np.arange(windows.sum()) + np.repeat(first - opens, windows)
-        alike = words[inside] == np.repeat(words[first + windows - 1], windows)
+        alike = grams[inside] == np.repeat(grams[first + windows - 1], windows)
         loops = (np.add.reduceat(alike, opens, dtype=np.int64) > 1) | (windows > self.width - GRAM + 1)
         part = np.searchsorted(ends, first, side="right")
         owner, base = (np.array([p[k] for p in parts])[part] for k in (0, 1))
