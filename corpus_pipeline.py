@@ -56,7 +56,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draw ``SHARE_KEPT`` of the tokens by the default weights, no document twice."""
-    mixed = mixing.mix_documents(mixing.with_domain(docs), mixing.WEIGHTS, F.col("words"), SHARE_KEPT, max_epochs=1)
+    counted = mixing.with_domain(docs)
+    words, domain = counted.columns[-2:]
+    mixed = mixing.mix_documents(counted, mixing.WEIGHTS, F.col(words), SHARE_KEPT, max_epochs=1, levels=(domain, *mixing.LEVELS[1:]))
     return mixed.select(*docs.columns)
 
 

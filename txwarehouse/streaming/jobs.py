@@ -74,9 +74,11 @@ def store_changes(path: str, changes: DataFrame, batch_id: int) -> None:
     changes.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def newest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """The latest version of every key stored by :func:`store_changes`."""
+def newest(spark: SparkSession, path: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The latest version of every key stored by :func:`store_changes`, or the latest ``before`` a micro-batch."""
     rows = _read_or_empty(spark, path, f"{schema}, batch bigint")
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
     values = [c for c in rows.columns if c not in (*keys, "batch")]
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v")).select(*keys, "_v.*")
 
