@@ -10,8 +10,8 @@ seeds. Once they are in order, all others follow from them:
 2. A scan in descending order does the same for the rising suffixes, starting from
    the falling ones.
 
-The seeds themselves are ordered by the stretches of text between them. If stretches
-repeat, each gets a number, and the text of these numbers, at most half as long, is
+The seeds themselves are ordered by the stretches of text between them, which are
+sorted through the same queue. If stretches repeat, each gets a number, and the text of these numbers, at most half as long, is
 sorted the same way first.
 
 The queue carries each suffix with the length of the prefix it shares with the one
@@ -272,38 +272,68 @@ def _induced(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, shared: np
 def _seed_order(text: np.ndarray, rising: np.ndarray, held: int) -> np.ndarray:
     """The seeds of ``text`` in the order of their suffixes."""
     seeds = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
-    none = np.zeros(len(seeds), dtype=np.uint8)
-    is_seed = space(len(text), np.bool_, 8 * held)
-    is_seed[seeds] = True
-    found, at = space(len(seeds), np.int64, held), len(seeds)
-    for positions, _, _ in _induced(text, rising, seeds, none, 0, held):
-        here = positions[is_seed[positions]][::-1]
-        found[at - len(here):at] = here
-        at -= len(here)
-    found[0] = len(text) - 1  # the end of the text, which nothing induces
-    until = np.concatenate((seeds[1:], [len(text) - 1]))
-    length = space(len(text), np.int32, held)
-    length[seeds] = until - seeds + 1
-    names = np.cumsum(np.concatenate(([0], ~_same_stretch(text, found, length))))
-    if len(names) < 2 or names[-1] == len(names) - 1:
+    number, differ = _numbered_stretches(text, rising, seeds, held)
+    if differ:
+        found = space(len(seeds), np.int64, held)
+        found[number] = seeds
         return found
-    number = space(len(text), np.int64, held)
-    number[found] = names
-    return seeds[_whole_order(number[seeds], held)]
-
-
-def _same_stretch(text: np.ndarray, found: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Whether the stretch at each seed but the first equals that at the one before it."""
-    same = length[found[1:]] == length[found[:-1]]
-    open_ = np.flatnonzero(same)
-    step = 0
-    while len(open_):
-        equal = text[found[1:][open_] + step] == text[found[:-1][open_] + step]
-        same[open_[~equal]] = False
-        step += 1
-        open_ = open_[equal]
-        open_ = open_[length[found[1:][open_]] > step]
-    return same
+    return seeds[_whole_order(number, held)]
+
+
+def _numbered_stretches(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, held: int) -> tuple[np.ndarray, bool]:
+    """Numbers the stretches from each seed to the next by their order, equal ones alike.
+
+    Also tells whether all of them differ. As many characters as fit into a 63-bit key,
+    with their directions, go through the queue; only stretches that are equal so far
+    are compared further.
+    """
+    bits = (2 * int(text.max()) + 1).bit_length()
+    chars = max(1, 62 // bits)
+    until = np.append(seeds[1:], len(text) - 1)  # a stretch includes the first character of the next
+
+    def key(which: np.ndarray, step: int) -> np.ndarray:
+        out = np.zeros(len(which), dtype=np.int64)
+        for k in range(step, step + chars):
+            at = seeds[which] + k
+            inside = at <= until[which]
+            at = np.where(inside, at, 0)
+            out = (out << bits) | np.where(inside, 2 * text[at].astype(np.int64) + rising[at], 0)
+        return out
+
+    queue = Queue(held)
+    for at in range(0, len(seeds), BLOCK):
+        which = np.arange(at, min(at + BLOCK, len(seeds)))
+        queue.push((key(which, 0), which, np.zeros(len(which), dtype=np.uint8)))
+    number, used, parts = space(len(seeds), np.int64, held), 0, []
+    while True:
+        rows = queue.pop()
+        if parts and (rows is None or (sum(len(p[0]) for p in parts) >= BLOCK // 4 and rows[0][0] != parts[-1][0][-1])):
+            keys, which = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+            group = np.cumsum(np.append(0, keys[1:] != keys[:-1]))
+            open_, step = _tied(group), chars
+            open_ = open_[(seeds[which] + step <= until[which])[open_]]
+            while len(open_):
+                order = np.lexsort((key(which[open_], step), group[open_]))
+                which[open_] = which[open_][order]
+                more = key(which[open_], step)
+                new = np.zeros(len(group), dtype=np.int64)
+                new[open_[1:]] = (more[1:] != more[:-1]) & (np.diff(group[open_]) == 0)
+                group = group + np.cumsum(new)
+                step += chars
+                open_ = open_[np.isin(open_, _tied(group), assume_unique=True)]
+                open_ = open_[seeds[which[open_]] + step <= until[which[open_]]]
+            number[which] = used + group
+            used += int(group[-1]) + 1
+            parts = []
+        if rows is None:
+            return number, used == len(seeds)
+        parts.append(rows)
+
+
+def _tied(group: np.ndarray) -> np.ndarray:
+    """Places whose neighbour is in the same group."""
+    same = group[1:] == group[:-1]
+    return np.flatnonzero(np.append(same, False) | np.append(False, same))
 
 
 def _whole_order(text: np.ndarray, held: int) -> np.ndarray:
