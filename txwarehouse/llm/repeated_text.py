@@ -4,7 +4,7 @@ A byte is repeated if it lies in a stretch of ``width`` bytes that also starts
 earlier: in a document with a smaller id, or further ahead in the same one. Every such
 stretch is found, however often it occurs.
 
-1. Every window of ``width`` bytes has a *route*, the least hash of the 16-byte strings
+1. Every window of ``width`` bytes has a *route*, the least hash of the 24-byte strings
    in it. Equal windows have equal routes, wherever they are. Consecutive windows with
    one route form a piece of text.
 2. Pieces that equal an earlier one are repeated as a whole. Each task keeps only the
@@ -42,7 +42,7 @@ from txwarehouse.llm.suffix_order import descending_suffixes, space
 from txwarehouse.llm.tables import add_columns, free_name, read_table, staged
 
 WIDTH = 100
-GRAM = 16
+GRAM = 24  # a multiple of 8; shorter strings often recur in texts that share nothing else
 SAMPLE = 500
 COMMON = 0.01  # share of the sampled documents that makes a string common
 SEGMENT = 1 << 20  # bytes hashed at once
@@ -58,10 +58,15 @@ _BYTES = np.random.default_rng(23).integers(0, 2**64, 256, dtype=np.uint64)
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A 63-bit hash of the 16 bytes from each place on."""
+    """A 63-bit hash of the ``GRAM`` bytes from each place on."""
     words = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
-    h = words[:-8] * _MIX[0] + (words[8:] ^ (words[8:] >> _U(29))) * _MIX[1]
-    h ^= h >> _U(32)
+    n = len(data) - GRAM + 1
+    h = words[:n] * _MIX[0]
+    for k in range(8, GRAM, 8):
+        h ^= h >> _U(32)
+        h += words[k:k + n]
+        h *= _MIX[1]
+    h ^= h >> _U(29)
     h *= _MIX[2]
     return (h ^ (h >> _U(32))) >> _U(1)
 
@@ -267,7 +272,7 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``docs`` with one more column: spans of bytes (UTF-8) that repeat earlier text.
 
     The new column is the last one, an array of ``first, until`` (exclusive), in order;
-    null if nothing is repeated. ``width`` is at most 255 bytes.
+    null if nothing is repeated. ``width`` is from ``GRAM`` to 255 bytes.
     """
     copy, spans = free_name(docs, "copy"), free_name(docs, "repeats")
     docs = docs.withColumn(copy, F.xxhash64(F.coalesce("text", F.lit(""))))
