@@ -7,8 +7,9 @@ smaller neighbours and itself. Distances halve, so even a long chain settles
 after a number of rounds that grows with the logarithm of its length. The loop
 ends only when a round changes nothing.
 
-Each step is one partial-then-final minimum and one join, so a node with very
-many links is reduced before the shuffle and never gathered in one task. Links
+Each step is one partial-then-final minimum and one join. A node with very many
+links is reduced before the first shuffle, and its links stay where they are in
+the join, so no task gathers them. Links
 are checkpointed to the cluster's checkpoint folder after every round: the plan
 doesn't grow, and a lost executor repeats one round at most.
 """
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .skew import join_hot
+
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node, component`` for every node of an undirected graph.
@@ -33,7 +36,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     seen = None
     while (state := _fingerprint(pairs)) != seen:
         seen = state
-        pairs = _to_smallest(_to_smallest(pairs, larger=True), larger=False).checkpoint(eager=True)
+        ends = 2 * state[0]
+        pairs = _to_smallest(_to_smallest(pairs, ends, larger=True), ends, larger=False).checkpoint(eager=True)
     stars = pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return (stars.union(pairs.select(F.col("v").alias("node"), F.col("v").alias("component"))).union(alone)
             .groupBy("node").agg(F.min("component").alias("component")))
@@ -46,22 +50,23 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     addresses). Nulls are ignored. Each right value links its left nodes to the
     smallest of them, not to each other.
     """
-    e = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(left, right).distinct()
-    smallest = e.groupBy(right).agg(F.min(left).alias("_smallest"))
-    return connected_components(e.join(smallest, right), left, "_smallest").withColumnRenamed("node", left)
+    e = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(left, right).distinct().checkpoint(eager=True)
+    smallest = e.groupBy(right).agg(F.min(left).alias("_smallest"), F.count(F.lit(1)).alias("_size"))
+    return connected_components(join_hot(e, smallest, right, "_size", e.count()), left, "_smallest").withColumnRenamed("node", left)
 
 
-def _to_smallest(pairs: DataFrame, larger: bool) -> DataFrame:
+def _to_smallest(pairs: DataFrame, ends: int, larger: bool) -> DataFrame:
     """Link each node's larger (or smaller) neighbours to the smallest node it knows.
 
-    ``pairs`` and the result hold each link once, as (larger, smaller).
+    ``pairs`` and the result hold each link once, as (larger, smaller). The links
+    have at most ``ends`` ends in all.
     """
     if larger:
         near = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
     else:
         near = pairs
-    least = near.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    moved = near.join(least, "u")
+    least = near.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n")).select("u", F.least("u", "m").alias("m"), "n")
+    moved = join_hot(near, least, "u", "n", ends)
     if larger:
         moved = moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:

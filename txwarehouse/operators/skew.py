@@ -23,8 +23,10 @@ def join_hot(many: DataFrame, few: DataFrame, key: str, size: str, total: int) -
     """Inner join of ``many`` rows with ``few``, which has one row per ``key``.
 
     ``size`` is the column of ``few`` that tells how many of the ``total`` rows of
-    ``many`` have the key. It isn't returned.
+    ``many`` have the key. It isn't returned. ``total`` may also be too high.
     """
+    if total <= FEWEST:
+        return many.join(few.drop(size), key)
     hot = F.col(size) > hot_limit(total)
     common = F.broadcast(few.where(hot).drop(size))
     rest = many.join(common.select(key), key, "left_anti").join(few.where(~hot).drop(size), key)

@@ -74,16 +74,15 @@ def current_transaction_states(spark: SparkSession, source, cut: str | dt.dateti
     """Each deposit and withdrawal once, at its newest status.
 
     Two updates build the table: what arrived up to ``cut``, then the rest. An
-    update merges its versions into the stored rows and stores the table anew
-    beside the old one, which readers can use until then.
+    update stores only the payments that it has versions of; readers merge what
+    all updates stored. An update that runs again replaces its own files alone.
     """
     versions = payment_versions(Sources.of(spark, source))
     root = root or new_work_folder(spark, "payments")
     early = F.coalesce(F.col("arrived_at") <= ts_literal(cut), F.lit(True))
-    merge_payments(versions.where(early)).write.mode("overwrite").parquet(f"{root}/1")
-    stored = spark.read.parquet(f"{root}/1")
-    merge_payments(stored.unionByName(versions.where(~early).select(*stored.columns))).write.mode("overwrite").parquet(f"{root}/2")
-    return spark.read.parquet(f"{root}/2").select(*PAYMENT, "state.*", F.size("seen").cast("long").alias("versions")).select(
+    for update, arrived in enumerate((early, ~early), 1):
+        merge_payments(versions.where(arrived)).write.mode("overwrite").parquet(f"{root}/update={update}")
+    return merge_payments(spark.read.parquet(root)).select(*PAYMENT, "state.*", F.size("seen").cast("long").alias("versions")).select(
         *PAYMENT, "user_id", "amount", "currency", "event_timestamp", "tx_status", "versions")
 
 

@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import ts_literal
@@ -124,7 +124,8 @@ def churn_propensity(spark: SparkSession, source, window_days: int = 30, train_s
     The final window ends at the newest activity in the data. Features come
     from behaviour before the window, the label from the window itself.
     ``in_training`` marks the users (by hash of id) the model learned from;
-    the rest measure it.
+    the rest measure it. The chance is worked out from the model's coefficients
+    with column expressions, so the result's plan holds no model objects.
     """
     s = _src(spark, source)
     act = _activity(s)
@@ -153,8 +154,17 @@ def churn_propensity(spark: SparkSession, source, window_days: int = 30, train_s
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipe.fit(data.where("in_training"))
-    return model.transform(data).select(
-        "user_id", "churned", vector_to_array("probability")[1].alias("churn_probability"), "in_training")
+    return data.select("user_id", "churned", _chance(model).alias("churn_probability"), "in_training")
+
+
+def _chance(model: PipelineModel) -> Column:
+    """The probability that a fitted churn model gives, as a column of its features."""
+    _, scaler, regression = model.stages
+    margin = F.lit(float(regression.intercept))
+    for name, weight, mean, spread in zip(CHURN_FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if spread > 0:  # the scaler turns a constant feature into 0
+            margin = margin + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / spread))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
 def withdrawal_anomaly_scores(spark: SparkSession, source) -> DataFrame:

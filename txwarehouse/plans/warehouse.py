@@ -72,7 +72,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/txwarehouse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _remove_folder(spark: SparkSession, folder: str) -> None:
+def remove_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder on whatever file system it is; a missing one is fine."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -251,7 +251,7 @@ class Warehouse:
             if violations is not None:
                 integrity.raise_if_any(violations, spec.name, "integrity")
         except Exception:
-            _remove_folder(self.spark, folder)
+            remove_folder(self.spark, folder)
             raise
         rows = sum(n for _, n, _ in per_part)
         new_mark = fixed_mark
@@ -273,7 +273,7 @@ class Warehouse:
 
     def discard(self, p: "PreparedBatch") -> None:
         """Delete the staged copy of a batch, if it is still there."""
-        _remove_folder(self.spark, p.folder)
+        remove_folder(self.spark, p.folder)
 
     def _write(self, p: "PreparedBatch") -> "WrittenBatch":
         spec, state = p.spec, self.committed(p.spec.name)

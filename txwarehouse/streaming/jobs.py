@@ -110,9 +110,14 @@ def _fact_sink(wh: Warehouse, folder: str, now, spec: S.TableSpec, order, mark_c
             # Already committed before a restart: consume the replay, write nothing.
             batch.write.format("noop").mode("overwrite").save()
             return
-        # Users and days that are new since the last batch must be known before rows refer to them.
+        wh.commit_batch(spec, batch, order, checks, mark_col, source_batch=tag)
+
+    def checks(staged: DataFrame) -> DataFrame | None:
+        # The user list and the calendar are read only if rows refer to users or days that are new.
+        if fact_checks(wh, spec)(staged).isEmpty():
+            return None
         _prepare_dims(wh, folder, now)
-        wh.commit_batch(spec, batch, order, fact_checks(wh, spec), mark_col, source_batch=tag)
+        return fact_checks(wh, spec)(staged)
     return sink
 
 
