@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame. :func:`run`
 writes each stage's result as Parquet in the cluster's checkpoint folder, and the
-next stage reads it from there, so a lost executor repeats one stage at most.
+next stage reads it from there, so a lost executor repeats one stage at most. A
+result is deleted when the next one is written; the last stays.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txwarehouse.llm import contamination, language, mixing, near_duplicates, sharding
 from txwarehouse.llm.tables import free_name, read_table
+from txwarehouse.plans.warehouse import remove_folder
 
 MIN_FAMILIAR = 0.5
 SHARE_KEPT = 0.9
@@ -86,4 +88,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{work}/{k}")
         docs = spark.read.parquet(f"{work}/{k}")
+        if k:
+            remove_folder(spark, f"{work}/{k - 1}")
     return docs
