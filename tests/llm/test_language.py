@@ -54,3 +54,14 @@ def test_odd_rows(spark):
     assert got == {1: ("und", 1), 2: ("und", 1), 3: ("und", 1), None: ("en", 1), 5: ("en", 1)}
     assert {r["lang_pred"] for r in lg.identify_languages(df, lg.fit([], [])).collect()} == {"und"}
     assert lg.identify_languages(df.limit(0), model).collect() == []
+
+
+def test_every_language_is_learned(spark):
+    """Each made-up language has its own word; there are far more than usual."""
+    names = [f"{a}{b}" for a in "abcdefgh" for b in "klmnopqr"]
+    rows = [(i, f"{names[i % 64] * 3} {names[i % 64]}x", names[i % 64]) for i in range(64 * 12)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = lg.training_texts(df)
+    assert {k for _, k in texts} == set(names) and lg.crowding(4) == 1 < lg.crowding(64)
+    got = lg.identify_languages(df, lg.fit([t for t, _ in texts], [k for _, k in texts])).collect()
+    assert sum(r["lang"] == r["lang_pred"] for r in got) >= 0.95 * len(got)

@@ -89,3 +89,12 @@ def test_components_equal_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert nd.near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_rows_without_an_id_meet_only_their_own_text(spark):
+    """Near copies without ids are linked like any others. The words are made up for the test."""
+    words = [f"w{i}" for i in range(80)]
+    rows = [(None, " ".join(words)), (None, " ".join([*words, "more"])), (None, "quite another text of six words"), (4, " ".join(words))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["component_id"] or 0, r["n_links"]) for r in nd.near_duplicate_components(df).collect())
+    assert got == [(0, 0), (4, 2), (4, 2), (4, 2)]

@@ -16,7 +16,8 @@ never saw. Such a text shows by its letters instead: few of its groups of three
 occur in any training text.
 
 The model is fitted on the driver from at most ``PER_LANGUAGE`` whole documents
-per language, picked by a hash of their id. They are chained in random order,
+per language, picked by a hash of their id. Every language is learned: memory stays
+bounded as texts and hashed features get fewer when there are many languages. The texts are chained in random order,
 which makes code-switched text with known labels to learn transitions from.
 
 Defined results: a null text, and one without letters, is ``und`` with score 0;
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txwarehouse.llm import subwords
@@ -39,7 +40,7 @@ from txwarehouse.llm.tables import add_columns, free_name, read_table
 
 UNDETERMINED = "und"
 PER_LANGUAGE = 150
-MAX_LANGUAGES = 200
+MANY_LANGUAGES = 16  # with more, each has fewer texts; with four times as many, the model has fewer features
 FOLDS, HELD_OUT = 4, 2
 ORDERS = (2, 3, 4)
 _ITERATIONS, _RATE, _BLOCK = 25, 0.5, 128
@@ -67,7 +68,7 @@ class LanguageModel:
         for word, feature in features:
             first = np.flatnonzero(np.diff(word, prepend=-1))
             if len(first):
-                total[word[first]] += np.add.reduceat(self.weights[feature], first, axis=0)
+                total[word[first]] += np.add.reduceat(self.weights[feature & (len(self.weights) - 1)], first, axis=0)
         return total
 
     def shares(self, texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -197,7 +198,7 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, resets: np.nda
 def fit(texts: list[str], langs: list[str]) -> LanguageModel:
     """Maximise the likelihood of the word labels of texts chained in random order."""
     languages = sorted(set(langs))
-    size = 1 << subwords.BITS
+    size = (1 << subwords.BITS) // max(1, crowding(len(languages)) // 4)
     model = LanguageModel(languages, np.zeros((size, len(languages)), np.float32), np.zeros((len(languages),) * 2),
                           np.zeros(1 << _SEEN_BITS, dtype=bool))
     order = np.random.default_rng(0).permutation(len(texts))
@@ -222,7 +223,7 @@ def fit(texts: list[str], langs: list[str]) -> LanguageModel:
         error = truth - posterior
         for k in range(len(languages)):
             of_word = np.bincount(kind, error[:, k], kinds)
-            slope = sum(np.bincount(f, of_word[w], size) for w, f in features) - 0.01 * model.weights[:, k]
+            slope = sum(np.bincount(f & (size - 1), of_word[w], size) for w, f in features) - 0.01 * model.weights[:, k]
             seen[:, k] += slope**2
             model.weights[:, k] += _RATE * slope / np.sqrt(seen[:, k])
         slope = observed - expected - 0.01 * model.transitions
@@ -231,24 +232,31 @@ def fit(texts: list[str], langs: list[str]) -> LanguageModel:
     return model
 
 
+def crowding(languages: int) -> int:
+    """1 for up to ``MANY_LANGUAGES`` languages, then the next power of two of their multiple."""
+    return 1 << max(0, (languages - 1) // MANY_LANGUAGES).bit_length()
+
+
 def training_texts(documents: DataFrame, per_language: int = PER_LANGUAGE) -> list[tuple[str, str]]:
     """A bounded, repeatable pick of texts with a known language; one fold is held out.
 
-    At most ``MAX_LANGUAGES`` languages, the most frequent ones, are learned.
+    Documents are ranked within each language in one pass. Every task passes on only
+    its own first ``per_language`` ids of a language, so a common one isn't gathered.
     """
     part = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(FOLDS))
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (part != HELD_OUT)).select("doc_id", "lang")
-    languages = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    chosen = None
-    for row in languages:
-        some = known.where(F.col("lang") == row["lang"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_language)
-        chosen = some if chosen is None else chosen.union(some)
-    if chosen is None:
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = known.withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id", "lang", "rank").collect()
+    if not chosen:
         return []
+    languages = len({r["lang"] for r in chosen})
+    few = max(1, per_language // crowding(languages) ** 2)
+    picked = {(r["doc_id"], r["lang"]) for r in chosen if r["rank"] <= few}
     # At most per_language ids for each language, so they can be broadcast.
+    ids = documents.sparkSession.createDataFrame(sorted(picked), documents.select("doc_id", "lang").schema)
     rows = (documents.select("doc_id", "lang", "text").where("text is not null")
-            .join(F.broadcast(chosen.distinct()), ["doc_id", "lang"]).orderBy("doc_id", "text")
-            .limit(2 * per_language * len(languages)).collect())
+            .join(F.broadcast(ids), ["doc_id", "lang"]).orderBy("doc_id", "text")
+            .limit(2 * few * languages).collect())
     return [(r["text"], r["lang"]) for r in rows]
 
 

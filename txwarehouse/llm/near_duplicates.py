@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from txwarehouse.llm.shingles import ShingleHasher
 from txwarehouse.llm.tables import add_columns, read_table
 from txwarehouse.operators.graph import connected_components
+from txwarehouse.operators.skew import join_hot
 
 BANDS, ROWS = 48, 4
 BLOCK_SETS = 512
@@ -161,12 +162,12 @@ def _owners_by_number(numbers: list[np.ndarray]) -> dict[int, np.ndarray]:
 
 
 def shingle_signatures(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_id, bands`` for every document."""
+    """``doc_id, text_key, n_shingles, set_id, bands`` for every document."""
     def start():
         hasher = ShingleHasher()
         return lambda texts: ((len(s), set_id(s), band_keys(s)) if len(s) else (0, None, None) for s in hasher.sets(texts))
 
-    return add_columns(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ["text"],
+    return add_columns(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text"), ["text"],
                        {"n_shingles": "long", "set_id": "long", "bands": "array<long>"}, start).drop("text")
 
 
@@ -216,17 +217,16 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"),
                                                                   F.first("bands").alias("bands"))
     keys = classes.select("set_id", F.explode("bands").alias("key"))
-    leaders = (keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").select("key", "leader"))
+    leaders = keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # A class has at most BANDS leaders; pairs that share an earlier one are searched there.
-    blocks = (keys.join(leaders, "key").groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
+    blocks = (join_hot(keys, leaders, "key", "n", BANDS * signed.count()).groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
               .select("set_id", "leaders", F.explode("leaders").alias("leader"))
               .select("leader", "set_id", F.filter("leaders", lambda x: x < F.col("leader")).alias("earlier")).checkpoint(eager=True))
 
     slices = (blocks.groupBy("leader").agg(F.count(F.lit(1)).alias("n"))
-              .select("leader", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("pieces")))
+              .select("leader", "n", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("pieces")))
     piece = F.pmod(F.xxhash64("set_id"), F.col("pieces")).cast("int")
-    spread = (blocks.join(slices, "leader").withColumn("piece", piece)
+    spread = (join_hot(blocks, slices, "leader", "n", blocks.count()).withColumn("piece", piece)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
               .select("leader", "set_id", "earlier", "piece", F.least("piece", "other").alias("low"),
                       F.greatest("piece", "other").alias("high")))
@@ -237,10 +237,12 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
     met = blocks.select("set_id").distinct()
     firsts = (signed.where("n_shingles > 0").groupBy("set_id")
-              .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
+              .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("one"), F.count(F.lit(1)).alias("copies")))
     wanted = firsts.join(met, "set_id")
+    # One text per set; the text's own key keeps rows without an id apart.
     sets = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set_id", "copies", "text"))
+            .join(wanted, F.col("doc_id").eqNullSafe(F.col("one.doc_id")) & (F.xxhash64("text") == F.col("one.text_key")))
+            .select("set_id", "copies", "text"))
     sets = (add_columns(sets, ["text"], {"found_id": "long", "shingles": "binary"}, start)
             .where("found_id = set_id").select("set_id", "copies", "shingles").dropDuplicates(["set_id"]))  # ids may repeat over texts
     links = _search_blocks(spread.join(sets, "set_id")).checkpoint(eager=True)
