@@ -9,7 +9,7 @@ import statistics
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from txwarehouse.operators import ordered
+from txwarehouse.operators import ordered, skew
 from txwarehouse.operators.graph import bipartite_components
 from txwarehouse.operators.keys import assign_keys, stage
 from txwarehouse.operators.quantiles import exact_median
@@ -96,6 +96,18 @@ def test_a_long_chain_is_one_cluster(spark):
     assert {r["component"] for r in bipartite_components(df, "user_id", "address").collect()} == {"u000"}
 
 
+def test_links_of_a_hub_are_joined_where_they_are(spark, monkeypatch):
+    """Made-up links: one address of 400 users, and chains of users beside it."""
+    monkeypatch.setattr(skew, "FEWEST", 50)
+    edges = [(f"u{i:03}", "hub") for i in range(400)] + [(f"v{i:03}", f"a{(i + k) // 7}") for i in range(90) for k in (0, 1)]
+    df = spark.createDataFrame(edges, "user_id string, address string").repartition(4)
+    got = {r["user_id"]: r["component"] for r in bipartite_components(df, "user_id", "address").collect()}
+    assert got == {u: f"{u[0]}000" for u, _ in edges}
+    sizes = df.groupBy("address").count().withColumnRenamed("count", "n")
+    joined = skew.join_hot(df, sizes, "address", "n", len(edges)).where("address = 'hub'")
+    assert joined.count() == 400 and joined.select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_neighbours_match_window(spark):
     df = spark.createDataFrame(_rows(), "id long, user_id string, ts timestamp_ntz, v int")
     got = ordered.neighbours(df, ["user_id"], ["ts", "id"], "b", "a").select("id", "b.id", "a.id")
