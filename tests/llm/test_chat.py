@@ -3,6 +3,7 @@
 import hashlib
 import os
 
+import numpy as np
 import pytest
 
 from txwarehouse.llm import chat
@@ -39,3 +40,14 @@ def test_odd_rows(spark):
     got = {r["conv_id"]: chat.read_back(r["formatted"]) for r in chat.format_conversations(df).collect()}
     assert got == {None: [("", ""), ("assistant", "last")], 7: [("user", "a"), ("user", "a")]}
     assert chat.conversation_digests(df.limit(0)).collect() == []
+
+
+def test_mask_equals_a_look_at_every_token():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        cuts = np.sort(rng.choice(60, size=rng.integers(2, 30), replace=False))
+        starts, ends = cuts[:-1], cuts[1:]
+        edges = np.sort(rng.choice(60, size=2 * int(rng.integers(0, 6)), replace=False)).tolist()
+        spans = list(zip(edges[::2], edges[1::2]))
+        want = [any(s < end and begin < e for begin, end in spans) for s, e in zip(starts, ends)]
+        assert chat.loss_mask(starts, ends, spans).tolist() == want

@@ -2,7 +2,9 @@
 
 import os
 import random
+import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from txwarehouse.llm import toxicity as tx
@@ -43,3 +45,25 @@ def test_odd_rows(spark):
     assert list(tx.fit([], []).scores(["a"])) == [0.5] and tx.fit(["a"], [0]).scores(["a"])[0] < 0.5
     labels = spark.createDataFrame([(1, 1), (None, 1), (9, None)], "doc_id long, toxic int")
     assert tx.training_texts(df, labels) == []
+
+
+def test_scores_equal_plainly_averaged_embeddings():
+    rng = np.random.default_rng(3)
+    embedding, softmax = rng.normal(size=(1 << 18, 4)), rng.normal(size=4)
+    embedding[rng.random(1 << 18) < 0.3] = np.nan  # n-grams that are not known
+    texts = ["Some plain words, some ódd ones", "", None, "a", "12 b"] * 3 + ["word " * 3000]
+    want = []
+    for text in texts:
+        grams = []
+        for word in re.findall(r"[a-z\x80-\U0010ffff]+", (text or "").lower()):
+            data = f" {word} ".encode()
+            for n in tx.ORDERS:
+                for i in range(len(data) - n + 1):
+                    h = n
+                    for byte in data[i:i + n]:
+                        h = (h ^ byte) * 0x01000193 % 2**32
+                    grams.append((h * 0x9E3779B1 % 2**32) >> 14)
+        known = [embedding[g] for g in grams if not np.isnan(embedding[g]).any()]
+        average = np.mean(known, axis=0) if known else np.zeros(4)
+        want.append(1 / (1 + np.exp(-(average @ softmax + 0.25))))
+    assert np.allclose(tx.ToxicityModel(embedding @ softmax, 0.25).scores(texts), want)
