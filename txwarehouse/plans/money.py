@@ -6,14 +6,16 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import feeds, ordered
 from ..operators.matching import match_first_in_first_out
+from ..schema import AMOUNT
 from ..sources.files import Sources
-from .analytics import _TX_SQL, COMPLETE, daily_deposit_totals
+from .analytics import _TX_SQL, COMPLETE, _signed, daily_deposit_totals
 from .answers import _FEEDS_SQL
+from .warehouse import new_work_folder, remove_folder
 
 
 def fifo_deposit_matching(spark: SparkSession, source) -> DataFrame:
@@ -33,6 +35,49 @@ def fifo_deposit_matching(spark: SparkSession, source) -> DataFrame:
     return matched.select("user_id", "currency", F.col("outgoing_id").alias("withdrawal_id"), F.col("incoming_id").alias("deposit_id"), "amount")
 
 
+def monthly_account_statements(spark: SparkSession, source, root: str | None = None) -> DataFrame:
+    """Opening balance, money in, money out and closing balance per user, currency and month.
+
+    Completed transactions only. Statements run from an account's first month to the
+    latest month of any account, quiet months included. Transactions are summed per
+    month first, so the window over an account holds one row per month at most. The
+    table is stored by month, in order of users.
+    """
+    s = Sources.of(spark, source)
+    folder = root or new_work_folder(spark, "statements")
+    counts = (F.col("tx_status") == COMPLETE) & F.col("user_id").isNotNull() & F.col("currency").isNotNull() & F.col("amount").isNotNull()
+    tx = feeds.transactions(s.deposits.where(counts), s.withdrawals.where(counts))
+
+    def total(kind: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("transaction_type") == kind, F.col("amount"))), F.lit(0)).cast(AMOUNT)
+
+    # Balances are sums of signed amounts: subtracting decimals of full width would round them.
+    (tx.groupBy("user_id", "currency", F.trunc("transaction_date", "month").alias("month"))
+     .agg(total(feeds.DEPOSIT).alias("deposited"), total(feeds.WITHDRAWAL).alias("withdrawn"), F.count(F.lit(1)).alias("transactions"),
+          F.sum(_signed()).cast(AMOUNT).alias("net"))
+     .write.mode("overwrite").parquet(f"{folder}/movements"))
+    moves = spark.read.parquet(f"{folder}/movements")
+    latest = moves.agg(F.max("month")).first()[0]
+
+    account = Window.partitionBy("user_id", "currency").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(account), -1), F.lit(latest).cast("date"))
+    before = F.sum("net").over(account.rowsBetween(Window.unboundedPreceding, -1))
+    held = moves.select("*", F.coalesce(before, F.lit(0)).cast(AMOUNT).alias("before"), F.sum("net").over(account).cast(AMOUNT).alias("closing"), until.alias("until"))
+    months = held.select("*", F.posexplode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("quiet", "statement"))
+
+    def moved(column: str) -> F.Column:
+        return F.when(F.col("quiet") == 0, F.col(column)).otherwise(F.lit(0)).cast(moves.schema[column].dataType)
+
+    statements = months.select(
+        "user_id", "currency", F.col("statement").alias("month"),
+        F.when(F.col("quiet") == 0, F.col("before")).otherwise(F.col("closing")).alias("opening"),
+        *(moved(c).alias(c) for c in ("deposited", "withdrawn", "transactions")), "closing")
+    (statements.repartitionByRange("month", "user_id", "currency").sortWithinPartitions("month", "user_id", "currency")
+     .write.mode("overwrite").partitionBy("month").parquet(f"{folder}/statements"))
+    remove_folder(spark, f"{folder}/movements")
+    return spark.read.schema(statements.schema).parquet(f"{folder}/statements").select(*statements.columns)
+
+
 def deposit_amount_drift(spark: SparkSession, source) -> DataFrame:
     """How far deposit amounts of a month lie from those of the month before, per currency.
 
@@ -149,3 +194,20 @@ SELECT currency, month, CAST(then_total AS BIGINT) AS deposits_before, CAST(now_
        max(abs(a / now_total - b / then_total)) AS distance
 FROM upto WHERE now_total > 0 AND then_total > 0 GROUP BY ALL
 """
+
+MONTHLY_ACCOUNT_STATEMENTS_SQL = _TX_SQL + """,
+     done AS (SELECT *, CAST(date_trunc('month', event_timestamp) AS DATE) AS month FROM tx
+              WHERE tx_status = 'complete' AND user_id IS NOT NULL AND currency IS NOT NULL AND amount IS NOT NULL),
+     firsts AS (SELECT user_id, currency, min(month) AS first_month FROM done GROUP BY ALL),
+     months AS (SELECT user_id, currency,
+                       CAST(unnest(generate_series(first_month, (SELECT max(month) FROM done), INTERVAL 1 MONTH)) AS DATE) AS month
+                FROM firsts)
+SELECT m.user_id, m.currency, m.month,
+       coalesce(sum(CASE WHEN transaction_type = 'Deposit' THEN amount ELSE -amount END) FILTER (d.month < m.month), 0) AS opening,
+       coalesce(sum(amount) FILTER (d.month = m.month AND transaction_type = 'Deposit'), 0) AS deposited,
+       coalesce(sum(amount) FILTER (d.month = m.month AND transaction_type = 'Withdrawal'), 0) AS withdrawn,
+       count(*) FILTER (d.month = m.month) AS transactions,
+       sum(CASE WHEN transaction_type = 'Deposit' THEN amount ELSE -amount END) AS closing
+FROM months m JOIN done d ON d.user_id = m.user_id AND d.currency = m.currency AND d.month <= m.month
+GROUP BY m.user_id, m.currency, m.month
+"""

@@ -78,6 +78,10 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def user_digest(salt: str, user: F.Column) -> F.Column:
+    return F.sha2(F.concat(F.lit(salt), user), 256)
+
+
 class Warehouse:
     """A warehouse rooted at ``root`` (any Hadoop-compatible path).
 
@@ -214,6 +218,19 @@ class Warehouse:
         visible = F.col(S.LOAD_ID) <= F.lit(self.committed(name)["load_id"])
         return self.stored(name).where(visible).select(*spec.columns)
 
+    def erased_salt(self) -> str | None:
+        """The salt of the erased users' digests, or None while no user was erased."""
+        first = self._read(S.ERASED_USERS, S.ERASED_SCHEMA).first() if self._exists(S.ERASED_USERS, S.ERASED_SCHEMA) else None
+        return first and first["salt"]
+
+    def without_erased_users(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those that carry the old id of an erased user (see ``plans.privacy``)."""
+        salt = self.erased_salt() if "user_id" in rows.columns else None
+        if salt is None:
+            return rows
+        erased = self._read(S.ERASED_USERS, S.ERASED_SCHEMA).select("digest")
+        return rows.join(erased, user_digest(salt, F.col("user_id")) == F.col("digest"), "left_anti")
+
     def row_counts(self) -> DataFrame:
         """Committed rows per table (the load log counts its marks)."""
         names = list(S.TABLES) + [S.ETL_METADATA]
@@ -227,8 +244,8 @@ class Warehouse:
                       fixed_mark=None, has_ids: bool = False) -> "PreparedBatch":
         """Materialise and check one batch of ``spec``; nothing is written.
 
-        Columns are cast to the table's types. With ``has_ids`` the rows bring
-        their generated ids along and keep them.
+        Columns are cast to the table's types, and rows of erased users are left
+        out. With ``has_ids`` the rows bring their generated ids along and keep them.
 
         The batch is staged once as Parquet (range-partitioned and sorted when
         the table has a generated key), so the checks, the id assignment and the
@@ -241,7 +258,8 @@ class Warehouse:
         batch or the stored mark, whichever is newer: late rows never move a
         mark back. Without either, an empty batch leaves the stored mark as it is.
         """
-        batch = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        batch = self.without_erased_users(
+            batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]))
         ordered_by = [F.col(c).asc_nulls_first() for c in order] if spec.generated_key and not has_ids else []
         folder = new_work_folder(self.spark, f"batch-{spec.name}")
         try:

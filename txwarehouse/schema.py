@@ -149,6 +149,10 @@ TABLES: dict[str, TableSpec] = {t.name: t for t in (
 
 ETL_METADATA = "etl_metadata"
 
+# Salted digests of user ids that were replaced on request. Loads leave these users out.
+ERASED_USERS = "erased_users"
+ERASED_SCHEMA = _s(("salt", StringType(), False), ("digest", StringType(), False))
+
 # Tables in export order, as the warehouse hands them to analysts.
 EXPORT_ORDER = ["dim_user", "dim_jurisdiction", "dim_userlevel", "dim_product", "dim_date",
                 "fact_transactions", "fact_events", "fact_activities"]
