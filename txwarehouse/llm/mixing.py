@@ -86,7 +86,9 @@ def mix_documents(documents: DataFrame, weights: Mapping[tuple[str, ...], float]
     def order(epoch: Column) -> Column:
         return F.xxhash64(F.lit(seed), epoch.cast("int"), "row")
 
-    leaves = (drawn.groupBy(*path).agg(F.sum("tokens").alias("size"), F.count(F.lit(1)).alias("rows"))
+    # Tokens are counted twice: here, into narrow rows that every sum reads, and for the documents drawn.
+    counted = drawn.select(*path, "row", "tokens").checkpoint(eager=True)
+    leaves = (counted.groupBy(*path).agg(F.sum("tokens").alias("size"), F.count(F.lit(1)).alias("rows"))
               .withColumn("capacity", (F.col("size") * max_epochs).cast("double")).checkpoint(eager=True))
     total, count = leaves.agg(F.sum("size"), F.count(F.lit(1))).first()
     leaves = (divide_budget(leaves, path, weights, (total or 0) * share)
@@ -96,7 +98,7 @@ def mix_documents(documents: DataFrame, weights: Mapping[tuple[str, ...], float]
     leaves = F.broadcast(leaves) if count <= BROADCAST_LEAVES else leaves
 
     # The cut-off: the last place in the random order that the rest of the budget reaches.
-    last = (drawn.join(leaves, path).select(*path, "rest", "tokens", order(F.col("epochs")).alias("place"), "buckets")
+    last = (counted.join(leaves, path).select(*path, "rest", "tokens", order(F.col("epochs")).alias("place"), "buckets")
             .withColumn("bucket", F.floor((F.col("place") / 2.0**64 + 0.5) * F.col("buckets"))))
     earlier = Window.partitionBy(*path).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     ends = (last.groupBy(*path, "bucket", "rest").agg(F.sum("tokens").alias("n"), F.max("place").alias("final"))
@@ -132,4 +134,4 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``doc_id, domain, lang, source, tokens, epoch, draw_order``.
     """
     documents = with_domain(read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"))
-    return mix_documents(documents.drop("text"), WEIGHTS, F.col("words")).drop("words")
+    return mix_documents(documents.drop("text").checkpoint(eager=True), WEIGHTS, F.col("words")).drop("words")
