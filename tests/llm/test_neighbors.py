@@ -46,3 +46,14 @@ def test_recall_over_the_whole_table(spark, monkeypatch):
     best = np.argsort(-exact, axis=1)[:, :10]
     assert np.mean([r["vec_id"] in best[r["query_id"] // 30] for r in got]) >= 0.9
     assert len(got) == 1000 and all(abs(r["score"] - exact[r["query_id"] // 30, r["vec_id"]]) < 1e-9 for r in got)
+
+
+def test_a_query_carries_one_bit_for_each_leaf():
+    x = np.random.default_rng(3).normal(0, 1, (4096, 8))
+    forest = nb.grow_forest(x, 8, float(np.linalg.norm(x, axis=1).max()))
+    every = nb.TREES * 2**8
+    for leaves in (1, 300, every):
+        carried = forest.visited(x[0], leaves)
+        assert len(carried) == every // 8
+        marked = np.flatnonzero(np.unpackbits(np.frombuffer(carried, dtype=np.uint8)))
+        assert marked.tolist() == sorted(t * 2**8 + leaf for t, leaf in forest.search(x[0], leaves))

@@ -13,10 +13,11 @@
    next. How many leaves that takes is measured: some vectors of the sample are
    searched for, and enough leaves are visited to find ``FOUND`` of their true
    neighbours in the sample.
-4. Queries meet the vectors in blocks of both. A vector that shares no leaf with a
-   query is no candidate. The others are shortlisted by a matrix product, and exact
-   inner products in double precision rank the shortlist. So a block returns one
-   short list for a query, however many leaves the query visits.
+4. Queries meet the vectors in blocks of both. A query brings one bit for each leaf, as
+   it may visit thousands. A vector that shares no leaf with a query is no candidate.
+   The others are shortlisted by a matrix product, and exact inner products in double
+   precision rank the shortlist. So a block returns one short list for a query, however
+   many leaves the query visits.
 
 The trees are fitted on a sample of at most ``SAMPLE`` vectors, with at least
 ``FEWEST`` of them in each leaf; every row is indexed at any size of the table.
@@ -88,6 +89,13 @@ class Forest:
             found.append((t, node - bottom))
         return found
 
+    def visited(self, query: np.ndarray, leaves: int) -> bytes:
+        """The leaves of :meth:`search`, one bit for each leaf of the forest."""
+        marks = np.zeros((len(self.normals), 2**self.depth), dtype=bool)
+        trees, places = zip(*self.search(query, leaves))
+        marks[trees, places] = True
+        return np.packbits(marks).tobytes()
+
     def _even(self, vectors: np.ndarray) -> np.ndarray:
         rest = self.longest**2 - np.einsum("ij,ij->i", vectors, vectors)
         return np.column_stack((vectors, np.sqrt(np.maximum(rest, 0))))
@@ -128,18 +136,16 @@ def leaves_needed(forest: Forest, sample: np.ndarray, k: int) -> int:
     return int(np.quantile(first, FOUND)) + 1 if first else every
 
 
-def shortlist(queries: np.ndarray, visited: list[np.ndarray], vectors: np.ndarray, placed: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def shortlist(queries: np.ndarray, visited: list[bytes], vectors: np.ndarray, placed: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query, the places and exact scores of the ``k`` best candidates, and of those about as good.
 
-    ``visited`` holds each query's leaves, ``placed`` the leaves of each vector (one per tree).
+    ``visited`` holds each query's leaves as bits, ``placed`` the leaves of each vector (one per tree).
     """
-    leaves = int(placed.max()) + 1
     reach = np.linalg.norm(vectors, axis=1).max()
     for at in range(0, len(queries), STRIP):
         strip, products = queries[at:at + STRIP], None
         for query, own, row in zip(strip, visited[at:at + STRIP], range(len(strip))):
-            marked = np.zeros(leaves, dtype=bool)
-            marked[own[own < leaves]] = True
+            marked = np.unpackbits(np.frombuffer(own, dtype=np.uint8)).view(bool)
             candidates = np.flatnonzero(marked[placed].any(axis=1))
             if len(candidates) > DENSE * len(vectors):
                 products = strip @ vectors.T if products is None else products
@@ -185,7 +191,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     def route():
         def search(embeddings):
             for e in embeddings:
-                yield ([t * 2**depth + leaf for t, leaf in forest.value.search(np.array(e, dtype=np.float64), wanted)],)
+                yield (forest.value.visited(np.array(e, dtype=np.float64), wanted),)
         return search
 
     asked = _usable(queries).distinct().withColumn("hash", F.xxhash64("embedding"))
@@ -201,7 +207,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
 
     indexed = (add_columns(distinct.select("ids", "embedding"), ["embedding"], {"leaves": "array<long>"}, place)
                .withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(blocks[0])).cast("int")).withColumn("part", every(blocks[1])))
-    routed = (add_columns(entries, ["embedding"], {"leaves": "array<long>"}, route)
+    routed = (add_columns(entries, ["embedding"], {"leaves": "binary"}, route)
               .withColumn("part", F.pmod(F.xxhash64("entry"), F.lit(blocks[1])).cast("int")).withColumn("block", every(blocks[0])))
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -210,7 +216,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         ids = right["ids"].to_pylist()
         first = np.array([i[0] for i in ids])
         wanted_, known, placed = (_matrix(t.combine_chunks()) for t in (left["embedding"], right["embedding"], right["leaves"]))
-        visited = [np.array(v) for v in left["leaves"].to_pylist()]
+        visited = left["leaves"].to_pylist()
         out = []
         for entry, (places, scores) in zip(left["entry"].to_pylist(), shortlist(wanted_, visited, known, placed.astype(np.int64), k + 1)):
             best = np.lexsort((first[places], -scores))[:k + 1]
