@@ -7,8 +7,11 @@ import datetime as dt
 import decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from txwarehouse.operators import keys
 from txwarehouse.operators.integrity import ConstraintViolation
 from txwarehouse.plans import warehouse as W
 from txwarehouse.plans.loads import export_warehouse
@@ -159,3 +162,13 @@ def test_schema_mismatch_stops_before_anything_is_written(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         W.load_warehouse(W.Warehouse(spark, root), Sources(spark, frames=src), RUN1)
     assert not (tmp_path / "wh").exists()
+
+
+def test_stored_and_staged_rows_are_packed_tightly(spark, tmp_path):
+    users = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("user_id"))
+    keys.stage(users, str(tmp_path / "staged"))
+    _load(spark, str(tmp_path / "wh"), 1, RUN1)
+    for folder, text in ((tmp_path / "staged", 64 * 20_000), (tmp_path / "wh" / "fact_events" / "load_id=1", None)):
+        files = list(folder.rglob("*.parquet"))
+        assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+        assert text is None or sum(f.stat().st_size for f in files) < 0.7 * text  # hex digits hold half a byte each

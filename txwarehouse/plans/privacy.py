@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..operators.keys import CODEC
 from ..sources.files import Sources
 from .analytics import DORMANT_USERS_SQL, dormant_users
 from .warehouse import DEFAULT_NOW, Warehouse, load_warehouse, new_work_folder, remove_folder, user_digest
@@ -49,9 +50,9 @@ def _replace_in(wh: Warehouse, spec: S.TableSpec, ids: DataFrame, copy: str) ->
                 else spark.createDataFrame([], spec.stored_schema))
         (rows.join(ids, F.col("user_id") == F.col("old_id"), "left")
          .withColumn("user_id", F.coalesce("new_id", "user_id")).select(*spec.stored_schema.names)
-         .repartitionByRange(S.LOAD_ID, spec.key).write.mode("overwrite").partitionBy(*parts).parquet(copy))
+         .repartitionByRange(S.LOAD_ID, spec.key).write.mode("overwrite").partitionBy(*parts).parquet(copy, compression=CODEC))
     (spark.read.schema(spec.stored_schema).parquet(copy).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path, compression=CODEC))
     counts = (wh.table(spec.name).join(ids.select("new_id"), F.col("user_id") == F.col("new_id"), "left")
               .agg(F.count(F.lit(1)), F.count("new_id")).first())
     return spec.name, counts[0], counts[1]
