@@ -55,6 +55,17 @@ def test_equals_a_search_of_every_window(spark, monkeypatch, small):
     check(spark, rows, 40)
 
 
+def test_texts_that_share_only_short_strings_are_not_sorted(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(i, "".join(rng.choice(list("abcdefgh"), 150)) + "a line in every text" + "".join(rng.choice(list("abcdefgh"), 150))) for i in range(200)]
+    rows.append((200, rows[7][1]))  # a whole copy is found without sorting
+    kept = []
+    staged = rt.staged
+    monkeypatch.setattr(rt, "staged", lambda df: kept.append(staged(df)) or kept[-1])
+    check(spark, rows, 100)
+    assert kept[0].where("not later").count() == 0
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rt.find_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
 

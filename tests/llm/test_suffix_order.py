@@ -37,3 +37,12 @@ def test_equals_plain_sorting(monkeypatch, held):
 
 def test_a_single_character_has_no_others():
     assert list(so.descending_suffixes(np.zeros(1, dtype=np.uint16), 9)) == []
+
+
+def test_repeated_stretches_are_ordered_in_memory_if_they_fit(monkeypatch):
+    scans = []
+    scan = so._scan
+    monkeypatch.setattr(so, "_scan", lambda *args: scans.append(1) or scan(*args))
+    passage = np.random.default_rng(5).integers(1, 30, 500).tolist()
+    check(passage + [40] + passage, 100, 1 << 20)
+    assert len(scans) == 2  # both over the text itself

@@ -9,8 +9,10 @@ stretch is found, however often it occurs.
    one route form a piece of text.
 2. Pieces that equal an earlier one are repeated as a whole. Each task keeps only the
    first of its equal pieces, so a passage that a third of all documents share crosses
-   the network once per task. Pieces whose route occurs nowhere else are dropped,
-   unless they repeat text within themselves.
+   the network once per task. A window reaches at least ``(width - 16) / 2`` bytes beyond the
+   string of its route, to the left or to the right. Pieces that share neither of these
+   two surroundings with a different piece are dropped, unless they repeat text within
+   themselves.
 3. The text of each different piece goes to a shard by its route. The shard sorts all
    suffixes of its text (see :mod:`txwarehouse.llm.suffix_order`, which works on disk).
    Suffixes that share ``width`` bytes are neighbours then, and all but the first to
@@ -50,6 +52,7 @@ LONGEST = 4096  # windows in a piece
 SHARD = 3 << 20  # bytes of text in a shard, so that most fit into memory
 HELD = 1 << 22  # suffixes that a shard keeps in memory
 _MARKS = 1 << 20
+_PLACE = 22  # bits for a place in a block of texts, which has less than two segments and a window
 
 _U = np.uint64
 _MIX = [_U(0x9E3779B97F4A7C15), _U(0xC2B2AE3D27D4EB4F), _U(0xD6E8FEB86659FD93)]
@@ -74,9 +77,10 @@ class Cutter:
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def pieces(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per block of texts: text, first byte, windows, route and digest of each piece, in order.
-
-        The last array tells which pieces may hold two equal windows.
+        """Per block of texts, for each piece in order: text, first byte, windows, route, digest,
+        whether it may hold two equal windows, whether its windows have the string of their route
+        in different places, and hashes of that string's surroundings to the left and right (0 if
+        they leave the piece).
         """
         parts, size = [], 0
         for i, text in enumerate(texts):
@@ -95,11 +99,13 @@ class Cutter:
         begins = np.concatenate(([0], ends[:-1]))
         grams = gram_hashes(data)
         h = grams | self.common[(grams & _U(_MARKS - 1)).astype(np.int64)]
+        h = (h >> _U(_PLACE) << _U(_PLACE)) | np.arange(len(h), dtype=np.uint64)  # of equal hashes the first one counts
         span, need = 1, self.width - GRAM + 1
         while span < need:  # the least of ``need`` hashes in a row
             step = min(span, need - span)
             h = np.minimum(h[:-step], h[step:])
             span += step
+        anchor, h = (h & _U((1 << _PLACE) - 1)).astype(np.int64), h >> _U(_PLACE)
         new = np.concatenate(([True], h[1:] != h[:-1]))
         new[begins] = True
         outside = np.concatenate([np.arange(e - self.width + 1, min(e, len(h))) for e in ends])
@@ -119,7 +125,14 @@ class Cutter:
             self.up, self.down = (_powers(b, len(data)) for b in (_RADIX, pow(_RADIX, -1, 2**64)))
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTES[data] * self.up[:len(data)], out=sums[1:])
-        digest = (sums[first + windows + self.width - 1] - sums[first]) * self.down[first] + windows.astype(np.uint64)
+        until = first + windows + self.width - 1
+        digest = (sums[until] - sums[first]) * self.down[first] + windows.astype(np.uint64)
+        at, reach = anchor[first], (self.width - GRAM + 1) // 2
+        around = []
+        for a, b in ((at - reach, at + GRAM), (at, at + GRAM + reach)):
+            inside = (a >= first) & (b <= until)
+            a, b = np.where(inside, a, 0), np.where(inside, b, 0)
+            around.append(((sums[b] - sums[a]) * self.down[a]).view(np.int64))
         # Equal windows in a short piece overlap. Then the string that its last window starts with also starts earlier in it.
         opens = np.cumsum(windows) - windows
         inside = np.arange(windows.sum()) + np.repeat(first - opens, windows)
@@ -127,7 +140,8 @@ class Cutter:
         loops = (np.add.reduceat(alike, opens, dtype=np.int64) > 1) | (windows > self.width - GRAM + 1)
         part = np.searchsorted(ends, first, side="right")
         owner, base = (np.array([p[k] for p in parts])[part] for k in (0, 1))
-        return owner, first - begins[part] + base, windows, h[first].view(np.int64), (digest ^ (digest >> _U(31))).view(np.int64), loops
+        return (owner, first - begins[part] + base, windows, h[first].view(np.int64), (digest ^ (digest >> _U(31))).view(np.int64), loops,
+                at != anchor[first + windows - 1], *around)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -155,7 +169,7 @@ def _common_strings(docs: DataFrame) -> np.ndarray:
     return marks
 
 
-PIECE = "doc_id long, copy long, first long, windows long, route long, digest long, loops boolean"
+PIECE = "doc_id long, copy long, first long, windows long, route long, digest long, loops boolean, moves boolean, left long, right long"
 
 
 def _cut_documents(docs: DataFrame, width: int) -> DataFrame:
@@ -171,7 +185,7 @@ def _cut_documents(docs: DataFrame, width: int) -> DataFrame:
             cut = list(cutter.pieces([rows[k].encode("utf-8", "surrogatepass") for k in order]))
             if not cut:
                 continue
-            owner, first, windows, route, digest, loops = (np.concatenate(c) for c in zip(*cut))
+            owner, first, windows, route, digest, loops, *others = (np.concatenate(c) for c in zip(*cut))
             once = np.zeros(len(owner), dtype=bool)
             once[np.unique(route * 31 + digest, return_index=True)[1]] = True
             # Later copies next to each other become one row; its random route spreads them.
@@ -182,7 +196,7 @@ def _cut_documents(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.array([d if known else None for known, d, _ in doc], pa.int64()), pa.array([c for _, _, c in doc], pa.int64()),
                 pa.array(first[at]), pa.array(total), pa.array(np.where(once[at], route[at], digest[at] + first[at])),
-                pa.array(digest[at], mask=~once[at]), pa.array(loops[at])], names=names)
+                pa.array(digest[at], mask=~once[at]), pa.array(loops[at]), *[pa.array(o[at]) for o in others]], names=names)
 
     return docs.mapInArrow(run, PIECE)
 
@@ -274,11 +288,19 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= width).select(F.col("doc_id").cast("long").alias("doc_id"), F.col(copy).alias("copy"), "text")
 
     place = F.struct("doc_id", "copy", "first")
+
+    def shared(side: str):
+        same = Window.partitionBy("route", side)
+        return (F.col(side) != 0) & (F.min("digest").over(same) != F.max("digest").over(same))
+
+    route = Window.partitionBy("route")
     pieces = (_cut_documents(texts, width)
-              .withColumn("original", F.min(place).over(Window.partitionBy("route", "digest")))
-              .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("route")))
+              .withColumn("n", F.count(F.lit(1)).over(route)).withColumn("moves", F.max("moves").over(route))
               .where(F.col("digest").isNull() | F.col("loops") | (F.col("n") > 1))
-              .withColumn("later", F.col("digest").isNull() | (F.col("original") != place)))
+              .withColumn("original", F.min(place).over(Window.partitionBy("route", "digest")))
+              .withColumn("later", F.col("digest").isNull() | (F.col("original") != place))
+              .withColumn("meets", F.coalesce(shared("left") | shared("right"), F.lit(False)))
+              .where(F.col("later") | F.col("loops") | F.col("moves") | F.col("meets")))
     pieces = staged(pieces.select("doc_id", "copy", "first", "windows", "route", "later"))
     known = pieces.where("later").select("doc_id", "copy", "first", (F.col("first") + F.col("windows") + width - 1).alias("until"))
 

@@ -336,8 +336,30 @@ def _tied(group: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(same, False) | np.append(False, same))
 
 
+def _order_by_doubling(text: np.ndarray) -> np.ndarray:
+    """All suffixes of ``text`` in ascending order, in memory.
+
+    Suffixes in order of their first n characters are put in order of their first 2n by
+    the rank of the suffix n characters on. Only those still equal are sorted again.
+    """
+    order, rank = np.argsort(text), np.empty(len(text), dtype=np.int64)
+    group, places, step = text[order].astype(np.int64), np.arange(len(text)), 1
+    while len(places):
+        opens = np.append(True, group[1:] != group[:-1])
+        rank[order[places]] = places[np.flatnonzero(opens)][np.cumsum(opens) - 1]
+        places = places[~(opens & np.append(opens[1:], True))]
+        here = order[places]
+        group = rank[here] * len(text) + rank[here + step]  # equal ones end before the last character, which is the only 0
+        sort = np.argsort(group)
+        order[places], group = here[sort], group[sort]
+        step *= 2
+    return order
+
+
 def _whole_order(text: np.ndarray, held: int) -> np.ndarray:
     """All suffixes of ``text`` in ascending order."""
+    if len(text) <= held:
+        return _order_by_doubling(text)
     rising = _rising(text, held)
     seeds = _seed_order(text, rising, held)
     out, at = space(len(text), np.int64, held), len(text)
@@ -350,17 +372,25 @@ def _whole_order(text: np.ndarray, held: int) -> np.ndarray:
 
 def _seed_prefixes(text: np.ndarray, seeds: np.ndarray, cap: int) -> np.ndarray:
     """How many characters each seed shares with the one before it."""
-    shared = np.zeros(len(seeds), dtype=np.uint8)
-    open_ = np.arange(1, len(seeds))
-    for step in range(cap):
-        a, b = seeds[open_] + step, seeds[open_ - 1] + step
-        inside = np.maximum(a, b) < len(text)
-        open_ = open_[inside]
-        open_ = open_[text[a[inside]] == text[b[inside]]]
-        if not len(open_):
-            break
-        shared[open_] = step + 1
-    return shared
+    shared = np.zeros(len(seeds), dtype=np.int64)
+    several = 8 // text.itemsize  # characters compared at once
+    words = -(-cap // several)
+    fit = len(text) - words * several + 1  # places with that many words from there on
+    if fit > 0:
+        starts = np.ndarray((fit, words), dtype=np.uint64, buffer=text, strides=(text.itemsize, 8))
+        for n in range(1, len(seeds), 1 << 13):
+            at = seeds[n - 1:n + (1 << 13)]
+            inside, found = at < fit, starts[np.minimum(at, fit - 1)]
+            differ = np.ones((len(at) - 1, words + 1), dtype=bool)
+            np.not_equal(found[1:], found[:-1], out=differ[:, :-1])
+            shared[n:n + len(differ)] = np.where(inside[1:] & inside[:-1], several * differ.argmax(axis=1), 0)
+    open_ = 1 + np.flatnonzero(shared[1:] < cap)
+    while len(open_):
+        a, b = seeds[open_] + shared[open_], seeds[open_ - 1] + shared[open_]
+        open_ = open_[text[a] == text[b]]  # they differ at the last character, which is the only 0
+        shared[open_] += 1
+        open_ = open_[shared[open_] < cap]
+    return np.minimum(shared, cap).astype(np.uint8)
 
 
 def descending_suffixes(text: np.ndarray, cap: int, held: int = 1 << 22) -> Iterator[tuple[np.ndarray, np.ndarray]]:
