@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import CALENDAR_START, EPOCH, to_date, trimmed_length, ts_literal, usable_time
-from ..operators import feeds
+from ..operators import feeds, sieve
 from ..sources.files import (
     DEPOSITS, EVENTS, LEVELS, SOURCE_TABLES, USERS, WITHDRAWALS, Sources, schema_report,
 )
@@ -188,7 +188,7 @@ ARRIVALS = {
 }
 
 
-def nightly_marks(s: Sources, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+def nightly_marks(s: Sources, tables: tuple[str, ...], how: str = "inner") -> dict[str, DataFrame]:
     """Source rows of ``tables``, which share a mark, as nightly loads met them.
 
     A load runs every midnight and takes the rows that have arrived by then and
@@ -196,22 +196,39 @@ def nightly_marks(s: Sources, tables: tuple[str, ...]) -> dict[str, DataFrame]:
     that earlier loads could see. Adds ``arrived_at``, ``loaded_at`` (the first
     midnight after the arrival) and ``passed_by`` (the mark that load started
     from, null for the first one). Copies share their row's arrival; rows
-    without a usable time or an arrival are left out.
+    without a usable time or an arrival are left out. With ``how="left"`` those without an
+    arrival stay, and these three columns are null.
     """
     arrived = {}
     for table in tables:
         name, keys = ARRIVALS[table]
-        arrivals = s.table(name).groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"))
-        rows, seen = s.table(table).where(usable_time()).alias("r"), arrivals.alias("a")
-        same = [F.col(f"r.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys]
-        arrived[table] = rows.join(seen, same).select("r.*", "arrived_at").withColumn(
+        # As one struct, null keys equal each other and the arrivals stay as they are grouped.
+        key = F.struct(*keys).alias("_key")
+        arrivals = s.table(name).groupBy(key).agg(F.min("arrived_at").alias("arrived_at"))
+        others = [c for c in s.table(table).columns if c not in keys]
+        rows = s.table(table).where(usable_time()).select(key, *others).join(arrivals, "_key", how)
+        arrived[table] = rows.select("_key.*", *others, "arrived_at").withColumn(
             "loaded_at", (F.date_trunc("day", "arrived_at") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz"))
     newest = _union([df.select("loaded_at", "event_timestamp") for df in arrived.values()])
     # One row per night: the window over them is small at any size of the tables.
     earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (newest.groupBy("loaded_at").agg(F.max("event_timestamp").alias("newest"))
+    marks = (newest.where("loaded_at is not null").groupBy("loaded_at").agg(F.max("event_timestamp").alias("newest"))
              .select("loaded_at", F.max("newest").over(earlier).alias("passed_by")))
-    return {table: df.join(marks, "loaded_at") for table, df in arrived.items()}
+    return {table: df.join(F.broadcast(marks), "loaded_at", how) for table, df in arrived.items()}
+
+
+def taken_nightly(s: Sources, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Source rows of ``tables``, which share a mark, that nightly loads took (see :func:`nightly_marks`).
+
+    Only keys and times meet the arrivals. They tell which rows were not taken, usually few.
+    """
+    keys = {t: list(dict.fromkeys([*ARRIVALS[t][1], "event_timestamp"])) for t in tables}
+    narrow = Sources(s.spark, frames={t: s.table(t).select(*keys[t]) for t in tables} | {ARRIVALS[t][0]: s.table(ARRIVALS[t][0]) for t in tables})
+    taken = {}
+    for table, rows in nightly_marks(narrow, tables, "left").items():
+        left_out = rows.where("loaded_at is null or event_timestamp <= passed_by").select(*keys[table]).distinct().checkpoint(eager=True)
+        taken[table] = sieve.left_anti(s.table(table).where(usable_time()), left_out, keys[table])
+    return taken
 
 
 def late_rows_skipped(spark: SparkSession, source) -> DataFrame:

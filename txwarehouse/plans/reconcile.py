@@ -1,9 +1,9 @@
 """Compares the stored facts with the sources they came from.
 
-Both sides are summed up in a tree of checksums. A day has one, its parts have one
-each, and a part holds the rows whose hash falls into it. Only where checksums differ
-does the comparison go on: from days to their parts, and from parts to rows. So rows of
-unchanged days are read for their day's checksum alone, and never meet.
+Both sides are summed up. A day has a checksum, and only where these differ does the
+comparison go on: from days to the hashes of their facts, and from hashes to rows. So rows
+of unchanged days are read for their day's checksum alone, and of the others only those
+meet that may differ.
 
 A checksum is the number of rows and the sum of their hashes, so neither order nor
 repeated rows go unnoticed, and it adds up in parts.
@@ -11,15 +11,17 @@ repeated rows go unnoticed, and it adds up in parts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import sieve
+from ..operators.keys import stage
 from ..sources.files import Sources
 from .repair import load_as_nightly
 from .warehouse import DEFAULT_NOW, Warehouse, event_batch, new_work_folder, transaction_batch
 
-PARTS = 4096  # of a day
 FACT = ["user_id", "fact_type", "fact_timestamp", "amount", "currency", "tx_status"]
+COUNTS = ["source_rows", "warehouse_rows"]
 
 
 def _transactions(rows: DataFrame) -> DataFrame:
@@ -33,29 +35,22 @@ def _events(rows: DataFrame) -> DataFrame:
                        *[F.lit(None).cast(t).alias(c) for c, t in none.items()])
 
 
-def _hash() -> Column:
-    # Hashes skip nulls, so which values are missing is hashed too.
-    return F.xxhash64(*FACT, *[F.col(c).isNull() for c in FACT])
-
-
 def differing_nodes(source: DataFrame, stored: DataFrame, node: list[str]) -> DataFrame:
     """Values of ``node`` whose rows don't add up to the same checksum on both sides."""
-    def sums(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.groupBy(*node).agg((sign * F.count(F.lit(1))).alias("n"), (sign * F.sum(_hash().cast("decimal(20,0)"))).alias("hashes"))
-
-    return (sums(source, 1).unionByName(sums(stored, -1)).groupBy(*node)
-            .agg(F.sum("n").alias("n"), F.sum("hashes").alias("hashes")).where("n <> 0 or hashes <> 0").select(*node))
+    hashed = sieve.row_hash(FACT).cast("decimal(20,0)")
+    sums = {"n": F.sum("sign")} if "fact" in node else {"n": F.sum("sign"), "hashes": F.sum(F.col("sign") * hashed)}
+    both = source.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+    return both.groupBy(*node).agg(*[v.alias(k) for k, v in sums.items()]).where(" or ".join(f"{k} <> 0" for k in sums)).select(*node)
 
 
 def differing_rows(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct facts that one side has more often: ``*FACT, source_rows, warehouse_rows``."""
     days = [r["day"] for r in differing_nodes(source, stored, ["day"]).collect()]  # at most one per day of the calendar
-    sides = [rows.where(F.col("day").isin(days)).withColumn("part", F.pmod(_hash(), F.lit(PARTS))) for rows in (source, stored)]
-    nodes = differing_nodes(*sides, ["day", "part"]).checkpoint(eager=True)
-    counted = [rows.join(nodes, ["day", "part"], "left_semi").groupBy(*FACT).agg(F.count(F.lit(1)).alias(n))
-               for rows, n in zip(sides, ("source_rows", "warehouse_rows"))]
-    both = counted[0].unionByName(counted[1], allowMissingColumns=True).groupBy(*FACT)
-    return (both.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("source_rows", "warehouse_rows")])
+    sides = [rows.where(F.col("day").isin(days)).withColumn("fact", sieve.row_hash(FACT)) for rows in (source, stored)]
+    found = sieve.bits(differing_nodes(*sides, ["fact"]), "fact").checkpoint(eager=True)
+    counted = [sieve.split(rows, F.col("fact"), found)[0].select(*FACT, *[F.lit(int(n == name)).alias(n) for n in COUNTS])
+               for rows, name in zip(sides, COUNTS)]
+    return (counted[0].unionByName(counted[1]).groupBy(*FACT).agg(*[F.sum(n).alias(n) for n in COUNTS])
             .where("source_rows <> warehouse_rows"))
 
 
@@ -65,8 +60,10 @@ def reconcile(wh: Warehouse, sources: Sources) -> DataFrame:
     The sources stand for what a first load would take. Returns ``table_name, *FACT,
     source_rows, warehouse_rows``; a changed fact gives two rows. Nothing is altered.
     """
-    tables = [("fact_transactions", _transactions, transaction_batch), ("fact_events", _events, event_batch)]
-    found = [differing_rows(shape(batch(sources, None)), shape(wh.table(name))).select(F.lit(name).alias("table_name"), "*") for name, shape, batch in tables]
+    # The comparison reads its sources several times, so copies of transactions are dropped once before.
+    transactions = stage(transaction_batch(sources, None), new_work_folder(wh.spark, "source-transactions"))
+    tables = [("fact_transactions", _transactions, transactions), ("fact_events", _events, event_batch(sources, None))]
+    found = [differing_rows(shape(rows), shape(wh.table(name))).select(F.lit(name).alias("table_name"), "*") for name, shape, rows in tables]
     return found[0].unionByName(found[1])
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..operators import integrity
 from ..sources.export import read_csv
-from ..sources.files import DEPOSITS, EVENTS, LEVELS, WITHDRAWALS, Sources
+from ..sources.files import Sources
 from .loads import export_warehouse
-from .quality import SHARED_MARKS, nightly_marks
+from .quality import SHARED_MARKS, taken_nightly
 from .warehouse import (
     DEFAULT_NOW, EVENT_ORDER, LEVEL_ORDER, TRANSACTION_ORDER, Warehouse, event_batch, fact_checks, level_batch,
     load_calendar, load_events, load_jurisdictions, load_transactions, load_user_levels, load_users, load_warehouse,
@@ -46,12 +46,7 @@ def load_as_nightly(wh: Warehouse, sources: Sources, now=DEFAULT_NOW) -> None:
     Which rows those are follows from the arrival tables alone, so they are
     loaded at once; users, countries and the calendar are complete.
     """
-    taken = {}
-    for tables in SHARED_MARKS:
-        for table, rows in nightly_marks(sources, tables).items():
-            taken[table] = (rows.where("passed_by is null or event_timestamp > passed_by")
-                            .select(*sources.table(table).columns))
-    nightly = Sources(wh.spark, frames={t: taken[t] for t in (LEVELS, DEPOSITS, WITHDRAWALS, EVENTS)})
+    nightly = Sources(wh.spark, frames={t: rows for tables in SHARED_MARKS for t, rows in taken_nightly(sources, tables).items()})
     wh.create()
     load_calendar(wh, now)
     load_jurisdictions(wh, sources, now)
