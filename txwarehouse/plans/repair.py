@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..operators import integrity
+from ..operators import integrity, sieve
+from ..operators.keys import stage
 from ..sources.export import read_csv
 from ..sources.files import Sources
 from .loads import export_warehouse
@@ -16,7 +17,7 @@ from .quality import SHARED_MARKS, taken_nightly
 from .warehouse import (
     DEFAULT_NOW, EVENT_ORDER, LEVEL_ORDER, TRANSACTION_ORDER, Warehouse, event_batch, fact_checks, level_batch,
     load_calendar, load_events, load_jurisdictions, load_transactions, load_user_levels, load_users, load_warehouse,
-    new_work_folder, transaction_batch,
+    new_work_folder, remove_folder, transaction_batch,
 )
 
 
@@ -27,16 +28,21 @@ def backfill(wh: Warehouse, sources: Sources) -> DataFrame:
     second run adds nothing. Marks and ids given earlier stay. Returns
     ``table_name, rows_before, rows_added, rows_after``.
     """
+    # Batches are read twice, so copies of transactions are dropped once before.
+    folder = new_work_folder(wh.spark, "source-transactions")
     whole = [(S.DIM_USERLEVEL, level_batch(wh, sources, None), LEVEL_ORDER),
-             (S.FACT_TRANSACTIONS, transaction_batch(sources, None), TRANSACTION_ORDER),
+             (S.FACT_TRANSACTIONS, stage(transaction_batch(sources, None), folder), TRANSACTION_ORDER),
              (S.FACT_EVENTS, event_batch(sources, None), EVENT_ORDER)]
     report = []
     for spec, batch, order in whole:
         columns = [c for c in spec.columns if c != spec.key]
-        missing = batch.select(*columns).exceptAll(wh.table(spec.name).select(*columns)).withColumn(spec.key, F.lit(None))
+        sides = [rows.select(*[F.col(c).cast(spec.schema[c].dataType).alias(c) for c in columns]) for rows in (batch, wh.table(spec.name))]
+        source, stored = sieve.unequal(*sides)
+        missing = source.exceptAll(stored).withColumn(spec.key, F.lit(None))
         before = wh.committed(spec.name)["total_rows"]
         added = wh.commit_batch(spec, missing, order, fact_checks(wh, spec), None).rows_added
         report.append((spec.name, before, added, before + added))
+    remove_folder(wh.spark, folder)
     return wh.spark.createDataFrame(report, "table_name string, rows_before long, rows_added long, rows_after long")
 
 
