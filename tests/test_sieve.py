@@ -56,3 +56,12 @@ def test_copies_are_dropped_within_the_ranges_of_a_batch(spark, sf_small, scratc
         pass
     assert exchanges(written[0]) == 0
     assert written[0].count() == w.transaction_batch(Sources.of(spark, sf_small), None).count() < batch.count()
+
+
+def test_rows_of_other_users_stay_where_they_are(spark):
+    users = spark.range(2000).select(F.when(F.col("id") > 9, F.concat(F.lit("u"), F.col("id") % 300)).alias("user_id"))
+    few = spark.createDataFrame([("u3",), ("u4",), ("unknown",)], "old_id string")
+    theirs, others = sieve.may_match(users, "user_id", few, "old_id")
+    assert theirs.count() + others.count() == 2000
+    assert {"u3", "u4"} <= {r[0] for r in theirs.collect()} and theirs.count() < 100
+    assert exchanges(others) <= 1  # of the few ids alone

@@ -50,6 +50,11 @@ def left_anti(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
     return others.unionByName(hits.withColumn("_key", F.struct(*on)).join(keys, "_key", "left_anti").drop("_key"))
 
 
+def may_match(rows: DataFrame, column: str, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``column`` may equal a ``key`` of ``few``, and those where it doesn't."""
+    return split(rows, F.xxhash64(column), bits(few.select(F.xxhash64(key).alias("_hash")), "_hash"))
+
+
 def unequal(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of both sides without nearly all that they hold equally often.
 

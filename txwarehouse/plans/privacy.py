@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..operators import sieve
 from ..operators.keys import CODEC
 from ..sources.files import Sources
 from .analytics import DORMANT_USERS_SQL, dormant_users
@@ -44,18 +45,20 @@ def _replace_in(wh: Warehouse, spec: S.TableSpec, ids: DataFrame, copy: str) ->
     spark, path, parts = wh.spark, wh.path(spec.name), spec.partition_columns
     if not _complete(spark, copy):
         # One row per folder at most, which listing the table's files brings to the driver anyway.
-        touched = wh.stored(spec.name).join(ids, F.col("user_id") == F.col("old_id"), "left_semi").select(*parts).distinct().collect()
+        touched = sieve.may_match(wh.stored(spec.name), "user_id", ids, "old_id")[0].join(ids, F.col("user_id") == F.col("old_id"), "left_semi").select(*parts).distinct().collect()
         folders = ["/".join([path, *(f"{c}={NULL_FOLDER if row[c] is None else row[c]}" for c in parts)]) for row in touched]
         rows = (spark.read.schema(spec.stored_schema).option("basePath", path).parquet(*folders) if folders
                 else spark.createDataFrame([], spec.stored_schema))
-        (rows.join(ids, F.col("user_id") == F.col("old_id"), "left")
-         .withColumn("user_id", F.coalesce("new_id", "user_id")).select(*spec.stored_schema.names)
-         .repartitionByRange(S.LOAD_ID, spec.key).write.mode("overwrite").partitionBy(*parts).parquet(copy, compression=CODEC))
+        # Other users' rows go from file to file without a shuffle.
+        theirs, others = sieve.may_match(rows, "user_id", ids, "old_id")
+        changed = (theirs.join(ids, F.col("user_id") == F.col("old_id"), "left").withColumn("user_id", F.coalesce("new_id", "user_id"))
+                   .select(*spec.stored_schema.names).repartitionByRange(S.LOAD_ID, spec.key))
+        others.unionByName(changed).write.mode("overwrite").partitionBy(*parts).parquet(copy, compression=CODEC)
     (spark.read.schema(spec.stored_schema).parquet(copy).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path, compression=CODEC))
-    counts = (wh.table(spec.name).join(ids.select("new_id"), F.col("user_id") == F.col("new_id"), "left")
-              .agg(F.count(F.lit(1)), F.count("new_id")).first())
-    return spec.name, counts[0], counts[1]
+    stored = wh.table(spec.name)
+    changed = sieve.may_match(stored, "user_id", ids, "new_id")[0].join(ids, F.col("user_id") == F.col("new_id"), "left_semi")
+    return spec.name, stored.count(), changed.count()
 
 
 def _replace(wh: Warehouse, work: str) -> list[tuple[str, int, int]]:
