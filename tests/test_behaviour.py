@@ -73,3 +73,43 @@ def test_funnel_equals_a_loop_over_each_user(spark):
         tables[table] = spark.createDataFrame(rows, "user_id string, event_timestamp timestamp_ntz, event_name string")
     got = {r["user_id"]: (r["furthest_step"], r["reached_at"]) for r in behaviour.deposit_funnel(spark, tables).collect()}
     assert got == {u: f for u, moves in users.items() if (f := furthest(moves))}
+
+
+def events_of(spark, moments):
+    rows = [(n, user, START + dt.timedelta(minutes=m)) for n, (user, m) in enumerate(moments)]
+    return {"event_sample": spark.createDataFrame(rows, "event_id long, user_id string, event_timestamp timestamp_ntz")}
+
+
+def test_peaks_equal_a_loop_over_each_moment(spark):
+    rng = np.random.default_rng(3)
+    # Half minutes, so that sessions also start and end on the hour, with quiet hours and one long session.
+    moments = [(f"u{int(u)}", float(m) / 2) for u, m in zip(rng.integers(0, 12, 150), rng.integers(0, 2400, 150))]
+    moments += [("long", 3000 + 30 * n) for n in range(12)] + [("a", 4020), ("b", 4050), ("c", 4080), ("late", 9000)]
+    sessions = []
+    for user in {u for u, _ in moments}:
+        times = sorted(m for u, m in moments if u == user)
+        for t in times:
+            if sessions and sessions[-1][0] == user and t - sessions[-1][2] <= 30:
+                sessions[-1][2] = t
+            else:
+                sessions.append([user, t, t])
+    peaks = {}
+    for half in range(2 * 9100):
+        n = sum(a <= half / 2 < b + 30 for _, a, b in sessions)
+        if n:
+            peaks[half // 120] = max(peaks.get(half // 120, 0), n)
+    got = behaviour.peak_concurrent_sessions(spark, events_of(spark, moments)).collect()
+    assert {r["hour"]: r["peak_sessions"] for r in got} == {START + dt.timedelta(hours=h): n for h, n in peaks.items()}
+    assert len(got) == len(peaks)
+
+
+def test_open_sessions_are_ordered_by_minute_not_by_event(spark, monkeypatch):
+    ordered_rows, in_buckets = [], behaviour.ordered.in_buckets
+
+    def counted(df, *args):
+        cut = in_buckets(df, *args)
+        ordered_rows.append(cut.count())
+        return cut
+    monkeypatch.setattr(behaviour.ordered, "in_buckets", counted)
+    behaviour.peak_concurrent_sessions(spark, events_of(spark, [(f"u{n}", n / 500) for n in range(2000)])).collect()
+    assert ordered_rows and max(ordered_rows) <= 8  # all sessions start within four minutes and end within four others

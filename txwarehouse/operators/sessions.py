@@ -1,15 +1,14 @@
 """Activity sessions: maximal runs of one user's events with small gaps.
 
-Built from balanced steps, so one very active account is never sorted in a
-single task:
-
-1. events collapse to distinct (user, time) points with their distinct
-   event ids counted (an aggregate);
-2. each point finds the user's previous point across buckets
-   (:func:`txwarehouse.operators.ordered.neighbours`); a point starts a
-   session when there is none or it lies more than ``gap`` before;
-3. a running count of starts numbers the sessions, and one more aggregate
-   gives each session's start, end and event count.
+Time is cut into slots as long as the gap. One user's events in one slot lie less
+than the gap apart, so they belong to one session:
+
+1. an aggregate turns the events of each user and slot into one span, so however
+   active an account is, it keeps at most one row per slot;
+2. spans that lie at most the gap apart are joined along each user's time.
+
+Spans of a slot can be merged (least start, greatest end, summed events), so they
+can also be collected little by little, in any order.
 """
 
 from __future__ import annotations
@@ -17,27 +16,45 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from . import ordered
+MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {})"
+
+
+def micros(gap: dt.timedelta) -> int:
+    return gap // dt.timedelta(microseconds=1)
+
+
+def slot(time: str, gap: dt.timedelta) -> Column:
+    """The start of the slot that ``time`` falls into, in microseconds."""
+    at = F.expr(MICROS.format(time))
+    return at - F.pmod(at, F.lit(max(micros(gap), 1)))
+
+
+def slot_spans(events: DataFrame, gap: dt.timedelta, keys: Sequence[str], count: Column) -> DataFrame:
+    """One span per key and slot: ``*keys, slot, session_start, session_end, events``."""
+    return events.groupBy(*keys, slot("event_timestamp", gap).alias("slot")).agg(
+        F.min("event_timestamp").alias("session_start"), F.max("event_timestamp").alias("session_end"), count.alias("events"))
+
+
+def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spans of the same key and slot as one."""
+    return spans.groupBy(*keys, "slot").agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                                            F.sum("events").alias("events"))
 
 
 def join_spans(spans: DataFrame, keys: Sequence[str], gap: dt.timedelta) -> DataFrame:
-    """Joins a key's spans that lie at most ``gap`` apart.
-
-    Takes and returns ``*keys, session_start, session_end, events``; the given
-    spans of a key must not overlap.
-    """
-    near = ordered.neighbours(spans, keys, ["session_start", "session_end"], "_before", "_after")
-    apart = F.expr("timestampdiff(MICROSECOND, _before.session_end, session_start)") > int(gap.total_seconds() * 1_000_000)
-    starts = near.withColumn("_start", F.when(F.col("_before").isNull() | apart, 1).otherwise(0)).drop("_before", "_after")
-    return (ordered.running_sum(starts, keys, "session_start", F.col("_start"), "_session").groupBy(*keys, "_session")
+    """Sessions from one span per key and slot: ``*keys, session_start, session_end, events``."""
+    along = Window.partitionBy(*keys).orderBy("session_start")
+    wait = F.expr("timestampdiff(MICROSECOND, _before, session_start)")
+    starts = spans.withColumn("_before", F.lag("session_end").over(along)).withColumn(
+        "_start", F.when(wait <= micros(gap), 0).otherwise(1))
+    return (starts.withColumn("_session", F.sum("_start").over(along)).groupBy(*keys, "_session")
             .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
                  F.sum("events").cast("bigint").alias("events")).drop("_session"))
 
 
 def sessionize(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30), keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Sessions of ``events``: ``*keys, session_start, session_end, events``."""
-    points = events.groupBy(*keys, F.col("event_timestamp").alias("session_start")).agg(F.count_distinct("event_id").alias("events"))
-    return join_spans(points.withColumn("session_end", F.col("session_start")), keys, gap)
+    """Sessions of ``events``: ``*keys, session_start, session_end, events``; copies of an event count once."""
+    return join_spans(slot_spans(events, gap, keys, F.count_distinct("event_id", "event_timestamp")), keys, gap)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import between_days, on_or_before_day, to_date, usable_time
 from ..operators import feeds, ordered
-from ..operators.sessions import sessionize
+from ..operators.sessions import MICROS, micros, sessionize
 from ..sources.files import Sources
 from .answers import _FEEDS_SQL
 from .warehouse import new_work_folder
@@ -101,26 +101,35 @@ def deposit_funnel(spark: SparkSession, source, days: int = 7) -> DataFrame:
 # Open sessions
 # --------------------------------------------------------------------------
 
-_HOUR = 3_600_000_000
-_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {})"
+_MINUTE = 60_000_000
 
 
 def peak_concurrent_sessions(spark: SparkSession, source, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
     """The most sessions open at the same moment, for each hour with an open session.
 
-    Sessions open and close at single moments; the changes are summed per moment and
-    then along time, in pieces. A session stays open until ``gap`` after its last event.
+    Sessions open and close at single moments. The changes are summed along each minute
+    first; then only one row per minute is ordered to add what was open before. A session
+    stays open until ``gap`` after its last event.
     """
     events = Sources.of(spark, source).events.where(usable_time() & F.col("user_id").isNotNull())
-    wait = int(gap.total_seconds() * 1_000_000)
-    ends = F.array(F.struct(F.expr(_MICROS.format("session_start")).alias("at"), F.lit(1).alias("change")),
-                   F.struct((F.expr(_MICROS.format("session_end")) + wait).alias("at"), F.lit(-1).alias("change")))
-    changes = (sessionize(events, gap).select(F.explode(ends).alias("e")).groupBy("e.at").agg(F.sum("e.change").alias("change"))
-               .withColumn("all", F.lit(0)))
-    open_ = ordered.running_sum(changes, ["all"], "at", F.col("change"), "sessions")
-    open_ = ordered.neighbours(open_, ["all"], ["at"], "before", "after").where("sessions > 0")  # the last change leaves none open
-    hours = F.sequence(F.floor(F.col("at") / _HOUR), F.floor((F.col("after.at") - 1) / _HOUR))
-    return (open_.select("sessions", F.explode(hours).alias("h")).groupBy("h").agg(F.max("sessions").alias("peak_sessions"))
+    ends = F.array(F.struct(F.expr(MICROS.format("session_start")).alias("at"), F.lit(1).alias("change")),
+                   F.struct((F.expr(MICROS.format("session_end")) + micros(gap)).alias("at"), F.lit(-1).alias("change")))
+    changes = sessionize(events, gap).select(F.explode(ends).alias("e")).select("e.*", F.expr(f"e.at div {_MINUTE}").alias("minute"))
+    # Changes at the same moment count together: the frame takes in all rows of that moment.
+    so_far = F.sum("change").over(Window.partitionBy("minute").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    minutes = (changes.withColumn("open", so_far).groupBy("minute")
+               .agg(F.max("open").alias("most"), F.sum("change").alias("change"), F.min("at").alias("first"))
+               .withColumn("all", F.lit(0)).checkpoint(eager=True))  # ordering reads its rows twice
+    minutes = ordered.running_sum(minutes, ["all"], "minute", F.col("change"), "left")
+    minutes = ordered.neighbours(minutes, ["all"], ["minute"], "before", "after")
+    # What was open before is still open when the minute starts, unless that very moment brings a change.
+    most = F.when(F.col("first") > F.col("minute") * _MINUTE, F.greatest("most", F.lit(0))).otherwise(F.col("most"))
+    hour, later = F.expr("minute div 60"), F.expr("(minute + 1) div 60")
+    quiet = F.when((F.col("left") > 0) & (F.col("after.minute") > F.col("minute") + 1),
+                   F.transform(F.sequence(later, F.expr("(after.minute - 1) div 60")), lambda h: F.struct(h.alias("h"), F.col("left").alias("open"))))
+    busy = F.array(F.struct(hour.alias("h"), (F.col("left") - F.col("change") + most).alias("open")))
+    return (minutes.select(F.explode(F.concat(busy, F.coalesce(quiet, F.slice(busy, 1, 0)))).alias("p"))
+            .groupBy("p.h").agg(F.max("p.open").alias("peak_sessions")).where("peak_sessions > 0")
             .select(F.expr("timestampadd(HOUR, h, TIMESTAMP_NTZ '1970-01-01 00:00:00')").alias("hour"), "peak_sessions"))
 
 
