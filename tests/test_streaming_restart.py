@@ -122,3 +122,17 @@ def test_sessions_rebuild_only_what_new_events_reach(spark, sf_small, tmp_path):
     resumed = J.stream_login_sessions(spark, src, root=root)
     expected = duck(sf_small).execute(STREAM_LOGIN_SESSIONS_SQL).fetchall()
     assert_same_rows([tuple(r) for r in resumed.collect()], expected, "sessions")
+
+
+def test_a_batch_of_events_is_stored_as_few_spans(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path / "sessions")
+    # One user who acts each minute for three days, in two arrivals: even minutes, then odd ones and copies.
+    day = dt.datetime(2024, 1, 1)
+    for minutes in (range(0, 4320, 2), [*range(1, 4320, 2), *range(0, 60, 2)]):
+        rows = [(m, "u", day + dt.timedelta(minutes=m), "login") for m in minutes]
+        spark.createDataFrame(rows, "event_id long, user_id string, event_timestamp timestamp_ntz, event_name string").write.mode(
+            "append").parquet(source_path(src, "event_sample"))
+        sessions = J.stream_login_sessions(spark, src, root=root).collect()
+    assert [tuple(r) for r in sessions] == [("u", day, day + dt.timedelta(minutes=4319), 4320)]
+    stored = [f for f in (tmp_path / "sessions").rglob("*.parquet") if "_checkpoint" not in f.parts]
+    assert sum(spark.read.parquet(str(f)).count() for f in stored) == 2 * 3 * 48  # a row per half hour and arrival

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions.columns import usable_time
 from ..operators import feeds
-from ..operators.sessions import join_spans, sessionize
+from ..operators.sessions import join_spans, merge_spans, slot_spans
 from ..plans.warehouse import (
     TRANSACTION_ORDER, EVENT_ORDER, Warehouse, fact_checks, load_calendar, load_users,
     new_work_folder,
@@ -261,37 +261,24 @@ def stream_login_sessions(spark: SparkSession, folder: str, gap_minutes: int = 3
                           files_per_trigger: int | None = None) -> DataFrame:
     """Activity sessions per user, kept current as events stream in.
 
-    New events (one per event id, deduplicated in the state store) are stored by
-    day. For each user and day they touch, that day's pieces of sessions are
-    built anew from its events alone; other days stay unread. Pieces that meet
-    across midnight are joined on reading, so late events that extend or bridge
-    sessions count too.
+    New events (one per event id, deduplicated in the state store) become one span
+    per user and slot of time. Each micro-batch stores its spans and reads no older
+    ones. Spans are merged and joined to sessions on reading, so late events that
+    extend or bridge sessions count too.
     """
     root = root or new_work_folder(spark, "stream-sessions")
-    gap, key = dt.timedelta(minutes=gap_minutes), ["user_id", "day"]
+    gap, key = dt.timedelta(minutes=gap_minutes), ["user_id"]
     events = (read_stream(spark, folder, EVENTS, files_per_trigger)
               .where(usable_time() & F.col("user_id").isNotNull()).select("event_id", "user_id", "event_timestamp")
-              .dropDuplicates(["event_id"]).withColumn("day", F.to_date("event_timestamp")))
-    store, out = f"{root}/events", f"{root}/pieces"
-    stored_schema = "event_id bigint, user_id string, event_timestamp timestamp_ntz, batch bigint, day date"
+              .dropDuplicates(["event_id"]))
+    out = f"{root}/spans"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # A busy day is spread over several files, quiet days share a task.
-        (batch.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("day").parquet(f"{store}/batch={batch_id}"))
-        stored = _read_or_empty(spark, store, stored_schema)
-        touched = stored.where(F.col("batch") == batch_id).select(*key).distinct()
-        days = [r[0] for r in touched.select("day").distinct().collect()]
-        again = stored.where(F.col("day").isin(days)).join(touched, key) if days else stored.limit(0)
-        # A day holds few pieces of one user, as they lie more than the gap apart.
-        pieces = sessionize(again, gap, key).groupBy(*key).agg(
-            F.collect_list(F.struct("session_start", "session_end", "events")).alias("pieces"))
-        store_changes(out, pieces, batch_id)
+        store_changes(out, slot_spans(batch, gap, key, F.count("event_id")), batch_id)
 
     run_until_caught_up(_run(events, f"{root}/_checkpoint", sink))
-    pieces = newest(spark, out, "user_id string, day date, pieces array<struct<session_start:timestamp_ntz,"
-                                "session_end:timestamp_ntz,events:bigint>>", key)
-    return join_spans(pieces.select("user_id", F.explode("pieces").alias("p")).select("user_id", "p.*"), ["user_id"], gap)
+    spans = _read_or_empty(spark, out, "user_id string, slot bigint, session_start timestamp_ntz, session_end timestamp_ntz, events bigint")
+    return join_spans(merge_spans(spans, key), key, gap)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
